@@ -71,11 +71,15 @@ def pattern_totals(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.where(F.col("item").isNull()).select(*keys, "pattern", F.col("n").alias("c"))
 
 
-def extension_gains(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, item, gsum): sum over patterns of g(c) - g(c1) - g(c - c1)."""
+def extension_gains(counts: DataFrame, keys: list[str], broadcast_totals: bool = False) -> DataFrame:
+    """(keys, item, gsum): sum over patterns of g(c) - g(c1) - g(c - c1).
+
+    ``broadcast_totals`` may be set by a caller that knows the number of
+    pattern totals is small (at most groups x 2^|X|).
+    """
     tot = pattern_totals(counts, keys)
     c1 = counts.where(F.col("item").isNotNull())
-    joined = c1.join(tot, keys + ["pattern"])
+    joined = c1.join(F.broadcast(tot) if broadcast_totals else tot, keys + ["pattern"])
     term = xlogx(F.col("c")) - xlogx(F.col("n")) - xlogx(F.col("c") - F.col("n"))
     return joined.groupBy(*keys, "item").agg(F.sum(term).alias("gsum"))
 

@@ -104,37 +104,94 @@ def _group_rows(tx: DataFrame, by: list[str]) -> _Groups:
     return _Groups(rows, groups, by, count)
 
 
+def _carry(state: DataFrame, n_groups: int) -> DataFrame:
+    """Cut the lineage of the per-group state between rounds.
+
+    With a checked, bounded number of groups the few state rows travel
+    through the driver as a local relation (no files, no lineage); beyond
+    that bound they are checkpointed to the shared folder.
+    """
+    if n_groups <= GROUPS_BROADCAST_MAX:
+        return state.sparkSession.createDataFrame(state.collect(), state.schema)
+    return cut_lineage(state)
+
+
+def _single_group_rounds(grp: _Groups, keep: DataFrame, smallest: list[str], k: int) -> DataFrame:
+    """Greedy rounds over one group: the prefix is bound into each round's plan as literals.
+
+    Per round the (pattern, item) counts are materialized once (they are at
+    most 2^|X| x F rows) and feed both the pattern totals and the gains; the
+    winner is a bounded top-1 and is the only row that reaches the driver.
+    """
+    n = grp.rows.count()
+    prefix: list[str] = []
+    ents: list[float] = []
+    h = 0.0
+    for step in range(k):
+        counts = pattern_counts(grp.rows, [], prefix).persist(StorageLevel.MEMORY_AND_DISK)
+        gains = extension_gains(counts, [], broadcast_totals=(1 << step) <= (1 << 20)).join(keep, "item", "left_semi")
+        ranked = gains.select("item", (F.lit(h) + F.col("gsum") / F.lit(float(n))).alias("ent"))
+        top = ranked.orderBy(_rounded("ent").desc(), F.col("item").asc()).limit(1).collect()
+        counts.unpersist()
+        f_item = next(x for x in smallest if x not in prefix)
+        item, ent = f_item, h
+        if top:
+            b_item, b_ent = top[0]["item"], float(top[0]["ent"])
+            if round(b_ent, 9) > round(h, 9) or (round(b_ent, 9) == round(h, 9) and b_item < f_item):
+                item, ent = b_item, b_ent
+        prefix.append(item)
+        ents.append(ent)
+        h = ent
+    return grp.rows.sparkSession.createDataFrame(
+        [(0, n, prefix, ents, h)], "_gid long, _n long, prefix array<string>, ents array<double>, h double")
+
+
 def _greedy_rounds(grp: _Groups, features: DataFrame, k: int) -> DataFrame:
     """Run k greedy rounds for all groups at once; return the final state.
 
     State columns: ``_gid, _n, prefix array<string>, ents array<double>, h``.
+    One round is one scan of the rows, a partial aggregation by (group,
+    pattern, item), a join with the broadcast pattern totals, a sum by
+    (group, item) and a min-aggregate that picks each group's winner.
     """
-    smallest = [r["item"] for r in features.select("item").distinct().orderBy("item").limit(k + 1).collect()]
-    keep = _feature_filter(features)
-    state = cut_lineage(grp.groups.select(
-        "_gid", "_n", F.array().cast("array<string>").alias("prefix"),
-        F.array().cast("array<double>").alias("ents"), F.lit(0.0).alias("h")))
-    for _ in range(k):
-        st = F.broadcast(state) if grp.count <= GROUPS_BROADCAST_MAX else state
-        rows = grp.rows.join(st.select("_gid", "prefix"), "_gid")
-        counts = pattern_counts(rows, ["_gid"], "prefix")
-        gains = extension_gains(counts, ["_gid"]).join(keep, "item", "left_semi")
-        cand = gains.join(st.select("_gid", "_n", "h"), "_gid").select(
-            "_gid", "item", (F.col("h") + F.col("gsum") / F.col("_n")).alias("ent"))
-        w = Window.partitionBy("_gid").orderBy(_rounded("ent").desc(), F.col("item").asc())
-        best = cand.withColumn("_rn", F.row_number().over(w)).where("_rn = 1") \
-            .select("_gid", F.col("item").alias("b_item"), F.col("ent").alias("b_ent"))
-        fallback = F.filter(string_array(smallest), lambda x: ~F.array_contains(F.col("prefix"), x))[0]
-        nxt = state.join(best, "_gid", "left").withColumn("f_item", fallback)
-        take_best = F.col("b_item").isNotNull() & (
-            (_rounded("b_ent") > _rounded("h"))
-            | ((_rounded("b_ent") == _rounded("h")) & (F.col("b_item") < F.col("f_item"))))
-        item = F.when(take_best, F.col("b_item")).otherwise(F.col("f_item"))
-        ent = F.when(take_best, F.col("b_ent")).otherwise(F.col("h"))
-        nxt = nxt.select("_gid", "_n", F.concat("prefix", F.array(item)).alias("prefix"),
-                         F.concat("ents", F.array(ent)).alias("ents"), ent.alias("h"))
-        state = cut_lineage(nxt)
-    return state
+    feats = features.select("item").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        smallest = [r["item"] for r in feats.orderBy("item").limit(k + 1).collect()]
+        keep = _feature_filter(feats)
+        if not grp.by:
+            return _single_group_rounds(grp, keep, smallest, k)
+        state = _carry(grp.groups.select(
+            "_gid", "_n", F.array().cast("array<string>").alias("prefix"),
+            F.array().cast("array<double>").alias("ents"), F.lit(0.0).alias("h")), grp.count)
+        small_groups = grp.count <= GROUPS_BROADCAST_MAX
+        for step in range(k):
+            st = F.broadcast(state) if small_groups else state
+            rows = grp.rows.join(st.select("_gid", "prefix"), "_gid")
+            counts = pattern_counts(rows, ["_gid"], "prefix").persist(StorageLevel.MEMORY_AND_DISK)
+            # At most groups x 2^step pattern totals: broadcast them while that bound is small.
+            gains = extension_gains(counts, ["_gid"], broadcast_totals=grp.count * (1 << step) <= (1 << 20))
+            gains = gains.join(keep, "item", "left_semi")
+            cand = gains.join(st.select("_gid", "_n", "h"), "_gid").select(
+                "_gid", "item", (F.col("h") + F.col("gsum") / F.col("_n")).alias("ent"))
+            # Winner per group: highest rounded entropy, then smallest item; a partial aggregate.
+            best = cand.groupBy("_gid").agg(F.min(F.struct((-_rounded("ent")).alias("r"), "item", "ent")).alias("b")) \
+                .select("_gid", F.col("b.item").alias("b_item"), F.col("b.ent").alias("b_ent"))
+            if small_groups:
+                best = F.broadcast(best)
+            fallback = F.filter(string_array(smallest), lambda x: ~F.array_contains(F.col("prefix"), x))[0]
+            nxt = state.join(best, "_gid", "left").withColumn("f_item", fallback)
+            take_best = F.col("b_item").isNotNull() & (
+                (_rounded("b_ent") > _rounded("h"))
+                | ((_rounded("b_ent") == _rounded("h")) & (F.col("b_item") < F.col("f_item"))))
+            item = F.when(take_best, F.col("b_item")).otherwise(F.col("f_item"))
+            ent = F.when(take_best, F.col("b_ent")).otherwise(F.col("h"))
+            nxt = nxt.select("_gid", "_n", F.concat("prefix", F.array(item)).alias("prefix"),
+                             F.concat("ents", F.array(ent)).alias("ents"), ent.alias("h"))
+            state = _carry(nxt, grp.count)
+            counts.unpersist()
+        return state
+    finally:
+        feats.unpersist()
 
 
 def _trace(state: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
