@@ -1,552 +1,48 @@
-"""Miners: greedy forward selection and the partitioned two-phase miner.
+"""Public mining API: greedy forward selection and the partitioned two-phase miner.
 
-Greedy selection (``greedy_itemset``, ``greedy_itemset_by_group``) adds, k
-times, the feature that gives the highest joint entropy.  Every group of rows
-(a split, a language, a nation, or the whole table) advances in the same
-Spark jobs: each round is one scan of the persisted rows with a per-group
-prefix joined on, one partial aggregation, and a window that picks each
-group's winner.  Only the small per-group state is carried between rounds,
-and it is checkpointed so the plan never grows with k.
-
-Ties (D1): entropy rounded to 9 decimals descending, then item ascending.
-Features that never occur have gain 0 and remain selectable.
-
-The partitioned miner (``PartitionedMiner``) runs k-1 greedy steps inside
-every split, lets every split propose each one-item extension of its prefix
-with its own pattern counts, merges equal candidate sets, scores candidates
-by their (partial) entropy over the global N, shortlists the ``ratio * k``
-best incomplete ones plus the best complete one, and recounts the shortlist
-exactly.  The answer never depends on physical partitioning: splits are an
-ordinary column.
+See ``infosets.operators.greedy`` and ``infosets.operators.partitioned`` for
+how each runs as Spark jobs.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from infosets.functions.entropy import mask_to_items, pattern_mask, xlogx
-from infosets.operators.entropy import (
-    MAX_ITEMSET,
-    extension_gains,
-    pattern_counts,
-    pattern_totals,
-    string_array,
-)
-from infosets.operators.indexing import ordered_index
-from infosets.session import cut_lineage
-
-# Per-group state is broadcast to the row scan while there are at most this many groups.
-GROUPS_BROADCAST_MAX = 100_000
-# Feature lists up to this size are broadcast into the semi join that keeps listed items.
-FEATURES_BROADCAST_MAX = 2_000_000
-# Distinct split prefixes are bound into the plan as literals; the number of splits is checked.
-SPLITS_MAX = 4096
-
-TRACE_SCHEMA = "step int, item string, entropy double, gain double"
-
-
-def _rounded(col: Column | str) -> Column:
-    return F.round(F.col(col) if isinstance(col, str) else col, 9)
-
-
-def check_k(k: int | None, n_features: int) -> int:
-    """Validate k: 1 <= k < F, and k <= 62 for the pattern bitmask."""
-    if k is None or int(k) < 1 or int(k) >= n_features:
-        raise ValueError(f"k must satisfy 1 <= k < F (F = {n_features}), got {k}")
-    if int(k) > MAX_ITEMSET:
-        raise ValueError(f"k is limited to {MAX_ITEMSET}")
-    return int(k)
-
-
-def _feature_filter(features: DataFrame) -> DataFrame:
-    items = features.select("item").distinct()
-    n = items.limit(FEATURES_BROADCAST_MAX + 1).count()
-    return F.broadcast(items) if n <= FEATURES_BROADCAST_MAX else items
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, by: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``by`` treating nulls as equal (a null group is a group of its own)."""
-    l, r = left.alias("_l"), right.alias("_r")
-    cond = [F.col(f"_l.`{c}`").eqNullSafe(F.col(f"_r.`{c}`")) for c in by]
-    extra = [F.col(f"_r.`{c}`") for c in right.columns if c not in by]
-    return l.join(r, cond, how).select("_l.*", *extra)
-
-
-@dataclass
-class _Groups:
-    rows: DataFrame          # _gid, items  (persisted)
-    groups: DataFrame        # _gid, by..., _n
-    by: list[str]
-    count: int
-
-
-def _group_rows(tx: DataFrame, by: list[str]) -> _Groups:
-    """Give every group a dense id, attach it to the rows and persist them."""
-    if not by:
-        rows = tx.select(F.lit(0).cast("long").alias("_gid"), "items").persist(StorageLevel.MEMORY_AND_DISK)
-        n = rows.count()
-        groups = tx.sparkSession.createDataFrame([(0, n)], "_gid long, _n long")
-        return _Groups(rows, groups, [], 1)
-    sizes = tx.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    groups = cut_lineage(ordered_index(sizes, [F.col(c).asc_nulls_first() for c in by], "_gid"))
-    count = groups.count()
-    g = F.broadcast(groups.select(*by, "_gid")) if count <= GROUPS_BROADCAST_MAX else groups.select(*by, "_gid")
-    rows = _null_safe_join(tx.select(*by, "items"), g, by).select("_gid", "items")
-    if count > GROUPS_BROADCAST_MAX:
-        rows = rows.repartition("_gid")
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    return _Groups(rows, groups, by, count)
-
-
-def _carry(state: DataFrame, n_groups: int) -> DataFrame:
-    """Cut the lineage of the per-group state between rounds.
-
-    With a checked, bounded number of groups the few state rows travel
-    through the driver as a local relation (no files, no lineage); beyond
-    that bound they are checkpointed to the shared folder.
-    """
-    if n_groups <= GROUPS_BROADCAST_MAX:
-        return state.sparkSession.createDataFrame(state.collect(), state.schema)
-    return cut_lineage(state)
-
-
-def _single_group_rounds(grp: _Groups, keep: DataFrame, smallest: list[str], k: int) -> DataFrame:
-    """Greedy rounds over one group: the prefix is bound into each round's plan as literals.
-
-    Per round the (pattern, item) counts are materialized once (they are at
-    most 2^|X| x F rows) and feed both the pattern totals and the gains; the
-    winner is a bounded top-1 and is the only row that reaches the driver.
-    """
-    n = grp.rows.count()
-    prefix: list[str] = []
-    ents: list[float] = []
-    h = 0.0
-    for step in range(k):
-        counts = pattern_counts(grp.rows, [], prefix).persist(StorageLevel.MEMORY_AND_DISK)
-        gains = extension_gains(counts, [], broadcast_totals=(1 << step) <= (1 << 20)).join(keep, "item", "left_semi")
-        ranked = gains.select("item", (F.lit(h) + F.col("gsum") / F.lit(float(n))).alias("ent"))
-        top = ranked.orderBy(_rounded("ent").desc(), F.col("item").asc()).limit(1).collect()
-        counts.unpersist()
-        f_item = next(x for x in smallest if x not in prefix)
-        item, ent = f_item, h
-        if top:
-            b_item, b_ent = top[0]["item"], float(top[0]["ent"])
-            if round(b_ent, 9) > round(h, 9) or (round(b_ent, 9) == round(h, 9) and b_item < f_item):
-                item, ent = b_item, b_ent
-        prefix.append(item)
-        ents.append(ent)
-        h = ent
-    return grp.rows.sparkSession.createDataFrame(
-        [(0, n, prefix, ents, h)], "_gid long, _n long, prefix array<string>, ents array<double>, h double")
-
-
-def _greedy_rounds(grp: _Groups, features: DataFrame, k: int) -> DataFrame:
-    """Run k greedy rounds for all groups at once; return the final state.
-
-    State columns: ``_gid, _n, prefix array<string>, ents array<double>, h``.
-    One round is one scan of the rows, a partial aggregation by (group,
-    pattern, item), a join with the broadcast pattern totals, a sum by
-    (group, item) and a min-aggregate that picks each group's winner.
-    """
-    feats = features.select("item").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        smallest = [r["item"] for r in feats.orderBy("item").limit(k + 1).collect()]
-        keep = _feature_filter(feats)
-        if not grp.by:
-            return _single_group_rounds(grp, keep, smallest, k)
-        state = _carry(grp.groups.select(
-            "_gid", "_n", F.array().cast("array<string>").alias("prefix"),
-            F.array().cast("array<double>").alias("ents"), F.lit(0.0).alias("h")), grp.count)
-        small_groups = grp.count <= GROUPS_BROADCAST_MAX
-        for step in range(k):
-            st = F.broadcast(state) if small_groups else state
-            rows = grp.rows.join(st.select("_gid", "prefix"), "_gid")
-            counts = pattern_counts(rows, ["_gid"], "prefix").persist(StorageLevel.MEMORY_AND_DISK)
-            # At most groups x 2^step pattern totals: broadcast them while that bound is small.
-            gains = extension_gains(counts, ["_gid"], broadcast_totals=grp.count * (1 << step) <= (1 << 20))
-            gains = gains.join(keep, "item", "left_semi")
-            cand = gains.join(st.select("_gid", "_n", "h"), "_gid").select(
-                "_gid", "item", (F.col("h") + F.col("gsum") / F.col("_n")).alias("ent"))
-            # Winner per group: highest rounded entropy, then smallest item; a partial aggregate.
-            best = cand.groupBy("_gid").agg(F.min(F.struct((-_rounded("ent")).alias("r"), "item", "ent")).alias("b")) \
-                .select("_gid", F.col("b.item").alias("b_item"), F.col("b.ent").alias("b_ent"))
-            if small_groups:
-                best = F.broadcast(best)
-            fallback = F.filter(string_array(smallest), lambda x: ~F.array_contains(F.col("prefix"), x))[0]
-            nxt = state.join(best, "_gid", "left").withColumn("f_item", fallback)
-            take_best = F.col("b_item").isNotNull() & (
-                (_rounded("b_ent") > _rounded("h"))
-                | ((_rounded("b_ent") == _rounded("h")) & (F.col("b_item") < F.col("f_item"))))
-            item = F.when(take_best, F.col("b_item")).otherwise(F.col("f_item"))
-            ent = F.when(take_best, F.col("b_ent")).otherwise(F.col("h"))
-            nxt = nxt.select("_gid", "_n", F.concat("prefix", F.array(item)).alias("prefix"),
-                             F.concat("ents", F.array(ent)).alias("ents"), ent.alias("h"))
-            state = _carry(nxt, grp.count)
-            counts.unpersist()
-        return state
-    finally:
-        feats.unpersist()
-
-
-def _trace(state: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
-    """Explode the final state into one row per (group, step)."""
-    z = state.select("_gid", F.posexplode(F.arrays_zip("prefix", "ents")).alias("pos", "z"))
-    prev = F.when(F.col("pos") == 0, F.lit(0.0)).otherwise(F.col("ents_all")[F.col("pos") - 1])
-    z = z.join(state.select("_gid", F.col("ents").alias("ents_all")), "_gid")
-    out = z.select("_gid", (F.col("pos") + 1).cast("int").alias("step"), F.col("z.prefix").alias("item"),
-                   F.col("z.ents").alias("entropy"), (F.col("z.ents") - prev).alias("gain"))
-    if by:
-        out = out.join(groups.select("_gid", *by), "_gid").select(*by, "step", "item", "entropy", "gain")
-    else:
-        out = out.select("step", "item", "entropy", "gain")
-    return out
-
-
-def greedy_itemset_by_group(tx: DataFrame, features: DataFrame, k: int, by: list[str] | str) -> DataFrame:
-    """Independent greedy selection inside every group of rows.
-
-    Each group uses its own rows and row count and the full feature list.
-    Returns ``by..., step, item, entropy, gain``; a null group key is a group
-    of its own.  Requires 1 <= k < F.
-    """
-    by = [by] if isinstance(by, str) else list(by)
-    n_features = features.select("item").distinct().count()
-    k = check_k(k, n_features)
-    grp = _group_rows(tx, by)
-    try:
-        if grp.rows.limit(1).count() == 0:
-            raise ValueError("no transactions")
-        state = _greedy_rounds(grp, features, k)
-        return cut_lineage(_trace(state, grp.groups, by))
-    finally:
-        grp.rows.unpersist()
-
-
-def greedy_itemset(tx: DataFrame, features: DataFrame, k: int) -> DataFrame:
-    """Greedy forward selection over the whole table: ``step, item, entropy, gain``.
-
-    Step s adds the feature not yet chosen that maximizes H(X with f); the
-    entropy column is H after the step and gain is its increase.  Requires
-    1 <= k < F; empty input raises ``ValueError``.
-    """
-    return greedy_itemset_by_group(tx, features, k, [])
-
-
-# --------------------------------------------------------------------------------------------
-# Partitioned mining
-# --------------------------------------------------------------------------------------------
-
-
-def _sorted_key(items) -> tuple[str, ...]:
-    return tuple(sorted(items))
-
-
-class PartitionedMiner:
-    """The partitioned miner and its stages, over rows carrying a split column.
-
-    ``tx`` holds ``items`` and the split column; ``features`` holds ``item``.
-    Stage frames are built lazily and cached on the instance:
-
-    - ``prefixes``: per split, k-1 greedy steps on its own rows;
-    - ``merged_histogram()``: every split's one-item extensions with their
-      non-zero pattern counts, summed per (itemset, pattern);
-    - ``coverage()``: covered rows, completeness and partial score;
-    - ``shortlist()``: ratio * k best incomplete and the best complete one;
-    - ``verified()``: exact recount of the shortlist and the chosen row;
-    - ``result()``: ``itemset, entropy, recounted``.
-
-    Scores of candidates proposed by a single prefix are computed from sparse
-    counts (see ``infosets.operators.entropy``), so the dense merged histogram
-    is only built when asked for.  Candidates proposed by several different
-    prefixes get explicit histograms; there are at most (#prefixes)^2 of them.
-    """
-
-    def __init__(self, tx: DataFrame, features: DataFrame, k: int, split_col: str = "split_id",
-                 ratio: int | None = 2):
-        self.spark = tx.sparkSession
-        self.features = features.select("item").distinct()
-        self.n_features = self.features.count()
-        self.k = check_k(k, self.n_features)
-        if ratio is not None and int(ratio) < 1:
-            raise ValueError("ratio must be at least 1 or None")
-        self.ratio = None if ratio is None else int(ratio)
-        self.rows = tx.select(F.col(split_col).alias("_split"), "items").persist(StorageLevel.MEMORY_AND_DISK)
-        self.n = self.rows.count()
-        if self.n == 0:
-            raise ValueError("no transactions")
-        self._cache: dict[str, object] = {}
-
-    # -- stage 1: local greedy prefixes ---------------------------------------------------------
-
-    @property
-    def prefixes(self) -> DataFrame:
-        """Per split: ``split_id, step, item, entropy, gain`` for k-1 greedy steps."""
-        if "prefixes" not in self._cache:
-            if self.k == 1:
-                self._cache["prefixes"] = self.spark.createDataFrame([], "split_id long, " + TRACE_SCHEMA)
-            else:
-                tr = greedy_itemset_by_group(self.rows, self.features, self.k - 1, ["_split"])
-                self._cache["prefixes"] = tr.withColumnRenamed("_split", "split_id")
-        return self._cache["prefixes"]
-
-    def _prefix_groups(self):
-        """Distinct prefixes (greedy order) and the split -> prefix id table."""
-        if "groups" in self._cache:
-            return self._cache["groups"]
-        splits = [r[0] for r in self.rows.select("_split").distinct().limit(SPLITS_MAX + 1).collect()]
-        if len(splits) > SPLITS_MAX:
-            raise ValueError(f"the partitioned miner takes at most {SPLITS_MAX} splits")
-        per_split: dict = {s: [] for s in splits}
-        if self.k > 1:
-            for r in self.prefixes.orderBy("split_id", "step").collect():  # (#splits) x (k-1) rows
-                per_split[r["split_id"]].append(r["item"])
-        keys: dict[tuple[str, ...], int] = {}
-        ordered: list[list[str]] = []
-        mapping = []
-        for s in sorted(splits, key=lambda v: (v is None, v)):
-            key = _sorted_key(per_split[s])
-            if key not in keys:
-                keys[key] = len(ordered)
-                ordered.append(per_split[s])
-            mapping.append((s, keys[key]))
-        split_type = dict(self.rows.dtypes)["_split"]
-        split_map = self.spark.createDataFrame(mapping, f"_split {split_type}, _qid int")
-        self._cache["groups"] = (ordered, split_map)
-        return self._cache["groups"]
-
-    def _rows_by_prefix(self) -> DataFrame:
-        ordered, split_map = self._prefix_groups()
-        qarr = F.array(*[string_array(q) for q in ordered])
-        rows = _null_safe_join(self.rows, F.broadcast(split_map), ["_split"])
-        return rows.select("_qid", F.element_at(qarr, F.col("_qid") + 1).alias("_q"), "items")
-
-    def _shared_candidates(self) -> dict[tuple[str, ...], list[int]]:
-        """Candidate sets proposed by more than one distinct prefix, with their proposers."""
-        ordered, _ = self._prefix_groups()
-        sets = [frozenset(q) for q in ordered]
-        shared: dict[tuple[str, ...], list[int]] = {}
-        for i in range(len(sets)):
-            for j in range(i + 1, len(sets)):
-                union = sets[i] | sets[j]
-                if len(union) == self.k:
-                    key = _sorted_key(union)
-                    shared[key] = [q for q, s in enumerate(sets) if s <= union and len(union - s) == 1]
-        return shared
-
-    def _local_counts(self) -> DataFrame:
-        if "local_counts" not in self._cache:
-            counts = pattern_counts(self._rows_by_prefix(), ["_qid"], "_q")
-            self._cache["local_counts"] = counts.persist(StorageLevel.MEMORY_AND_DISK)
-        return self._cache["local_counts"]
-
-    def _prefix_stats(self) -> dict[int, tuple[int, float]]:
-        """Per prefix id: (rows covered, sum of g over its pattern totals); one row per prefix."""
-        if "prefix_stats" not in self._cache:
-            tot = pattern_totals(self._local_counts(), ["_qid"])
-            agg = tot.groupBy("_qid").agg(F.sum("c").alias("n"), F.sum(xlogx(F.col("c"))).alias("g"))
-            self._cache["prefix_stats"] = {r["_qid"]: (int(r["n"]), float(r["g"])) for r in agg.collect()}
-        return self._cache["prefix_stats"]
-
-    def _candidates(self) -> DataFrame:
-        """Every (prefix id, added item) pair with its candidate itemset, shared sets excluded."""
-        ordered, _ = self._prefix_groups()
-        qids = list(range(len(ordered)))
-        qarr = F.array(*[string_array(q) for q in ordered])
-        cand = self.features.select("item", F.explode(F.array(*[F.lit(q) for q in qids])).alias("_qid"))
-        cand = cand.withColumn("_q", F.element_at(qarr, F.col("_qid") + 1)) \
-            .where(~F.array_contains(F.col("_q"), F.col("item")))
-        cand = cand.withColumn("itemset", F.array_sort(F.concat("_q", F.array("item"))))
-        shared = self._shared_candidates()
-        if shared:
-            cand = cand.where(~F.col("itemset").isin(*[string_array(list(s)) for s in shared]))
-        return cand
-
-    def _shared_histogram(self) -> DataFrame | None:
-        """Explicit merged histograms of the shared candidates: ``itemset, pattern, n``."""
-        shared = self._shared_candidates()
-        if not shared:
-            return None
-        rows = self._rows_by_prefix()
-        parts = []
-        for cset, proposers in sorted(shared.items()):
-            sub = rows.where(F.col("_qid").isin(*proposers))
-            counted = sub.select(pattern_mask(F.col("items"), list(cset)).alias("mask")).groupBy("mask").count()
-            parts.append(counted.select(string_array(list(cset)).alias("itemset"),
-                                        mask_to_items(F.col("mask"), string_array(list(cset))).alias("pattern"),
-                                        F.col("count").cast("long").alias("n")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    # -- stage 2: merged histogram (dense, on request) -----------------------------------------
-
-    def merged_histogram(self) -> DataFrame:
-        """``itemset, pattern, n``: every split's extensions, non-zero cells summed across splits."""
-        ordered, _ = self._prefix_groups()
-        counts = self._local_counts()
-        tot = pattern_totals(counts, ["_qid"]).collect()  # at most (#prefixes) x 2^(k-1) rows
-        by_q: dict[int, list[tuple[int, int]]] = {}
-        for r in tot:
-            by_q.setdefault(r["_qid"], []).append((int(r["pattern"]), int(r["c"])))
-        pats = F.array(*[
-            F.array(*[F.struct(F.lit(p).cast("long").alias("pattern"), F.lit(c).cast("long").alias("c"))
-                      for p, c in sorted(by_q.get(q, []))]).cast("array<struct<pattern:bigint,c:bigint>>")
-            for q in range(len(ordered))])
-        cand = self._candidates()
-        dense = cand.select("_qid", "_q", "item", "itemset",
-                            F.explode(F.element_at(pats, F.col("_qid") + 1)).alias("p"))
-        dense = dense.select("_qid", "_q", "item", "itemset", "p.pattern", "p.c")
-        c1 = counts.where(F.col("item").isNotNull()).select("_qid", "pattern", "item", F.col("n").alias("c1"))
-        dense = dense.join(c1, ["_qid", "pattern", "item"], "left") \
-            .withColumn("c1", F.coalesce("c1", F.lit(0)).cast("long"))
-        base = mask_to_items(F.col("pattern"), F.col("_q"))
-        with_f = dense.select("itemset", F.array_sort(F.concat(base, F.array("item"))).alias("pattern"),
-                              F.col("c1").alias("n"))
-        without_f = dense.select("itemset", F.array_sort(base).alias("pattern"), (F.col("c") - F.col("c1")).alias("n"))
-        out = with_f.unionByName(without_f).where(F.col("n") > 0)
-        shared = self._shared_histogram()
-        if shared is not None:
-            out = out.unionByName(shared)
-        return out
-
-    # -- stage 3: coverage and partial scores --------------------------------------------------
-
-    def _scored(self) -> DataFrame:
-        """All candidates with ``_qid, item, itemset, covered, complete, score``."""
-        if "scored" in self._cache:
-            return self._cache["scored"]
-        stats = self._prefix_stats()
-        ordered, _ = self._prefix_groups()
-        n_arr = F.array(*[F.lit(stats.get(q, (0, 0.0))[0]).cast("long") for q in range(len(ordered))])
-        g_arr = F.array(*[F.lit(stats.get(q, (0, 0.0))[1]).cast("double") for q in range(len(ordered))])
-        gains = extension_gains(self._local_counts(), ["_qid"])
-        cand = self._candidates().join(gains, ["_qid", "item"], "left")
-        covered = F.element_at(n_arr, F.col("_qid") + 1)
-        sum_g = F.element_at(g_arr, F.col("_qid") + 1) - F.coalesce(F.col("gsum"), F.lit(0.0))
-        n, log_n = float(self.n), math.log(self.n)
-        score = (covered.cast("double") * F.lit(log_n) - sum_g) / F.lit(n)
-        scored = cand.select("_qid", "item", "itemset", covered.alias("covered"), score.alias("score"))
-        shared = self._shared_histogram()
-        if shared is not None:
-            rows = []
-            for cset, proposers in self._shared_candidates().items():
-                q = proposers[0]
-                rows.append((list(cset), q, sorted(set(cset) - set(ordered[q]))[0]))
-            owner = self.spark.createDataFrame(rows, "itemset array<string>, _qid int, item string")
-            sh = shared.groupBy("itemset").agg(
-                F.sum("n").cast("long").alias("covered"),
-                ((F.sum("n").cast("double") * F.lit(log_n) - F.sum(xlogx(F.col("n")))) / F.lit(n)).alias("score"))
-            sh = sh.join(F.broadcast(owner), "itemset")
-            scored = scored.unionByName(sh.select("_qid", "item", "itemset", "covered", "score"))
-        scored = scored.withColumn("complete", F.col("covered") == F.lit(self.n)) \
-            .withColumn("score", F.greatest(F.col("score"), F.lit(0.0)))
-        self._cache["scored"] = scored
-        return scored
-
-    def coverage(self) -> DataFrame:
-        """``itemset, covered, complete, score`` for every merged candidate."""
-        return self._scored().select("itemset", "covered", "complete", "score")
-
-    # -- stage 4: shortlist ---------------------------------------------------------------------
-
-    def _shortlist_full(self) -> DataFrame:
-        if "shortlist" in self._cache:
-            return self._cache["shortlist"]
-        scored = self._scored()
-        order = [_rounded("score").desc(), F.col("itemset").asc()]
-        incomplete = scored.where(~F.col("complete"))
-        if self.ratio is not None:
-            top = incomplete.orderBy(*order).limit(self.ratio * self.k)
-            top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))  # <= ratio*k rows
-        else:
-            top = ordered_index(incomplete, order, "_r").withColumn("rank", F.col("_r") + 1).drop("_r")
-        best_complete = scored.where(F.col("complete")).orderBy(*order).limit(1).withColumn("rank", F.lit(1))
-        out = cut_lineage(top.unionByName(best_complete).withColumn("rank", F.col("rank").cast("int")))
-        self._cache["shortlist"] = out
-        return out
-
-    def shortlist(self) -> DataFrame:
-        """``itemset, complete, score, rank`` (rank within its own group)."""
-        return self._shortlist_full().select("itemset", "complete", "score", "rank")
-
-    # -- stage 5: exact recount -----------------------------------------------------------------
-
-    def verified(self) -> DataFrame:
-        """``itemset, complete, entropy, chosen`` for every shortlisted candidate."""
-        if "verified" in self._cache:
-            return self._cache["verified"]
-        sl = self._shortlist_full()
-        inc = sl.where(~F.col("complete")).select("_qid", "item", "itemset")
-        qids = sorted({r["_qid"] for r in inc.select("_qid").distinct().collect()})  # <= #prefixes
-        ordered, _ = self._prefix_groups()
-        if qids:
-            # Every row is counted once per prefix that has shortlisted extensions.
-            qarr = F.array(*[F.struct(F.lit(q).alias("_qid"), string_array(ordered[q]).alias("_q")) for q in qids])
-            rows = self.rows.select(F.explode(qarr).alias("qq"), "items").select("qq._qid", "qq._q", "items")
-            counts = pattern_counts(rows, ["_qid"], "_q")
-            tot = pattern_totals(counts, ["_qid"]).groupBy("_qid").agg(F.sum(xlogx(F.col("c"))).alias("g"))
-            gains = extension_gains(counts, ["_qid"])
-            exact = inc.join(gains, ["_qid", "item"], "left").join(tot, "_qid")
-            n, log_n = float(self.n), math.log(self.n)
-            ent = F.lit(log_n) - F.col("g") / F.lit(n) + F.coalesce(F.col("gsum"), F.lit(0.0)) / F.lit(n)
-            recount = exact.select("itemset", F.lit(False).alias("complete"), F.greatest(ent, F.lit(0.0)).alias("entropy"))
-        else:
-            recount = self.spark.createDataFrame([], "itemset array<string>, complete boolean, entropy double")
-        comp = sl.where(F.col("complete")).select("itemset", "complete", F.col("score").alias("entropy"))
-        both = cut_lineage(recount.unionByName(comp))
-        best_inc = both.where(~F.col("complete")).orderBy(_rounded("entropy").desc(), F.col("itemset").asc()).limit(1).collect()
-        best_comp = both.where(F.col("complete")).limit(1).collect()
-        if best_inc and (not best_comp or not round(best_comp[0]["entropy"], 9) > round(best_inc[0]["entropy"], 9)):
-            chosen, recounted = list(best_inc[0]["itemset"]), True
-        else:
-            chosen, recounted = list(best_comp[0]["itemset"]), False
-        out = both.withColumn("chosen", F.col("itemset") == string_array(chosen))
-        self._cache["verified"] = out
-        self._cache["answer"] = (chosen, recounted)
-        return out
-
-    def result(self) -> DataFrame:
-        """One row: ``itemset`` (sorted), its exact ``entropy`` and whether it was ``recounted``."""
-        v = self.verified()
-        return v.where("chosen").select("itemset", "entropy", F.lit(self._cache["answer"][1]).alias("recounted"))
-
-    def close(self) -> None:
-        """Release persisted frames."""
-        self.rows.unpersist()
-        lc = self._cache.get("local_counts")
-        if isinstance(lc, DataFrame):
-            lc.unpersist()
+from pyspark.sql import DataFrame
 
+from infosets.operators.greedy import check_k, greedy_itemset, greedy_itemset_by_group
+from infosets.operators.partitioned import PartitionedMiner, partitioned_itemset, single_problem
 
-def partitioned_itemset(tx: DataFrame, features: DataFrame, k: int, split_col: str = "split_id",
-                        ratio: int | None = 2) -> DataFrame:
-    """The partitioned miner's answer: one row ``itemset, entropy, recounted``."""
-    miner = PartitionedMiner(tx, features, k, split_col, ratio)
-    return cut_lineage(miner.result())
+__all__ = [
+    "check_k",
+    "greedy_itemset",
+    "greedy_itemset_by_group",
+    "PartitionedMiner",
+    "partitioned_itemset",
+    "merge_split_candidates",
+    "candidate_coverage",
+    "shortlist_candidates",
+    "verify_candidates",
+]
 
 
-def merge_split_candidates(tx, features, k, split_col="split_id") -> DataFrame:
-    """Stage 2 alone: ``itemset, pattern, n`` summed across splits."""
-    return PartitionedMiner(tx, features, k, split_col).merged_histogram()
+def merge_split_candidates(tx: DataFrame, features: DataFrame, k: int, split_source: str,
+                           splits: int | None = None) -> DataFrame:
+    """Every split's one-item extensions with their non-zero counts, summed: ``itemset, pattern, n``."""
+    return single_problem(tx, features, k, split_source, splits).merged_histogram().drop("problem")
 
 
-def candidate_coverage(tx, features, k, split_col="split_id") -> DataFrame:
-    """Stage 3 alone: ``itemset, covered, complete, score``."""
-    return PartitionedMiner(tx, features, k, split_col).coverage()
+def candidate_coverage(tx: DataFrame, features: DataFrame, k: int, split_source: str,
+                       splits: int | None = None) -> DataFrame:
+    """``itemset, covered, complete, score`` of every merged candidate."""
+    return single_problem(tx, features, k, split_source, splits).coverage().drop("problem")
 
 
-def shortlist_candidates(tx, features, k, split_col="split_id", ratio=2) -> DataFrame:
-    """Stage 4 alone: ``itemset, complete, score, rank``."""
-    return PartitionedMiner(tx, features, k, split_col, ratio).shortlist()
+def shortlist_candidates(tx: DataFrame, features: DataFrame, k: int, split_source: str,
+                         splits: int | None = None, ratio: int | None = 2) -> DataFrame:
+    """``itemset, complete, score, rank``: ratio*k best incomplete and the best complete candidate."""
+    return single_problem(tx, features, k, split_source, splits, ratio).shortlist().drop("problem")
 
 
-def verify_candidates(tx, features, k, split_col="split_id", ratio=2) -> DataFrame:
-    """Stage 5 alone: ``itemset, complete, entropy, chosen``."""
-    return PartitionedMiner(tx, features, k, split_col, ratio).verified()
+def verify_candidates(tx: DataFrame, features: DataFrame, k: int, split_source: str,
+                      splits: int | None = None, ratio: int | None = 2) -> DataFrame:
+    """``itemset, complete, entropy, chosen``: the exact recount of the shortlist."""
+    return single_problem(tx, features, k, split_source, splits, ratio).verified().drop("problem")
