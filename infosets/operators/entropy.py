@@ -343,3 +343,43 @@ def all_subsets(items: Sequence[str], size: int) -> list[list[str]]:
 def entropy_limit(size: int, n_rows: int) -> float:
     """The largest possible entropy of an itemset: min(size ln 2, ln N)."""
     return min(size * math.log(2), math.log(n_rows)) if n_rows > 0 else 0.0
+
+
+def pair_entropies(tx: DataFrame, features: DataFrame) -> DataFrame:
+    """H({a, b}) for every unordered pair of listed features: ``itemset, entropy``.
+
+    The four cells of a pair come from n_a, n_b, N and the co-occurrence
+    count n_ab.  Co-occurrences are counted from each row's own listed items
+    (map-side partial aggregation, so the shuffle carries at most one row per
+    co-occurring pair and task); a row of m listed items adds m(m-1)/2 pairs,
+    bounded by the longest line.  The F(F-1)/2 output pairs are generated
+    from feature indices with a sequence per feature and equi-joins, never a
+    cross join.
+    """
+    n = tx.count()
+    if n == 0:
+        raise ValueError("no transactions")
+    feats = features.select("item", "feature_idx")
+    n_features = feats.count()
+    counts = item_counts(tx, feats.select("item"))
+    # Each row keeps only its listed items, sorted, so a pair (a, b) is emitted once with a < b.
+    rows = tx.select(F.array_sort(F.col("items")).alias("items"))
+    pairs = rows.select(F.posexplode("items").alias("_i", "a"), "items") \
+        .select("a", F.explode(F.slice("items", F.col("_i") + 2, 1 << 30)).alias("b")) \
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_ab"))
+    # Pairs with an unlisted item are dropped by the join with the generated feature pairs below.
+    gen = feats.select(F.col("item").alias("x"), F.col("feature_idx").alias("i")) \
+        .select("x", F.explode(F.when(F.col("i") < n_features - 1,
+                                      F.sequence(F.col("i") + 1, F.lit(n_features - 1).cast("long")))
+                               .otherwise(F.array().cast("array<bigint>"))).alias("j"))
+    gen = gen.join(feats.select(F.col("item").alias("y"), F.col("feature_idx").alias("j")), "j")
+    gen = gen.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    na = counts.select(F.col("item").alias("a"), F.col("n_with").alias("n_a"))
+    nb = counts.select(F.col("item").alias("b"), F.col("n_with").alias("n_b"))
+    out = gen.join(pairs, ["a", "b"], "left").join(na, "a").join(nb, "b")
+    total = F.lit(float(n))
+    nab = F.coalesce(F.col("n_ab"), F.lit(0))
+    h = (entropy_term(nab, total) + entropy_term(F.col("n_a") - nab, total)
+         + entropy_term(F.col("n_b") - nab, total)
+         + entropy_term(total - F.col("n_a") - F.col("n_b") + nab, total) + F.lit(0.0))
+    return out.select(F.array("a", "b").alias("itemset"), h.alias("entropy"))
