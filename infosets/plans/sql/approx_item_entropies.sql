@@ -2,7 +2,8 @@ WITH tx AS (
   SELECT dataset, line_no, list_filter(s, lambda x, i: x <> '' AND list_position(s, x) = i) AS items
   FROM (SELECT dataset, line_no, string_split(line, ' ') AS s FROM basket_lines)
 ), feats AS MATERIALIZED (
-  SELECT dataset, item, (row_number() OVER (PARTITION BY dataset ORDER BY first_line) - 1)::BIGINT AS feature_idx
+  SELECT dataset, item, (count(*) OVER (PARTITION BY dataset ORDER BY first_line
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1)::BIGINT AS feature_idx
   FROM (SELECT dataset, item, min(line_no) AS first_line FROM feature_lines
         WHERE NOT regexp_full_match(item, '[ \t\n\x0B\f\r]*') GROUP BY dataset, item)
 ),
