@@ -114,13 +114,15 @@ def document_frequency(tokens: DataFrame, id_col: str = "doc_id") -> DataFrame:
 def top_ranked_words(tokens: DataFrame, n: int, id_col: str = "doc_id") -> DataFrame:
     """The ``n`` most frequent tokens by document frequency, ties by token ascending.
 
-    Returns ``item, df, rank`` (rank from 1).  The sort is a bounded top-n, so
-    each task keeps at most ``n`` rows before the final merge.
+    Returns ``item, df, rank`` (rank from 1).  The sort is a bounded top-n
+    (each task keeps at most ``n`` rows before the final merge), and the n
+    ranked words - bounded by the parameter - come back as a small local
+    table that later joins can broadcast without recomputing the ranking.
     """
     df = document_frequency(tokens, id_col)
-    top = df.orderBy(F.col("df").desc(), F.col("item").asc()).limit(n)
-    return ordered_index(top, [F.col("df").desc(), F.col("item").asc()], "_r", num_partitions=1) \
-        .select("item", "df", (F.col("_r") + 1).alias("rank"))
+    top = df.orderBy(F.col("df").desc(), F.col("item").asc()).limit(int(n)).collect()
+    rows = [(r["item"], int(r["df"]), i + 1) for i, r in enumerate(top)]
+    return tokens.sparkSession.createDataFrame(rows, "item string, df long, rank int")
 
 
 def encode_multi_hot(tx: DataFrame, features: DataFrame, keys: list[str], by: list[str] | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ def build_standard_corpus(documents: DataFrame, min_items: int = 1, dictionary_s
                           stop_words: int = STOP_WORDS) -> StandardCorpus:
     """Run the cleaning job on ``documents`` (``doc_id, text, lang``)."""
     docs = spread(documents.select("doc_id", "text", "lang"))
-    normalized = corpus.normalize_text(docs)
+    # The regular expressions run once: ranking and filtering both read the normalized text.
+    normalized = corpus.normalize_text(docs).persist(StorageLevel.MEMORY_AND_DISK)
     tokens = corpus.tokenize(normalized)
     ranked = corpus.top_ranked_words(tokens, dictionary_size)
     dictionary = ranked.select("item")
