@@ -33,7 +33,7 @@ from pyspark.sql.window import Window
 
 from infosets.operators.entropy import MAX_ITEMSET, extension_gains, pattern_counts, string_array
 from infosets.operators.indexing import ordered_index
-from infosets.session import cut_lineage
+from infosets.session import cut_lineage, spread
 
 # Per-group state is broadcast and carried through the driver while there are at most this many groups.
 GROUPS_BROADCAST_MAX = 100_000
@@ -96,15 +96,64 @@ def _carry(state: DataFrame, n_groups: int) -> DataFrame:
     return cut_lineage(state)
 
 
+def listed_rows(rows: DataFrame, feats: DataFrame, groups: DataFrame, n_groups: int) -> tuple[DataFrame, DataFrame]:
+    """Restrict every row's items to its group's feature list, once.
+
+    Returns (rows that hold at least one listed item: ``_gid, items``;
+    per group, the number of rows left with none: ``_gid, n``).  Rows with no
+    listed item always have the empty pattern, so the rounds only need their
+    count.  The rows get a stable id after being spread and persisted, one
+    shuffle regroups the kept items, and unlisted items never reach a round.
+    """
+    ided = rows.withColumn("_rid", F.monotonically_increasing_id())
+    n_feats = feats.count()
+    keep = F.broadcast(feats) if n_feats <= FEATURES_BROADCAST_MAX else feats
+    exploded = ided.select("_rid", "_gid", F.explode("items").alias("item")) \
+        .join(small(groups.select("_gid", "_fkey"), n_groups), "_gid") \
+        .join(keep, ["_fkey", "item"], "left_semi")
+    kept = exploded.groupBy("_rid", "_gid").agg(F.collect_list("item").alias("items")).select("_gid", "items")
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    held = kept.groupBy("_gid").agg(F.count(F.lit(1)).alias("_held"))
+    empties = groups.select("_gid", "_n").join(held, "_gid", "left") \
+        .select("_gid", (F.col("_n") - F.coalesce("_held", F.lit(0))).alias("n")).where(F.col("n") > 0)
+    return kept, empties
+
+
+def _with_empty_rows(counts: DataFrame, empties: DataFrame) -> DataFrame:
+    """Add the rows without listed items to the empty pattern's totals."""
+    extra = empties.select("_gid", F.lit(0).cast("long").alias("pattern"), F.lit(None).cast("string").alias("item"),
+                           F.col("n").cast("long").alias("n"))
+    return counts.unionByName(extra).groupBy("_gid", "pattern", "item").agg(F.sum("n").alias("n"))
+
+
+def _choose(state_rows: list, best: dict) -> list:
+    """One greedy step for every active group, on the driver (a bounded number of groups)."""
+    out = []
+    for r in state_rows:
+        prefix, ents, h = list(r["prefix"]), list(r["ents"]), r["h"]
+        if len(prefix) >= r["_k"]:
+            out.append(tuple(r))
+            continue
+        fallback = next((x for x in r["smallest"] if x not in prefix), None)
+        item, ent = fallback, h
+        b = best.get(r["_gid"])
+        if b is not None:
+            b_item, b_ent = b
+            if round(b_ent, 9) > round(h, 9) or (round(b_ent, 9) == round(h, 9) and (fallback is None or b_item < fallback)):
+                item, ent = b_item, b_ent
+        out.append((r["_gid"], r["_fkey"], r["_n"], r["_k"], r["smallest"], prefix + [item], ents + [ent], ent))
+    return out
+
+
 def run_rounds(inp: GreedyInput) -> DataFrame:
     """Run every group's greedy rounds; returns ``_gid, prefix, ents``."""
     spark = inp.rows.sparkSession
     feats = inp.feats.select("_fkey", "item").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    rows = inp.rows.select("_gid", "items").persist(StorageLevel.MEMORY_AND_DISK)
+    base = spread(inp.rows.select("_gid", "items")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, empties = listed_rows(base, feats, inp.groups, inp.n_groups)
+    empties = cut_lineage(empties)
     try:
         k_max = inp.groups.agg(F.max("_k")).first()[0] or 0
-        n_feats = feats.count()
-        keep = F.broadcast(feats) if n_feats <= FEATURES_BROADCAST_MAX else feats
         # The k_max + 1 smallest features of each list: the fallback when no occurring feature gains.
         w = Window.partitionBy("_fkey").orderBy("item")
         smallest = feats.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k_max + 1) \
@@ -114,36 +163,44 @@ def run_rounds(inp: GreedyInput) -> DataFrame:
             F.array().cast("array<string>").alias("prefix"), F.array().cast("array<double>").alias("ents"),
             F.lit(0.0).alias("h"))
         state = _carry(state, inp.n_groups)
+        small_groups = inp.n_groups <= GROUPS_BROADCAST_MAX
         for step in range(k_max):
             active_flag = F.size("prefix") < F.col("_k")
             active = state.where(active_flag)
             st = small(active, inp.n_groups)
             joined = rows.join(st.select("_gid", "prefix"), "_gid")
-            counts = pattern_counts(joined, ["_gid"], "prefix").persist(StorageLevel.MEMORY_AND_DISK)
+            counts = _with_empty_rows(pattern_counts(joined, ["_gid"], "prefix"),
+                                      empties.join(st.select("_gid"), "_gid"))
+            counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
             gains = extension_gains(counts, ["_gid"],
                                     broadcast_totals=inp.n_groups * (1 << step) <= TOTALS_BROADCAST_MAX)
-            gains = gains.join(st.select("_gid", "_fkey"), "_gid").join(keep, ["_fkey", "item"], "left_semi")
             cand = gains.join(st.select("_gid", "_n", "h"), "_gid").select(
                 "_gid", "item", (F.col("h") + F.col("gsum") / F.col("_n")).alias("ent"))
             best = cand.groupBy("_gid").agg(F.min(F.struct((-rounded("ent")).alias("r"), "item", "ent")).alias("b")) \
                 .select("_gid", F.col("b.item").alias("b_item"), F.col("b.ent").alias("b_ent"))
-            fallback = F.filter(F.col("smallest"), lambda x: ~F.array_contains(F.col("prefix"), x))[0]
-            nxt = active.join(small(best, inp.n_groups), "_gid", "left").withColumn("f_item", fallback)
-            take_best = F.col("b_item").isNotNull() & (
-                (rounded("b_ent") > rounded("h"))
-                | ((rounded("b_ent") == rounded("h")) & (F.col("f_item").isNull() | (F.col("b_item") < F.col("f_item")))))
-            item = F.when(take_best, F.col("b_item")).otherwise(F.col("f_item"))
-            ent = F.when(take_best, F.col("b_ent")).otherwise(F.col("h"))
-            nxt = nxt.select("_gid", "_fkey", "_n", "_k", "smallest",
-                             F.concat("prefix", F.array(item)).alias("prefix"),
-                             F.concat("ents", F.array(ent)).alias("ents"), ent.alias("h"))
-            state = _carry(nxt.unionByName(state.where(~active_flag)), inp.n_groups)
+            if small_groups:
+                # One row per group reaches the driver; the step itself is plain bookkeeping.
+                chosen = {r["_gid"]: (r["b_item"], float(r["b_ent"])) for r in best.collect()}
+                state = spark.createDataFrame(_choose(state.collect(), chosen), state.schema)
+            else:
+                fallback = F.filter(F.col("smallest"), lambda x: ~F.array_contains(F.col("prefix"), x))[0]
+                nxt = active.join(best, "_gid", "left").withColumn("f_item", fallback)
+                take_best = F.col("b_item").isNotNull() & (
+                    (rounded("b_ent") > rounded("h"))
+                    | ((rounded("b_ent") == rounded("h"))
+                       & (F.col("f_item").isNull() | (F.col("b_item") < F.col("f_item")))))
+                item = F.when(take_best, F.col("b_item")).otherwise(F.col("f_item"))
+                ent = F.when(take_best, F.col("b_ent")).otherwise(F.col("h"))
+                nxt = nxt.select("_gid", "_fkey", "_n", "_k", "smallest",
+                                 F.concat("prefix", F.array(item)).alias("prefix"),
+                                 F.concat("ents", F.array(ent)).alias("ents"), ent.alias("h"))
+                state = _carry(nxt.unionByName(state.where(~active_flag)), inp.n_groups)
             counts.unpersist()
         return state.select("_gid", "prefix", "ents")
     finally:
         rows.unpersist()
+        base.unpersist()
         feats.unpersist()
-        del spark
 
 
 def trace_rows(state: DataFrame) -> DataFrame:
@@ -156,26 +213,31 @@ def trace_rows(state: DataFrame) -> DataFrame:
 
 def _single_rounds(rows: DataFrame, feats: DataFrame, k: int) -> tuple[list[str], list[float]]:
     """One group, one feature list: the prefix is bound into each round's plan as literals."""
-    from infosets.operators.entropy import extension_gains as gains_of
-
-    rows = rows.select("items").persist(StorageLevel.MEMORY_AND_DISK)
-    feats = feats.select("item").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    spark = rows.sparkSession
+    base = spread(rows.select(F.lit(0).cast("long").alias("_gid"), "items")).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = feats.select(F.lit(0).cast("long").alias("_fkey"), "item").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    kept = None
     try:
-        n = rows.count()
+        n = base.count()
         if n == 0:
             raise ValueError("no transactions")
         n_feats = feats.count()
         check_k(k, n_feats)
-        keep = F.broadcast(feats) if n_feats <= FEATURES_BROADCAST_MAX else feats
         smallest = [r["item"] for r in feats.orderBy("item").limit(k + 1).collect()]
+        groups = spark.createDataFrame([(0, n, k, 0)], "_gid long, _n long, _k int, _fkey long")
+        kept, empties = listed_rows(base, feats, groups, 1)
+        n_empty = sum(int(r["n"]) for r in empties.collect())  # at most one row
+        empty_row = spark.createDataFrame([(0, 0, None, n_empty)], "_gid long, pattern long, item string, n long")
         prefix: list[str] = []
         ents: list[float] = []
         h = 0.0
         for step in range(k):
-            counts = pattern_counts(rows, [], prefix).persist(StorageLevel.MEMORY_AND_DISK)
-            gains = gains_of(counts, [], broadcast_totals=(1 << step) <= TOTALS_BROADCAST_MAX)
-            ranked = gains.join(keep, "item", "left_semi") \
-                .select("item", (F.lit(h) + F.col("gsum") / F.lit(float(n))).alias("ent"))
+            counts = pattern_counts(kept, ["_gid"], prefix)
+            if n_empty:
+                counts = counts.unionByName(empty_row).groupBy("_gid", "pattern", "item").agg(F.sum("n").alias("n"))
+            counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+            gains = extension_gains(counts, ["_gid"], broadcast_totals=(1 << step) <= TOTALS_BROADCAST_MAX)
+            ranked = gains.select("item", (F.lit(h) + F.col("gsum") / F.lit(float(n))).alias("ent"))
             top = ranked.orderBy(rounded("ent").desc(), F.col("item").asc()).limit(1).collect()
             counts.unpersist()
             item, ent = next(x for x in smallest if x not in prefix), h
@@ -188,7 +250,9 @@ def _single_rounds(rows: DataFrame, feats: DataFrame, k: int) -> tuple[list[str]
             h = ent
         return prefix, ents
     finally:
-        rows.unpersist()
+        if kept is not None:
+            kept.unpersist()
+        base.unpersist()
         feats.unpersist()
 
 

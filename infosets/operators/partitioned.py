@@ -38,7 +38,7 @@ from infosets.functions.entropy import mask_to_items, pattern_mask, xlogx
 from infosets.operators.entropy import MAX_ITEMSET, extension_gains, pattern_counts, pattern_totals
 from infosets.operators.greedy import GreedyInput, null_safe_join, rounded, run_rounds, small, trace_rows
 from infosets.operators.indexing import ordered_index
-from infosets.session import cut_lineage
+from infosets.session import cut_lineage, spread
 
 # Problems and splits are small parameter tables; their sizes are checked before they are broadcast.
 PROBLEMS_MAX = 100_000
@@ -94,7 +94,7 @@ class PartitionedMiner:
                                for p, sp in plist])
             rows = tx.select(split_source, "items", F.explode(expand).alias("_p")) \
                 .select(split_source, "items", "_p._pid", "_p.splits")
-        self.rows = rows.select("_pid", split.alias("_split"), "items").persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows = spread(rows.select("_pid", split.alias("_split"), "items")).persist(StorageLevel.MEMORY_AND_DISK)
         sizes = self.rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_N"))
         self.problems = cut_lineage(probs.join(sizes, "_pid", "left").withColumn("_N", F.coalesce("_N", F.lit(0))))
         self.n_problems = n_problems

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infosets.sources.lines import feature_list, parse_basket_lines
-from infosets.session import table
+from infosets.session import spread, table
 
 
 def basket_transactions(spark: SparkSession, folder: str, dataset: str | None = None) -> DataFrame:
@@ -19,7 +19,7 @@ def basket_transactions(spark: SparkSession, folder: str, dataset: str | None =
     lines = table(spark, folder, "basket_lines")
     if dataset is not None:
         lines = lines.where(F.col("dataset") == dataset)
-    return parse_basket_lines(lines.select("dataset", "line_no", "line"))
+    return parse_basket_lines(spread(lines.select("dataset", "line_no", "line")))
 
 
 def basket_features(spark: SparkSession, folder: str, dataset: str | None = None) -> DataFrame:
