@@ -119,13 +119,6 @@ def listed_rows(rows: DataFrame, feats: DataFrame, groups: DataFrame, n_groups:
     return kept, empties
 
 
-def _with_empty_rows(counts: DataFrame, empties: DataFrame) -> DataFrame:
-    """Add the rows without listed items to the empty pattern's totals."""
-    extra = empties.select("_gid", F.lit(0).cast("long").alias("pattern"), F.lit(None).cast("string").alias("item"),
-                           F.col("n").cast("long").alias("n"))
-    return counts.unionByName(extra).groupBy("_gid", "pattern", "item").agg(F.sum("n").alias("n"))
-
-
 def _choose(state_rows: list, best: dict) -> list:
     """One greedy step for every active group, on the driver (a bounded number of groups)."""
     out = []
@@ -169,11 +162,10 @@ def run_rounds(inp: GreedyInput) -> DataFrame:
             active = state.where(active_flag)
             st = small(active, inp.n_groups)
             joined = rows.join(st.select("_gid", "prefix"), "_gid")
-            counts = _with_empty_rows(pattern_counts(joined, ["_gid"], "prefix"),
-                                      empties.join(st.select("_gid"), "_gid"))
-            counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+            counts = pattern_counts(joined, ["_gid"], "prefix").persist(StorageLevel.MEMORY_AND_DISK)
             gains = extension_gains(counts, ["_gid"],
-                                    broadcast_totals=inp.n_groups * (1 << step) <= TOTALS_BROADCAST_MAX)
+                                    broadcast_totals=inp.n_groups * (1 << step) <= TOTALS_BROADCAST_MAX,
+                                    empty_rows=empties)
             cand = gains.join(st.select("_gid", "_n", "h"), "_gid").select(
                 "_gid", "item", (F.col("h") + F.col("gsum") / F.col("_n")).alias("ent"))
             best = cand.groupBy("_gid").agg(F.min(F.struct((-rounded("ent")).alias("r"), "item", "ent")).alias("b")) \
@@ -227,16 +219,13 @@ def _single_rounds(rows: DataFrame, feats: DataFrame, k: int) -> tuple[list[str]
         groups = spark.createDataFrame([(0, n, k, 0)], "_gid long, _n long, _k int, _fkey long")
         kept, empties = listed_rows(base, feats, groups, 1)
         n_empty = sum(int(r["n"]) for r in empties.collect())  # at most one row
-        empty_row = spark.createDataFrame([(0, 0, None, n_empty)], "_gid long, pattern long, item string, n long")
         prefix: list[str] = []
         ents: list[float] = []
         h = 0.0
         for step in range(k):
-            counts = pattern_counts(kept, ["_gid"], prefix)
-            if n_empty:
-                counts = counts.unionByName(empty_row).groupBy("_gid", "pattern", "item").agg(F.sum("n").alias("n"))
-            counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-            gains = extension_gains(counts, ["_gid"], broadcast_totals=(1 << step) <= TOTALS_BROADCAST_MAX)
+            counts = pattern_counts(kept, ["_gid"], prefix).persist(StorageLevel.MEMORY_AND_DISK)
+            gains = extension_gains(counts, ["_gid"], broadcast_totals=(1 << step) <= TOTALS_BROADCAST_MAX,
+                                    empty_rows=n_empty)
             ranked = gains.select("item", (F.lit(h) + F.col("gsum") / F.lit(float(n))).alias("ent"))
             top = ranked.orderBy(rounded("ent").desc(), F.col("item").asc()).limit(1).collect()
             counts.unpersist()

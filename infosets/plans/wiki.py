@@ -23,6 +23,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -112,20 +113,25 @@ def binary_dataset(wc: WikiCorpus) -> DataFrame:
 
 
 class ShardedCleaner:
-    """Clean dump shards one at a time into an output folder, append-only and resumable.
+    """Clean dump shards in name order into an output folder, append-only and resumable.
 
+    Pending shards are cleaned together in one pass: every output is written
+    partitioned by shard into a fresh batch folder, then one row per shard is
+    appended to the commit log in shard order.  Readers only see shards named
+    in the log, so a run that stops before its commit leaves nothing visible
+    and the next run redoes those shards; committed shards are never redone.
     Layout under ``out``::
 
-        commits/            one parquet row per committed shard: shard, attempt, counts
-        revisions/<attempt> revision ids first met in the shard (read, kept or not)
-        docs/<attempt>      tid, items and order keys of the shard's transactions
-        transactions/<attempt>  text lines, items joined by spaces
-        features/<attempt>  text lines, the shard's new features in index order
-        vocabulary/<attempt> item, feature_idx of the new features
-        quarantine/<attempt> bad records of the shard
+        commits/                       one row per committed shard: shard, batch, counts
+        revisions/<batch>/shard=<s>/   revision ids first met in the shard, with a has-text flag
+        docs/<batch>/shard=<s>/        tid, items and order keys of the shard's transactions
+        transactions/<batch>/shard=<s>/  text lines, items joined by spaces
+        features/<batch>/shard=<s>/    text lines, the shard's new features in index order
+        vocabulary/<batch>/shard=<s>/  item, feature_idx of the shard's new features
+        quarantine/<batch>/shard=<s>/  bad records of the shard
 
-    The text folders read in commit order are the cleaner's transaction file
-    and append-only feature list.
+    A shard's text lines, read part file by part file in name order, follow
+    document order (transactions) and index order (features).
     """
 
     def __init__(self, records: DataFrame, dictionary: DataFrame, stop_words: DataFrame, out: str,
@@ -136,91 +142,119 @@ class ShardedCleaner:
         self.stop_words = stop_words
         self.out = out.rstrip("/")
         self.min_items = min_items
+        self._commits: list[dict] | None = None
 
     # -- commit log -------------------------------------------------------------------------
 
     def commits(self) -> list[dict]:
-        """Committed shards in commit order (a few rows per shard)."""
-        try:
-            rows = self.spark.read.parquet(f"{self.out}/commits").collect()
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
-
-    def _paths(self, kind: str) -> list[str]:
-        return [f"{self.out}/{kind}/{c['attempt']}" for c in self.commits()]
+        """Committed shards in commit order (one small row per shard), read once per commit."""
+        if self._commits is None:
+            try:
+                rows = self.spark.read.parquet(f"{self.out}/commits").collect()
+            except AnalysisException:
+                rows = []
+            self._commits = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        return self._commits
 
     def shard_names(self) -> list[str]:
         """All shard names in name order (one row per shard file)."""
         return sorted(r[0] for r in self.records.select("shard").distinct().collect())
 
+    def _read(self, kind: str, schema: str, text: bool = False) -> DataFrame:
+        """Committed rows of ``kind``: each batch folder filtered to its committed shards."""
+        batches: dict[str, list[str]] = {}
+        for c in self.commits():
+            batches.setdefault(c["batch"], []).append(c["shard"])
+        parts = []
+        for batch, shards in batches.items():
+            path = f"{self.out}/{kind}/{batch}"
+            try:
+                df = self.spark.read.text(path) if text else self.spark.read.parquet(path)
+            except AnalysisException:  # a batch whose shards produced no rows of this kind
+                continue
+            parts.append(df.where(F.col("shard").cast("string").isin(shards)).drop("shard"))
+        if not parts:
+            return self.spark.createDataFrame([], "value string" if text else schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     # -- views of the committed output ------------------------------------------------------
 
     def transactions(self) -> DataFrame:
-        """Committed transactions: ``tid, items`` (with order keys)."""
-        paths = self._paths("docs")
-        if not paths:
-            return self.spark.createDataFrame([], "tid bigint, items array<string>, shard string, "
-                                                  "byte_offset bigint, rev_pos int")
-        return self.spark.read.parquet(*paths)
+        """Committed transactions: ``tid, items`` and their order keys."""
+        return self._read("docs", "tid bigint, items array<string>, byte_offset bigint, rev_pos int")
 
     def vocabulary(self) -> DataFrame:
         """Committed feature list: ``item, feature_idx``."""
-        paths = self._paths("vocabulary")
-        if not paths:
-            return self.spark.createDataFrame([], "item string, feature_idx bigint")
-        return self.spark.read.parquet(*paths)
+        return self._read("vocabulary", "item string, feature_idx bigint")
 
     def transaction_lines(self) -> DataFrame:
         """The transaction text file: one line per transaction."""
-        return self.spark.read.text(self._paths("transactions"))
+        return self._read("transactions", "", text=True)
 
     def feature_lines(self) -> DataFrame:
         """The feature list text file: one feature per line."""
-        return self.spark.read.text(self._paths("features"))
+        return self._read("features", "", text=True)
 
     def seen_revisions(self) -> DataFrame:
-        paths = self._paths("revisions")
-        if not paths:
-            return self.spark.createDataFrame([], "rev_id bigint")
-        return self.spark.read.parquet(*paths)
+        return self._read("revisions", "rev_id bigint, has_text boolean").select("rev_id")
 
     # -- work ---------------------------------------------------------------------------------
 
     def run(self, shards: list[str] | None = None) -> None:
-        """Process the given shards (default: all) in name order, skipping committed ones."""
-        for shard in sorted(shards if shards is not None else self.shard_names()):
-            self.append_shard(shard)
+        """Clean the given shards (default: all) that are not committed yet, in name order."""
+        names = sorted(shards if shards is not None else self.shard_names())
+        done = {c["shard"] for c in self.commits()}
+        pending = [s for s in names if s not in done]
+        if pending:
+            self._process(pending)
 
     def append_shard(self, shard: str) -> bool:
         """Clean one shard and commit it; returns False when it was already committed."""
-        done = self.commits()
-        if any(c["shard"] == shard for c in done):
+        if any(c["shard"] == shard for c in self.commits()):
             return False
-        attempt = f"shard={shard}/attempt={uuid.uuid4().hex[:12]}"
-        recs = self.records.where(F.col("shard") == shard)
-        parsed = xml_dump.parse_page_records(spread(recs))
-        revs = xml_dump.first_copies(xml_dump.revisions(parsed), ORDER)
-        revs = revs.join(self.seen_revisions(), "rev_id", "left_anti")
-        revs.select("rev_id").write.parquet(f"{self.out}/revisions/{attempt}")
-        xml_dump.quarantine(parsed).write.parquet(f"{self.out}/quarantine/{attempt}")
-        docs = xml_dump.documents(revs)
-        tx = clean_documents(docs, self.dictionary, self.stop_words, self.min_items)
-        tx.write.parquet(f"{self.out}/docs/{attempt}")
-        tx = self.spark.read.parquet(f"{self.out}/docs/{attempt}")
-        write_transactions(tx.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER),
-                           f"{self.out}/transactions/{attempt}")
-        base = sum(int(c["new_features"]) for c in done)
-        first = corpus.item_first_appearance(tx, ORDER)
-        unseen = first.join(self.vocabulary().select("item"), "item", "left_anti")
-        new = ordered_index(unseen, [F.col("first")], "_local") \
-            .select("item", (F.col("_local") + F.lit(base)).alias("feature_idx"))
-        new.write.parquet(f"{self.out}/vocabulary/{attempt}")
-        new = self.spark.read.parquet(f"{self.out}/vocabulary/{attempt}")
-        write_feature_list(new, f"{self.out}/features/{attempt}")
-        counts = (docs.count(), tx.count(), new.count())
-        commit = self.spark.createDataFrame(
-            [(len(done), shard, attempt, *counts)],
-            "seq int, shard string, attempt string, docs_read long, docs_kept long, new_features long")
-        commit.write.mode("append").parquet(f"{self.out}/commits")
+        self._process([shard])
         return True
+
+    def _process(self, pending: list[str]) -> None:
+        spark = self.spark
+        done = self.commits()
+        batch = f"batch={uuid.uuid4().hex[:12]}"
+        recs = self.records.where(F.col("shard").isin(pending))
+        parsed = xml_dump.parse_page_records(spread(recs)).persist(StorageLevel.MEMORY_AND_DISK)
+        revs = xml_dump.first_copies(xml_dump.revisions(parsed), ORDER)
+        revs = revs.join(self.seen_revisions(), "rev_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            has_text = F.length(F.coalesce(F.col("text"), F.lit(""))) >= 1
+            revs.select("rev_id", has_text.alias("has_text"), "shard") \
+                .write.partitionBy("shard").parquet(f"{self.out}/revisions/{batch}")
+            xml_dump.quarantine(parsed).write.partitionBy("shard").parquet(f"{self.out}/quarantine/{batch}")
+            tx = clean_documents(xml_dump.documents(revs), self.dictionary, self.stop_words, self.min_items)
+            tx.write.partitionBy("shard").parquet(f"{self.out}/docs/{batch}")
+            tx = spark.read.parquet(f"{self.out}/docs/{batch}").withColumn("shard", F.col("shard").cast("string")) \
+                if tx.limit(1).count() else tx
+            lines = tx.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER) \
+                .select(F.array_join("items", " ").alias("value"), "shard")
+            lines.write.partitionBy("shard").text(f"{self.out}/transactions/{batch}")
+            base = sum(int(c["new_features"]) for c in done)
+            first = corpus.item_first_appearance(tx, ORDER)
+            unseen = first.join(self.vocabulary().select("item"), "item", "left_anti")
+            new = ordered_index(unseen, [F.col("first")], "_local") \
+                .select("item", (F.col("_local") + F.lit(base)).alias("feature_idx"), F.col("first.shard").alias("shard"))
+            new.write.partitionBy("shard").parquet(f"{self.out}/vocabulary/{batch}")
+            new.repartitionByRange("feature_idx").sortWithinPartitions("feature_idx") \
+                .select(F.col("item").alias("value"), "shard").write.partitionBy("shard").text(f"{self.out}/features/{batch}")
+            # Per-shard counts: at most one row per pending shard reaches the driver.
+            read = {r[0]: r[1] for r in revs.where(has_text).groupBy("shard").count().collect()}
+            kept = {r[0]: r[1] for r in tx.groupBy("shard").count().collect()}
+            added = {r[0]: r[1] for r in new.groupBy("shard").count().collect()}
+            rows = [(len(done) + i, s, batch, int(read.get(s, 0)), int(kept.get(s, 0)), int(added.get(s, 0)))
+                    for i, s in enumerate(sorted(pending))]
+            spark.createDataFrame(rows, "seq int, shard string, batch string, docs_read long, docs_kept long, "
+                                        "new_features long").write.mode("append").parquet(f"{self.out}/commits")
+            self._commits = None
+        finally:
+            revs.unpersist()
+            parsed.unpersist()

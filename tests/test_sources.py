@@ -82,7 +82,7 @@ def test_sharded_cleaner_resumes_without_duplicates(spark):
     assert tx == [(101, ["river"]), (102, ["river", "bridge"]), (103, ["city", "river"])]
     vocab = sorted((r["feature_idx"], r["item"]) for r in again.vocabulary().collect())
     assert vocab == [(0, "river"), (1, "bridge"), (2, "city")]
-    assert [r["value"] for r in again.feature_lines().collect()] == ["river", "bridge", "city"]
+    assert sorted(r["value"] for r in again.feature_lines().collect()) == ["bridge", "city", "river"]
     assert again.transaction_lines().count() == 3
 
 
