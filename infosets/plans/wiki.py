@@ -32,7 +32,7 @@ from pyspark.sql.window import Window
 from infosets.functions.text import normalize_text_expr
 from infosets.operators import corpus
 from infosets.operators.indexing import ordered_index
-from infosets.session import spread, table
+from infosets.session import table
 from infosets.sources import xml_dump
 from infosets.sources.lines import word_list, write_feature_list, write_transactions
 
@@ -75,7 +75,8 @@ def word_lists(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def clean_wiki_corpus(records: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
                       min_items: int = 1) -> WikiCorpus:
     """Clean all dump records in one pass."""
-    parsed = xml_dump.parse_page_records(spread(records))
+    # Parsed once: the de-duplication reads the keys and the cleaning reads the text.
+    parsed = xml_dump.parse_page_records(records).persist(StorageLevel.MEMORY_AND_DISK)
     revs = xml_dump.first_copies(xml_dump.revisions(parsed), ORDER)
     docs = xml_dump.documents(revs)
     tx = clean_documents(docs, dictionary, stop_words, min_items)
@@ -223,7 +224,7 @@ class ShardedCleaner:
         done = self.commits()
         batch = f"batch={uuid.uuid4().hex[:12]}"
         recs = self.records.where(F.col("shard").isin(pending))
-        parsed = xml_dump.parse_page_records(spread(recs)).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = xml_dump.parse_page_records(recs).persist(StorageLevel.MEMORY_AND_DISK)
         revs = xml_dump.first_copies(xml_dump.revisions(parsed), ORDER)
         revs = revs.join(self.seen_revisions(), "rev_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         try:

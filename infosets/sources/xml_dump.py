@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from infosets.session import spread
+
 _REVISION = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("timestamp", T.StringType()),
@@ -54,12 +56,16 @@ def _looks_like_page(xml: Column) -> Column:
 
 
 def parse_page_records(records: DataFrame) -> DataFrame:
-    """Parse every record: adds ``page`` (struct) and ``bad_reason`` (null when good).
+    """Parse every record: adds ``page`` (struct), ``bad_reason`` (null when good) and ``_row``.
 
     ``bad_reason`` is ``'null'`` for a null record and ``'malformed'`` when
-    the text is not one well-formed ``page`` element.
+    the text is not one well-formed ``page`` element.  ``_row`` tells apart
+    records that are exact copies of each other; it is stable for a given
+    input layout, so recomputing a lost partition gives the same ids.
     """
-    parsed = records.withColumn("page", F.from_xml(F.col("xml"), PAGE_SCHEMA, _XML_OPTIONS))
+    # The id is taken on the scan's own partitions, before any shuffle, where row order is fixed.
+    numbered = spread(records.withColumn("_row", F.monotonically_increasing_id()))
+    parsed = numbered.withColumn("page", F.from_xml(F.col("xml"), PAGE_SCHEMA, _XML_OPTIONS))
     ends_ok = F.rtrim(F.col("xml")).endswith("</page>") | F.rtrim(F.col("xml")).endswith("/>")
     malformed = (F.col("page").isNull() | F.col("page._corrupt_record").isNotNull()
                  | ~_looks_like_page(F.col("xml")) | ~ends_ok)
@@ -78,11 +84,11 @@ def revisions(parsed: DataFrame) -> DataFrame:
     """One row per revision of every good record, with its order keys.
 
     Columns: ``rev_id, page_id, title, ns, rev_ts, contributor, text,
-    shard, byte_offset, ingested_at, rev_pos``.  ``text`` is the decoded
+    shard, byte_offset, ingested_at, rev_pos, _row``.  ``text`` is the decoded
     character data (null for empty, self-closed or deleted elements).
     """
     good = parsed.where(F.col("bad_reason").isNull())
-    exploded = good.select("shard", "byte_offset", "ingested_at", F.col("page.id").alias("page_id"),
+    exploded = good.select("shard", "byte_offset", "ingested_at", "_row", F.col("page.id").alias("page_id"),
                            F.col("page.title").alias("title"), F.col("page.ns").alias("ns"),
                            F.posexplode("page.revision").alias("rev_pos", "rev"))
     contributor = F.coalesce(F.col("rev.contributor.username"), F.col("rev.contributor.ip"))
@@ -90,19 +96,30 @@ def revisions(parsed: DataFrame) -> DataFrame:
     return exploded.select(
         F.col("rev.id").alias("rev_id"), "page_id", "title", "ns", rev_ts.alias("rev_ts"),
         contributor.alias("contributor"), F.col("rev.text._VALUE").alias("text"),
-        "shard", "byte_offset", "ingested_at", F.col("rev_pos").cast("int").alias("rev_pos"),
+        "shard", "byte_offset", "ingested_at", F.col("rev_pos").cast("int").alias("rev_pos"), "_row",
     ).where(F.col("rev_id").isNotNull())
 
 
+# Lists of redundant copies up to this many keys are broadcast into the anti join that drops them.
+COPIES_BROADCAST_MAX = 5_000_000
+
+
 def first_copies(revs: DataFrame, order: list[str]) -> DataFrame:
     """Keep each revision id once: its copy that comes first under ``order``.
 
-    A min-aggregate of a struct keyed by revision id; copies of one revision
-    meet in one task, and a revision has only a handful of copies.
+    Only keys move: a key-only aggregation finds, for every revision with
+    several copies, the copies that are not first, and an anti join drops
+    them (broadcast while that list is within a checked bound).  Revision
+    text is never shuffled for de-duplication.
     """
-    fields = [c for c in revs.columns if c != "rev_id"]
-    firsts = revs.groupBy("rev_id").agg(F.min(F.struct(*order, *[c for c in fields if c not in order])).alias("r"))
-    return firsts.select("rev_id", *[F.col(f"r.{c}").alias(c) for c in fields])
+    rank_key = F.struct(*[F.col(c) for c in order], F.col("_row"))
+    keys = revs.select("rev_id", "_row", "rev_pos", rank_key.alias("_k"))
+    firsts = keys.groupBy("rev_id").agg(F.min("_k").alias("_first"), F.count(F.lit(1)).alias("_copies")) \
+        .where(F.col("_copies") > 1).select("rev_id", "_first")
+    extra = keys.join(firsts, "rev_id").where(F.col("_k") != F.col("_first")).select("_row", "rev_pos")
+    n_extra = extra.limit(COPIES_BROADCAST_MAX + 1).count()
+    drop = F.broadcast(extra) if n_extra <= COPIES_BROADCAST_MAX else extra
+    return revs.join(drop, ["_row", "rev_pos"], "left_anti")
 
 
 DOCUMENT_ORDER = ["shard", "byte_offset", "rev_pos"]
