@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from infosets.operators.entropy import MAX_ITEMSET, extension_gains, pattern_counts, string_array
+from infosets.operators.entropy import MAX_ITEMSET, extension_gains, pattern_counts
 from infosets.operators.indexing import ordered_index
 from infosets.session import cut_lineage, spread
 
