@@ -186,3 +186,18 @@ def dataset_stats(tx: DataFrame, features: DataFrame, by: list[str], split: Colu
                       F.coalesce("n_features", F.lit(0)).cast("long").alias("n_features"),
                       F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
                       "n_pairs", "n_split0", "n_split1")
+
+
+def clean_corpus(docs: DataFrame, dictionary: DataFrame, stop_words: DataFrame, min_items: int = 1,
+                 id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The whole preparation job: (transactions ``tid, items``, features ``item, feature_idx``).
+
+    Normalize, tokenize, keep dictionary words, drop stop words, collapse to
+    one transaction per document, drop rows with fewer than
+    ``max(1, min_items)`` items, and number the items of the kept rows by
+    first appearance (document id order, then position).
+    """
+    tokens = tokenize(normalize_text(docs, id_col, text_col), id_col)
+    kept = drop_stop_words(keep_dictionary_words(tokens, dictionary), stop_words)
+    tx = filter_min_items(to_transactions(kept, id_col), min_items)
+    return tx, build_vocabulary(tx)

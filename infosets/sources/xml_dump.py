@@ -136,3 +136,23 @@ def page_documents(records: DataFrame, order: list[str] | None = None) -> tuple[
     parsed = parse_page_records(records)
     revs = first_copies(revisions(parsed), order or DOCUMENT_ORDER)
     return documents(revs), quarantine(parsed)
+
+
+def read_xml_pages(spark, paths: str | list[str], mode: str = "FAILFAST") -> DataFrame:
+    """Read dump files (``<page>`` elements) with Spark's XML source and a declared schema.
+
+    Returns one row per revision with text: ``rev_id, page_id, title, ns,
+    rev_ts, contributor, text``, entities decoded.  Each file is read by one
+    task, so large dumps should arrive as many shard files.  ``mode`` is the
+    XML reader's parse mode; the default fails on malformed input.
+    """
+    schema = T.StructType([f for f in PAGE_SCHEMA.fields if f.name != "_corrupt_record"])
+    reader = spark.read.format("xml").option("rowTag", "page").option("mode", mode) \
+        .option("ignoreSurroundingSpaces", "false").schema(schema)
+    pages = reader.load(paths if isinstance(paths, str) else list(paths))
+    exploded = pages.select(F.col("id").alias("page_id"), "title", "ns", F.posexplode("revision").alias("rev_pos", "rev"))
+    contributor = F.coalesce(F.col("rev.contributor.username"), F.col("rev.contributor.ip"))
+    rev_ts = F.to_timestamp(F.col("rev.timestamp"), "yyyy-MM-dd'T'HH:mm:ssX")
+    out = exploded.select(F.col("rev.id").alias("rev_id"), "page_id", "title", "ns", rev_ts.alias("rev_ts"),
+                          contributor.alias("contributor"), F.col("rev.text._VALUE").alias("text"))
+    return out.where(F.col("rev_id").isNotNull() & (F.length(F.coalesce(F.col("text"), F.lit(""))) >= 1))

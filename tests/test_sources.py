@@ -125,3 +125,26 @@ def test_page_stream_matches_batch_cleaning(spark):
     days = {str(r["day"]): (r["on_time"], r["late"]) for r in stream.revisions_per_day().collect()}
     assert days == {"2026-01-05": (3, 0), "2025-01-01": (0, 1), "2026-01-19": (1, 0)}
     assert stream.trace().count() == 2
+
+
+def test_read_xml_dump_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # An invented dump file: one page with two revisions, one page with an empty text.
+    body = "<mediawiki>" + _page(7, [(701, "2026-01-01T00:00:00Z", "<text>a &amp; b</text>"),
+                                     (702, "2026-01-02T00:00:00Z", "<text>c</text>")]) \
+        + _page(8, [(801, "2026-01-03T00:00:00Z", "<text/>")]) + "</mediawiki>"
+    with open(os.path.join(folder, "dump.xml"), "w") as fh:
+        fh.write(body)
+    rows = {r["rev_id"]: r["text"] for r in xml_dump.read_xml_pages(spark, folder).collect()}
+    assert rows == {701: "a & b", 702: "c"}
+
+
+def test_clean_corpus_operator(spark):
+    from infosets.operators.corpus import clean_corpus
+
+    docs = spark.createDataFrame([(1, "A b, a"), (2, "b c"), (3, "z")], "doc_id long, text string")
+    words = spark.createDataFrame([("a",), ("b",), ("c",)], "item string")
+    stop = spark.createDataFrame([("c",)], "item string")
+    tx, feats = clean_corpus(docs, words, stop)
+    assert sorted((r["tid"], list(r["items"])) for r in tx.collect()) == [(1, ["a", "b"]), (2, ["b"])]
+    assert sorted((r["feature_idx"], r["item"]) for r in feats.collect()) == [(0, "a"), (1, "b")]
