@@ -36,12 +36,16 @@ from infosets.functions.entropy import mask_to_items, pattern_mask, xlogx
 from infosets.operators.entropy import MAX_ITEMSET, extension_gains, pattern_counts, pattern_totals
 from infosets.operators.greedy import GreedyInput, null_safe_join, rounded, run_rounds, small, trace_rows
 from infosets.operators.indexing import ordered_index
-from infosets.session import cut_lineage, spread
+from infosets.session import cut_lineage, materialize_small, spread
 
 # Problems and splits are small parameter tables; their sizes are checked before they are broadcast.
 PROBLEMS_MAX = 100_000
 # First-level buckets of the per-problem top-m shortlist, so no task sorts a whole feature list.
 SHORTLIST_BUCKETS = 16
+# Split groups and prefixes (problems x splits) carried through the driver up to this many rows.
+GROUPS_MAX = 100_000
+# Shortlists and their recounts carried through the driver up to this many rows; larger ones are checkpointed.
+SHORTLIST_LOCAL_MAX = 100_000
 
 
 class PartitionedMiner:
@@ -79,7 +83,7 @@ class PartitionedMiner:
             self.feats = features.select(F.lit(0).cast("long").alias("_fkey"), "item").distinct()
             probs = probs.withColumn("_fkey", F.lit(0).cast("long"))
         self.feats = self.feats.persist(StorageLevel.MEMORY_AND_DISK)
-        probs = cut_lineage(probs)
+        probs = materialize_small(probs, PROBLEMS_MAX)
         split = F.when(F.col("splits").isNull(), F.col(split_source)) \
             .otherwise(F.pmod(F.col(split_source), F.col("splits"))).cast("string")
         if self.by:
@@ -94,7 +98,8 @@ class PartitionedMiner:
                 .select(split_source, "items", "_p._pid", "_p.splits")
         self.rows = spread(rows.select("_pid", split.alias("_split"), "items")).persist(StorageLevel.MEMORY_AND_DISK)
         sizes = self.rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_N"))
-        self.problems = cut_lineage(probs.join(sizes, "_pid", "left").withColumn("_N", F.coalesce("_N", F.lit(0))))
+        self.problems = materialize_small(
+            probs.join(sizes, "_pid", "left").withColumn("_N", F.coalesce("_N", F.lit(0))), PROBLEMS_MAX)
         self.n_problems = n_problems
         self._cache: dict[str, object] = {}
 
@@ -107,7 +112,7 @@ class PartitionedMiner:
             sizes = self.rows.groupBy("_pid", "_split").agg(F.count(F.lit(1)).alias("_n"))
             g = ordered_index(sizes, [F.col("_pid"), F.col("_split")], "_gid")
             g = g.join(self.problems.select("_pid", (F.col("k") - 1).alias("_k"), "_fkey"), "_pid")
-            self._cache["split_groups"] = cut_lineage(g)
+            self._cache["split_groups"] = materialize_small(g, GROUPS_MAX)
         return self._cache["split_groups"]
 
     def _prefix_state(self) -> DataFrame:
@@ -301,7 +306,9 @@ class PartitionedMiner:
                            F.col("item"))).alias("b"))
         complete = best.select("_pid", "b._qid", "b.item", "b.itemset", F.lit(True).alias("complete"),
                                "b.score", F.lit(1).alias("rank"))
-        out = cut_lineage(incomplete.unionByName(complete).withColumn("rank", F.col("rank").cast("int")))
+        out = incomplete.unionByName(complete).withColumn("rank", F.col("rank").cast("int"))
+        # With a ratio the shortlist holds at most ratio * k + 1 rows per problem.
+        out = materialize_small(out, SHORTLIST_LOCAL_MAX)
         self._cache["shortlist"] = out
         return out
 
@@ -320,7 +327,7 @@ class PartitionedMiner:
         plan = self._plan()
         inc = sl.where(~F.col("complete"))
         needed = inc.select("_pid", "_qid").distinct().join(F.broadcast(plan["qtab"].select("_qid", "_q")), "_qid")
-        needed = cut_lineage(needed)
+        needed = materialize_small(needed, GROUPS_MAX)
         n_needed = needed.count()  # at most the number of prefixes
         rows = self.rows.select("_pid", "items").join(small(needed, n_needed, PROBLEMS_MAX), "_pid")
         counts = pattern_counts(rows, ["_qid"], "_q")
@@ -342,7 +349,7 @@ class PartitionedMiner:
                            use_inc.alias("_recounted"))
         out = both.join(small(pick, self.n_problems), "_pid") \
             .withColumn("chosen", F.col("itemset") == F.col("_chosen"))
-        out = cut_lineage(out)
+        out = materialize_small(out, SHORTLIST_LOCAL_MAX)
         self._cache["verified"] = out
         return out
 

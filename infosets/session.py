@@ -52,6 +52,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def materialize_small(df: DataFrame, bound: int) -> DataFrame:
+    """Cut the lineage of a table expected to be small.
+
+    When it has at most ``bound`` rows (checked with a bounded count) the rows
+    become a local relation; otherwise the table is checkpointed to the shared
+    folder like any other.
+    """
+    rows = df.limit(bound + 1).collect()
+    if len(rows) <= bound:
+        return df.sparkSession.createDataFrame(rows, df.schema)
+    return cut_lineage(df)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
