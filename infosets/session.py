@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ def shared_folder(spark: SparkSession) -> str:
 
     Lineage is cut with ``DataFrame.checkpoint()``, which needs the Spark
     context's checkpoint directory; it is taken from the session setting.
-    Raises ``RuntimeError`` when neither is set, because a machine-local
-    fallback would not survive the loss of an executor on a cluster.
+    When neither is set, local mode gets a fresh scratch folder; on a cluster
+    ``RuntimeError`` is raised, because a machine-local folder would not
+    survive the loss of an executor there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,9 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder shared by all executors before running infosets jobs"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder shared by all executors before running infosets jobs"
+            )
+        # In local mode every executor runs on this machine, so a fresh scratch folder is shared by all.
+        configured = tempfile.mkdtemp(prefix="infosets-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
