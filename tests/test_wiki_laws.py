@@ -41,3 +41,22 @@ def test_shard_by_shard_equals_one_pass_and_stream(spark):
     assert sorted((r["tid"], tuple(r["items"])) for r in stream.transactions().collect()) == expected_tx
     items = sorted(r["item"] for r in stream.vocabulary().collect())
     assert items == sorted(i for i, _ in expected_vocab)
+
+
+def test_namespace_traces_equal_greedy_on_each_namespace(spark):
+    from pyspark.sql import functions as F
+
+    from infosets.operators.greedy import greedy_itemset
+    from infosets.plans import wiki_jobs
+
+    folder = data_folder("0.001")
+    got = wiki_jobs.greedy_wiki_by_namespace(spark, folder).collect()
+    wc = wiki.wiki_corpus(spark, folder)
+    tx = wc.transactions.join(wc.documents.select(F.col("rev_id").alias("tid"), "ns"), "tid").persist()
+    feats = wc.transactions.select(F.explode("items").alias("item")).distinct()
+    for ns in sorted({r["ns"] for r in got}):
+        alone = greedy_itemset(tx.where(F.col("ns") == ns), feats, 3).orderBy("step").collect()
+        mine = sorted((r["step"], r["item"], r["entropy"]) for r in got if r["ns"] == ns)
+        assert [m[1] for m in mine] == [a["item"] for a in alone]
+        for m, a in zip(mine, alone):
+            assert abs(m[2] - a["entropy"]) < 1e-12
