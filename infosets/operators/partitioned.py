@@ -34,7 +34,7 @@ from pyspark.sql.window import Window
 
 from infosets.functions.entropy import mask_to_items, pattern_mask, xlogx
 from infosets.operators.entropy import MAX_ITEMSET, extension_gains, pattern_counts, pattern_totals
-from infosets.operators.greedy import GreedyInput, null_safe_join, rounded, run_rounds, small, trace_rows
+from infosets.operators.greedy import GreedyInput, null_safe_join, rounded, run_rounds, small
 from infosets.operators.indexing import ordered_index
 from infosets.session import cut_lineage, materialize_small, spread
 
@@ -107,28 +107,65 @@ class PartitionedMiner:
     # stage 1: local greedy prefixes
     # ----------------------------------------------------------------------------------------
 
+    def _families(self) -> tuple[dict[int, int], dict[int, int]]:
+        """Problems on the same rows and splits share their split-local greedy rounds.
+
+        Greedy prefixes are nested, so the first k-1 steps of a run to the
+        family's largest k-1 are each member's prefix.  Returns (problem ->
+        representative problem, representative -> largest k); one row per
+        problem of the checked, small problem table.
+        """
+        if "families" not in self._cache:
+            cols = self.by + ["splits"]
+            fam: dict[tuple, list[tuple[int, int]]] = {}
+            for r in self.problems.select("_pid", "k", *cols).collect():
+                fam.setdefault(tuple(r[c] for c in cols), []).append((r["_pid"], int(r["k"])))
+            rep, kmax = {}, {}
+            for members in fam.values():
+                first = min(p for p, _ in members)
+                kmax[first] = max(k for _, k in members)
+                for p, _ in members:
+                    rep[p] = first
+            self._cache["families"] = (rep, kmax)
+        return self._cache["families"]
+
     def _split_groups(self) -> DataFrame:
         if "split_groups" not in self._cache:
-            sizes = self.rows.groupBy("_pid", "_split").agg(F.count(F.lit(1)).alias("_n"))
+            _, kmax = self._families()
+            reps = self.spark.createDataFrame([(p, k - 1) for p, k in kmax.items()], "_pid long, _k int")
+            sizes = self.rows.join(F.broadcast(reps.select("_pid")), "_pid") \
+                .groupBy("_pid", "_split").agg(F.count(F.lit(1)).alias("_n"))
             g = ordered_index(sizes, [F.col("_pid"), F.col("_split")], "_gid")
-            g = g.join(self.problems.select("_pid", (F.col("k") - 1).alias("_k"), "_fkey"), "_pid")
+            g = g.join(F.broadcast(reps), "_pid").join(self.problems.select("_pid", "_fkey"), "_pid")
             self._cache["split_groups"] = materialize_small(g, GROUPS_MAX)
         return self._cache["split_groups"]
 
     def _prefix_state(self) -> DataFrame:
+        """``_pid, _split, prefix, ents`` for every problem and split."""
         if "prefix_state" not in self._cache:
             groups = self._split_groups()
             n_groups = groups.count()
             rows = self.rows.join(small(groups.select("_pid", "_split", "_gid"), n_groups), ["_pid", "_split"]) \
                 .select("_gid", "items")
             state = run_rounds(GreedyInput(rows, groups.select("_gid", "_n", "_k", "_fkey"), self.feats, n_groups))
-            self._cache["prefix_state"] = state.join(groups.select("_gid", "_pid", "_split"), "_gid")
+            state = state.join(groups.select("_gid", F.col("_pid").alias("_rep"), "_split"), "_gid")
+            rep, _ = self._families()
+            k_of = {r["_pid"]: int(r["k"]) for r in self.problems.select("_pid", "k").collect()}
+            members = self.spark.createDataFrame([(p, r, k_of[p] - 1) for p, r in rep.items()],
+                                                 "_pid long, _rep long, _len int")
+            out = state.join(F.broadcast(members), "_rep").select(
+                "_pid", "_split", F.slice("prefix", 1, F.col("_len")).alias("prefix"),
+                F.slice("ents", 1, F.col("_len")).alias("ents"))
+            self._cache["prefix_state"] = materialize_small(out, GROUPS_MAX)
         return self._cache["prefix_state"]
 
     def prefixes(self) -> DataFrame:
         """``keys..., split_id, step, item, entropy, gain``: each split's k-1 greedy steps."""
         st = self._prefix_state()
-        tr = trace_rows(st.select("_gid", "prefix", "ents")).join(st.select("_gid", "_pid", "_split"), "_gid")
+        z = st.select("_pid", "_split", "ents", F.posexplode(F.arrays_zip("prefix", "ents")).alias("pos", "z"))
+        prev = F.when(F.col("pos") == 0, F.lit(0.0)).otherwise(F.col("ents")[F.col("pos") - 1])
+        tr = z.select("_pid", "_split", (F.col("pos") + 1).cast("int").alias("step"), F.col("z.prefix").alias("item"),
+                      F.col("z.ents").alias("entropy"), (F.col("z.ents") - prev).alias("gain"))
         return self._with_keys(tr).select(*self.keys, F.col("_split").alias("split_id"),
                                           "step", "item", "entropy", "gain")
 
