@@ -4,13 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from infosets.session import cut_lineage
 
-# Tables up to this many rows are numbered after one bounded collect.
-SMALL_TABLE_MAX = 100_000
-
 
 def ordered_index(df: DataFrame, order: list[Column | str], name: str, num_partitions: int | None = None) -> DataFrame:
     """Add column ``name``: the 0-based rank of each row under ``order``.
@@ -22,15 +18,8 @@ def ordered_index(df: DataFrame, order: list[Column | str], name: str, num_parti
     step holds more than one range partition in a task.
     """
     spark = df.sparkSession
-    # Small tables (group keys, word lists, vocabularies of a modest corpus) are numbered on the
-    # driver after a bounded, sorted collect; larger ones use range partitions with offsets.
-    head = df.orderBy(*order).limit(SMALL_TABLE_MAX + 1).collect()
-    if len(head) <= SMALL_TABLE_MAX:
-        schema = StructType(list(df.schema.fields) + [StructField(name, LongType(), False)])
-        return spark.createDataFrame([(*r, i) for i, r in enumerate(head)], schema)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
-    ranged = cut_lineage(ranged)
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
     counts = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
     offsets, running = [], 0
     for part, cnt in counts:
