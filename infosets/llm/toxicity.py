@@ -52,13 +52,17 @@ def fit_toxicity(labelled: DataFrame, max_texts: int = 20_000, max_features: int
     """Train on ``text`` and ``toxic`` (1 or 0).
 
     Features come from a seeded sample of about ``max_texts`` rows and the chain from ``max_tagged`` of these, half of
-    them toxic, of at most 20,000 characters.  Rows without text or label are ignored; without
+    them toxic, of at most 20,000 characters, one of each group of copies.  Rows without text or label are ignored; without
     examples of both kinds nothing is toxic.
     """
     labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna().where("toxic in (0, 1)")
     share = max_texts / max(labelled.count(), 1)
     order = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30))
     sample = labelled.withColumn("order", order).where(F.col("order") < int(min(share, 1.0) * (1 << 30)))
+    # Copies of one toxic text would make all its words look toxic; they share their longest word.
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
+    longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w)))
+    sample = cut_lineage(sample.withColumn("longest", longest).dropDuplicates(["longest", "toxic"]).drop("longest"))
     features = toxic_features(sample, max_features)
     tagger, known = ToxicTagger(features), set(features)
     texts, tags, toxics = [], [], []
