@@ -29,9 +29,10 @@ def toxic_features(sample: DataFrame, limit: int) -> list[str]:
     for less than a tenth of a feature.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    starts = [F.transform(F.filter(words, lambda w, n=n: F.length(w) >= n),
-                          lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("-"))) for n in PREFIXES]
-    counts = cut_lineage(sample.select("toxic", F.explode(F.array_distinct(F.concat(words, *starts))).alias("feature"))
+    starts = F.flatten(F.transform(words, lambda w: F.transform(
+        F.filter(F.array(*map(F.lit, PREFIXES)), lambda n: n <= F.length(w)),
+        lambda n: F.concat(F.substring(w, F.lit(1), n), F.lit("-")))))
+    counts = cut_lineage(sample.select("toxic", F.explode(F.array_distinct(F.concat(words, starts))).alias("feature"))
                          .groupBy("feature").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
                          .where("bad > 2"))
     docs = sample.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).first()
