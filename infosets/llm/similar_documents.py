@@ -183,3 +183,13 @@ def find_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document and the number of its near duplicates."""
     return find_similar(table(spark, folder, "documents"))
+
+
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each class of ``find_similar``: the one with the smallest id.
+
+    Rows with a null id stay, as do all rows that share the id which stays.  The columns stay as they are.
+    """
+    gone = written(find_similar(docs, id_col=id_col, text_col=text_col)
+                   .where(F.col(id_col) != F.col("class_id")).select(id_col).distinct())
+    return docs.join(small_side(gone), id_col, "left_anti").select(*docs.columns)
