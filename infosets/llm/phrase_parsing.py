@@ -17,6 +17,8 @@ from infosets.llm.shingle_sets import mixed
 
 LENGTH, GRAM = 50, 16
 BEFORE = LENGTH - GRAM
+# Bytes of a phrase's context row.
+ROW = BEFORE + LENGTH + 2
 NOBODY = np.iinfo(np.int64).max
 
 
@@ -68,7 +70,7 @@ def contexts(data: np.ndarray, phrases: Phrases) -> np.ndarray:
     at = np.arange(-BEFORE, LENGTH)
     place = phrases.trigger[:, None] + at
     inside = (at >= -phrases.first[:, None]) & (at < LENGTH - phrases.last[:, None])
-    rows = np.zeros((len(place), BEFORE + LENGTH + 2), np.uint8)
+    rows = np.zeros((len(place), ROW), np.uint8)
     rows[:, :-2] = np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0)
     rows[:, -2], rows[:, -1] = phrases.first, phrases.last
     return rows

@@ -14,11 +14,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infosets.llm.columns import written
-from infosets.llm.phrase_parsing import LENGTH, NOBODY, Phrases, contexts, distinct_rows, earliest, parse
+from infosets.llm.phrase_parsing import LENGTH, NOBODY, ROW, Phrases, contexts, distinct_rows, earliest, parse
 from infosets.llm.shards import text_shards
 from infosets.session import table
 
@@ -85,8 +86,11 @@ def _phrases_of(phrases: Phrases, data: np.ndarray, grams: np.ndarray) -> tuple[
     return some, *distinct_rows(contexts(data, phrases[some]))
 
 
-def _send(packed: pd.DataFrame, grams: pd.DataFrame) -> pd.DataFrame:
-    """The distinct shared phrases of a shard, each by one of its places, with their smallest and largest document."""
+def _send(packed: pd.DataFrame, grams: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """The distinct shared phrases of a shard, each by one of its places, with their smallest and largest document.
+
+    Phrases that go to the same part by their trigger share a row, in which their sorted bytes compress well.
+    """
     shard = packed.iloc[0]
     data, ends, ids = _unpacked(shard.ids, shard.sizes, shard.data)
     phrases = parse(data, ends)
@@ -95,8 +99,12 @@ def _send(packed: pd.DataFrame, grams: pd.DataFrame) -> pd.DataFrame:
     np.minimum.at(least, which, ids[phrases.doc[some]])
     np.maximum.at(most, which, ids[phrases.doc[some]])
     nth[which] = some
-    return pd.DataFrame({"gram": phrases.gram[nth] if len(nth) else nth, "shard": shard.shard, "nth": nth,
-                         "row": [r.tobytes() for r in rows], "least": least, "most": most})
+    part = (phrases.gram[nth].view(np.uint64) >> np.uint64(1)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    new = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1) != 0)
+    out = [(int(part[some[0]]), shard.shard, pa.compress(rows[some].tobytes(), "zstd", asbytes=True), nth[some], least[some], most[some])
+           for some in np.split(order, new[1:]) if len(some)]
+    return pd.DataFrame(out, columns=["part", "shard", "rows", "nth", "least", "most"])
 
 
 def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,9 +112,11 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found = pa.Table.from_batches(batches) if (batches := list(batches)) else None
     if found is None or not found.num_rows:
         return
-    size = len(found["row"][0].as_py())
-    rows = np.frombuffer(b"".join(found["row"].to_pylist()), np.uint8).reshape(-1, size)
-    least, most = found["least"].to_numpy(), found["most"].to_numpy()
+    count = pc.list_value_length(found["nth"]).to_numpy()
+    texts = [pa.decompress(r, int(n) * ROW, "zstd", asbytes=True) for r, n in zip(found["rows"].to_pylist(), count)]
+    rows = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, ROW)
+    shard = np.repeat(found["shard"].to_numpy(), count)
+    nth, least, most = (pc.list_flatten(found[c]).to_numpy() for c in ("nth", "least", "most"))
     distinct, which = distinct_rows(rows)
     owner = np.full(len(distinct), NOBODY)
     np.minimum.at(owner, which, least)
@@ -119,7 +129,7 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     useful = best[run] < most[phrase]
     phrase, run = phrase[useful], run[useful]
     yield pa.RecordBatch.from_arrays([
-        pa.array(found["shard"].to_numpy()[phrase]), pa.array(found["nth"].to_numpy()[phrase]),
+        pa.array(shard[phrase]), pa.array(nth[phrase]),
         pa.array(first[run].astype(np.int32)), pa.array(last[run].astype(np.int32)), pa.array(best[run])],
         ["shard", "nth", "first", "last", "owner"])
 
@@ -164,13 +174,15 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     packed = _packed(docs, id_col, text_col)
     size = packed.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     tasks = max(size // TASK_BYTES, 8)
+    parts = 4 * tasks
     longs = "gram bigint, shard bigint"
     triggers = packed.select("shard", "ids", "sizes", "data").mapInArrow(_triggers, longs)
     shared = written(triggers.repartition(tasks, F.shiftright("gram", 1)).mapInArrow(_repeated, longs))
     by_shard = packed.groupBy("shard")
     phrases = by_shard.cogroup(shared.groupBy("shard")).applyInPandas(
-        _send, "gram bigint, shard bigint, nth int, row binary, least bigint, most bigint")
-    answers = written(phrases.repartition(tasks, "gram").mapInArrow(
+        lambda packed, grams: _send(packed, grams, parts),
+        "part bigint, shard bigint, rows binary, nth array<int>, least array<bigint>, most array<bigint>")
+    answers = written(phrases.repartition(tasks, "part").mapInArrow(
         _answer, "shard bigint, nth int, first int, last int, owner bigint"))
     kept = by_shard.cogroup(answers.groupBy("shard")).applyInPandas(
         _remove, "id bigint, n_bytes bigint, starts array<bigint>, ends array<bigint>, kept_sha256 string")
