@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Members of an itemset in one long of a pattern.
+WORD_BITS = 62
+
 
 def bit(j: Column) -> Column:
     """2^j as a ``long`` for a column j in 0..62 (exact: powers of two are exact doubles)."""
@@ -38,24 +41,32 @@ def binary_entropy(n_with: Column, total: Column) -> Column:
 
 
 def pattern_mask(items: Column, itemset: Sequence[str] | Column) -> Column:
-    """Bitmask of which members of ``itemset`` a row holds.
+    """Bitmask of which members of ``itemset`` a row holds, as an array of longs with 62 members in each.
 
-    Bit j is set when the row's ``items`` contain the j-th member.  The
+    A member's bit is set when the row's ``items`` contain it.  The
     itemset is either a Python list (bound as literals, the fast path) or an
     array column, for example a per-group prefix joined onto the rows.
     """
+    zero = F.lit(0).cast("long")
     if isinstance(itemset, Column):
-        flags = F.transform(
-            itemset,
-            lambda x, j: F.when(F.array_contains(items, x), bit(j)).otherwise(F.lit(0).cast("long")),
-        )
-        return F.aggregate(flags, F.lit(0).cast("long"), lambda acc, b: acc + b)
-    mask = F.lit(0).cast("long")
-    for j, member in enumerate(itemset):
-        mask = mask + F.when(F.array_contains(items, F.lit(member)), F.lit(1 << j)).otherwise(0).cast("long")
-    return mask
+        flags = F.transform(itemset, lambda x, j: F.when(F.array_contains(items, x), bit(j % WORD_BITS)).otherwise(zero))
+        words = F.sequence(F.lit(0), F.floor(F.greatest(F.size(itemset) - 1, F.lit(0)) / WORD_BITS).cast("int"))
+        return F.transform(words, lambda w: F.aggregate(F.slice(flags, w * WORD_BITS + 1, WORD_BITS), zero, lambda acc, b: acc + b))
+    members = list(itemset)
+    words = []
+    for start in range(0, max(len(members), 1), WORD_BITS):
+        word = zero
+        for j, member in enumerate(members[start:start + WORD_BITS]):
+            word = word + F.when(F.array_contains(items, F.lit(member)), F.lit(1 << j).cast("long")).otherwise(zero)
+        words.append(word)
+    return F.array(*words)
+
+
+def is_empty_pattern(mask: Column) -> Column:
+    """True for the pattern of a row that holds no member."""
+    return F.array_max(mask) == 0
 
 
 def mask_to_items(mask: Column, itemset: Column) -> Column:
     """The members of ``itemset`` whose bit is set in ``mask``, in itemset order."""
-    return F.filter(itemset, lambda x, j: mask.bitwiseAND(bit(j)) != 0)
+    return F.filter(itemset, lambda x, j: F.get(mask, F.floor(j / WORD_BITS).cast("int")).bitwiseAND(bit(j % WORD_BITS)) != 0)

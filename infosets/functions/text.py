@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character that is not an ASCII letter, digit or ASCII whitespace.
-_NOT_KEPT = r"[^A-Za-z0-9 \t\n\x0B\f\r]"
-_EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+_NOT_KEPT = r"[^A-Za-z0-9\s]"
+_EDGE_SPACE = r"^\s+|\s+\z"
 
 
 def normalize_text_expr(text: Column) -> Column:
@@ -44,7 +44,7 @@ def split_items_expr(line: Column) -> Column:
 
 def is_blank_expr(text: Column) -> Column:
     """True when a word-list line is empty or holds only whitespace."""
-    return F.coalesce(text, F.lit("")).rlike(r"^[ \t\n\x0B\f\r]*$")
+    return F.coalesce(text, F.lit("")).rlike(r"^\s*\z")
 
 
 def is_token_shaped_expr(word: Column) -> Column:
@@ -54,4 +54,4 @@ def is_token_shaped_expr(word: Column) -> Column:
     tab, form feed and carriage return; anything else (spaces, capitals,
     punctuation, line feeds, non-ASCII) can never match one.
     """
-    return F.coalesce(word, F.lit("")).rlike(r"^[a-z0-9\t\x0B\f\r]+$")
+    return F.coalesce(word, F.lit("")).rlike(r"^[a-z0-9\t\x0B\f\r]+\z")

@@ -2,8 +2,8 @@
 
 The pattern of a row on an itemset X is the set of members of X the row holds
 (the empty set included).  H(X) = -sum over patterns of (n/N) ln(n/N), in
-nats.  Inside the operators a pattern is a ``long`` bitmask over the members
-of X; it is turned back into a sorted array only for output.
+nats.  Inside the operators a pattern is a bitmask over the members of X (an
+array of longs, so X may have any size); it is turned back into a sorted array only for output.
 
 The workhorse is ``pattern_counts``: for every group of rows and its prefix X
 it counts, in one scan with map-side partial aggregation, how many rows hold
@@ -19,7 +19,6 @@ is built.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -27,15 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from infosets.functions.entropy import binary_entropy, bit, entropy_term, mask_to_items, pattern_mask, xlogx
+from infosets.functions.entropy import binary_entropy, bit, entropy_term, is_empty_pattern, mask_to_items, pattern_mask, xlogx
 
 # Candidate lists up to this size are bound into the plan as literals; longer
 # lists are processed in chunks of this size.
 LITERAL_CANDIDATES_MAX = 2048
 # Candidate lists are bound into query plans, so their length is checked.
 CANDIDATES_MAX = 100_000
-# Largest itemset a ``long`` bitmask can describe.
-MAX_ITEMSET = 62
 
 
 def string_array(values: Sequence[str]) -> Column:
@@ -85,10 +82,10 @@ def extension_gains(counts: DataFrame, keys: list[str], broadcast_totals: bool =
     if isinstance(empty_rows, DataFrame):
         tot = tot.join(F.broadcast(empty_rows.withColumnRenamed("n", "_e")) if broadcast_totals else
                        empty_rows.withColumnRenamed("n", "_e"), keys, "left") \
-            .withColumn("c", F.col("c") + F.when(F.col("pattern") == 0, F.coalesce("_e", F.lit(0))).otherwise(0)) \
+            .withColumn("c", F.col("c") + F.when(is_empty_pattern(F.col("pattern")), F.coalesce("_e", F.lit(0))).otherwise(0)) \
             .drop("_e")
     elif empty_rows:
-        tot = tot.withColumn("c", F.col("c") + F.when(F.col("pattern") == 0, F.lit(int(empty_rows))).otherwise(0))
+        tot = tot.withColumn("c", F.col("c") + F.when(is_empty_pattern(F.col("pattern")), F.lit(int(empty_rows))).otherwise(0))
     c1 = counts.where(F.col("item").isNotNull())
     joined = c1.join(F.broadcast(tot) if broadcast_totals else tot, keys + ["pattern"])
     term = xlogx(F.col("c")) - xlogx(F.col("n")) - xlogx(F.col("c") - F.col("n"))
@@ -119,13 +116,13 @@ def extend_candidates(features: DataFrame, prefix: Sequence[str]) -> DataFrame:
     return rest.select("item", F.array_sort(F.concat(pfx, F.array(F.col("item")))).alias("itemset"))
 
 
-def _occurring_patterns(tot: DataFrame, prefix: Sequence[str]) -> list[tuple[int, int]]:
+def _occurring_patterns(tot: DataFrame, prefix: Sequence[str]) -> list[tuple[list[int], int]]:
     """The (pattern, count) pairs of a prefix; at most 2^|X| rows, checked."""
     bound = 1 << len(prefix)
     rows = tot.limit(bound + 1).collect()
     if len(rows) > bound:
         raise AssertionError("a prefix cannot have more patterns than 2^|X|")
-    return sorted((int(r["pattern"]), int(r["c"])) for r in rows)
+    return sorted((list(r["pattern"]), int(r["c"])) for r in rows)
 
 
 def extension_counts(tx: DataFrame, features: DataFrame, prefix: Sequence[str]) -> DataFrame:
@@ -142,7 +139,7 @@ def extension_counts(tx: DataFrame, features: DataFrame, prefix: Sequence[str])
         raise ValueError("extension_counts materializes F x 2^|X| rows; use a prefix of at most 16 items")
     counts = pattern_counts(tx, [], prefix)
     occurring = _occurring_patterns(pattern_totals(counts, []), prefix)
-    pats = F.array(*[F.struct(F.lit(p).cast("long").alias("pattern"), F.lit(c).cast("long").alias("c"))
+    pats = F.array(*[F.struct(F.array(*[F.lit(w).cast("long") for w in p]).alias("pattern"), F.lit(c).cast("long").alias("c"))
                      for p, c in occurring])
     rest = features.select("item").where(~F.array_contains(string_array(prefix), F.col("item")))
     dense = rest.select("item", F.explode(pats).alias("p")).select("item", "p.pattern", "p.c")
@@ -200,9 +197,6 @@ def _candidate_list(candidates: DataFrame | Sequence[Sequence[str]]) -> list[lis
     else:
         rows = [list(c) for c in candidates]
     out = sorted({tuple(sorted(set(c))) for c in rows})
-    for c in out:
-        if len(c) > MAX_ITEMSET:
-            raise ValueError(f"itemsets are limited to {MAX_ITEMSET} items")
     return [list(c) for c in out]
 
 
@@ -302,8 +296,8 @@ def subset_marginals(histogram: DataFrame, include_full: bool = False) -> DataFr
     expanded = cells.select("itemset", "mask", "n", F.explode(subs).alias("sub"))
     summed = expanded.groupBy("itemset", "sub", (F.col("mask").bitwiseAND(F.col("sub"))).alias("pmask")) \
         .agg(F.sum("n").alias("n"))
-    subset = mask_to_items(F.col("sub"), F.col("itemset"))
-    return summed.select("itemset", subset.alias("subset"), mask_to_items(F.col("pmask"), F.col("itemset")).alias("pattern"),
+    subset = mask_to_items(F.array("sub"), F.col("itemset"))
+    return summed.select("itemset", subset.alias("subset"), mask_to_items(F.array("pmask"), F.col("itemset")).alias("pattern"),
                          F.col("n").cast("long").alias("n"))
 
 
@@ -335,7 +329,7 @@ def entropy_upper_bound(candidates: DataFrame, counted: DataFrame, singles: Data
     k = F.size("itemset")
     subs = cand.select("itemset", F.explode(F.sequence(F.lit(1).cast("long"),
                                                         bit(k) - 1)).alias("sub"))
-    subs = subs.select("itemset", mask_to_items(F.col("sub"), F.col("itemset")).alias("subset"))
+    subs = subs.select("itemset", mask_to_items(F.array("sub"), F.col("itemset")).alias("subset"))
     terms = subs.join(marg, "subset").where(~F.arrays_overlap(F.array_except(F.col("y"), F.col("subset")), F.col("itemset")))
     subset_single = terms.select("itemset", "y", "subset", "entropy", F.explode("subset").alias("item")) \
         .join(singles.select("item", F.col("entropy").alias("h1")), "item", "left") \
@@ -351,11 +345,6 @@ def all_subsets(items: Sequence[str], size: int) -> list[list[str]]:
     return [sorted(c) for c in combinations(sorted(items), size)]
 
 
-def entropy_limit(size: int, n_rows: int) -> float:
-    """The largest possible entropy of an itemset: min(size ln 2, ln N)."""
-    return min(size * math.log(2), math.log(n_rows)) if n_rows > 0 else 0.0
-
-
 def pair_entropies(tx: DataFrame, features: DataFrame) -> DataFrame:
     """H({a, b}) for every unordered pair of listed features: ``itemset, entropy``.
 

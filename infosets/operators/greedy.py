@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from infosets.operators.entropy import MAX_ITEMSET, extension_gains, pattern_counts
+from infosets.operators.entropy import extension_gains, pattern_counts
 from infosets.operators.indexing import ordered_index
 from infosets.session import cut_lineage, spread
 
@@ -51,11 +51,9 @@ def rounded(col: Column | str) -> Column:
 
 
 def check_k(k: int | None, n_features: int) -> int:
-    """Validate k: 1 <= k < F, and k <= 62 for the pattern bitmask."""
+    """Validate k: 1 <= k < F."""
     if k is None or int(k) < 1 or int(k) >= n_features:
         raise ValueError(f"k must satisfy 1 <= k < F (F = {n_features}), got {k}")
-    if int(k) > MAX_ITEMSET:
-        raise ValueError(f"k is limited to {MAX_ITEMSET}")
     return int(k)
 
 
@@ -119,28 +117,8 @@ def listed_rows(rows: DataFrame, feats: DataFrame, groups: DataFrame, n_groups:
     return kept, empties
 
 
-def _choose(state_rows: list, best: dict) -> list:
-    """One greedy step for every active group, on the driver (a bounded number of groups)."""
-    out = []
-    for r in state_rows:
-        prefix, ents, h = list(r["prefix"]), list(r["ents"]), r["h"]
-        if len(prefix) >= r["_k"]:
-            out.append(tuple(r))
-            continue
-        fallback = next((x for x in r["smallest"] if x not in prefix), None)
-        item, ent = fallback, h
-        b = best.get(r["_gid"])
-        if b is not None:
-            b_item, b_ent = b
-            if round(b_ent, 9) > round(h, 9) or (round(b_ent, 9) == round(h, 9) and (fallback is None or b_item < fallback)):
-                item, ent = b_item, b_ent
-        out.append((r["_gid"], r["_fkey"], r["_n"], r["_k"], r["smallest"], prefix + [item], ents + [ent], ent))
-    return out
-
-
 def run_rounds(inp: GreedyInput) -> DataFrame:
     """Run every group's greedy rounds; returns ``_gid, prefix, ents``."""
-    spark = inp.rows.sparkSession
     feats = inp.feats.select("_fkey", "item").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     base = spread(inp.rows.select("_gid", "items")).persist(StorageLevel.MEMORY_AND_DISK)
     rows, empties = listed_rows(base, feats, inp.groups, inp.n_groups)
@@ -156,7 +134,6 @@ def run_rounds(inp: GreedyInput) -> DataFrame:
             F.array().cast("array<string>").alias("prefix"), F.array().cast("array<double>").alias("ents"),
             F.lit(0.0).alias("h"))
         state = _carry(state, inp.n_groups)
-        small_groups = inp.n_groups <= GROUPS_BROADCAST_MAX
         for step in range(k_max):
             active_flag = F.size("prefix") < F.col("_k")
             active = state.where(active_flag)
@@ -164,29 +141,24 @@ def run_rounds(inp: GreedyInput) -> DataFrame:
             joined = rows.join(st.select("_gid", "prefix"), "_gid")
             counts = pattern_counts(joined, ["_gid"], "prefix").persist(StorageLevel.MEMORY_AND_DISK)
             gains = extension_gains(counts, ["_gid"],
-                                    broadcast_totals=inp.n_groups * (1 << step) <= TOTALS_BROADCAST_MAX,
+                                    broadcast_totals=inp.n_groups << step <= TOTALS_BROADCAST_MAX,
                                     empty_rows=empties)
             cand = gains.join(st.select("_gid", "_n", "h"), "_gid").select(
                 "_gid", "item", (F.col("h") + F.col("gsum") / F.col("_n")).alias("ent"))
             best = cand.groupBy("_gid").agg(F.min(F.struct((-rounded("ent")).alias("r"), "item", "ent")).alias("b")) \
                 .select("_gid", F.col("b.item").alias("b_item"), F.col("b.ent").alias("b_ent"))
-            if small_groups:
-                # One row per group reaches the driver; the step itself is plain bookkeeping.
-                chosen = {r["_gid"]: (r["b_item"], float(r["b_ent"])) for r in best.collect()}
-                state = spark.createDataFrame(_choose(state.collect(), chosen), state.schema)
-            else:
-                fallback = F.filter(F.col("smallest"), lambda x: ~F.array_contains(F.col("prefix"), x))[0]
-                nxt = active.join(best, "_gid", "left").withColumn("f_item", fallback)
-                take_best = F.col("b_item").isNotNull() & (
-                    (rounded("b_ent") > rounded("h"))
-                    | ((rounded("b_ent") == rounded("h"))
-                       & (F.col("f_item").isNull() | (F.col("b_item") < F.col("f_item")))))
-                item = F.when(take_best, F.col("b_item")).otherwise(F.col("f_item"))
-                ent = F.when(take_best, F.col("b_ent")).otherwise(F.col("h"))
-                nxt = nxt.select("_gid", "_fkey", "_n", "_k", "smallest",
-                                 F.concat("prefix", F.array(item)).alias("prefix"),
-                                 F.concat("ents", F.array(ent)).alias("ents"), ent.alias("h"))
-                state = _carry(nxt.unionByName(state.where(~active_flag)), inp.n_groups)
+            fallback = F.get(F.filter(F.col("smallest"), lambda x: ~F.array_contains(F.col("prefix"), x)), F.lit(0))
+            nxt = active.join(best, "_gid", "left").withColumn("f_item", fallback)
+            take_best = F.col("b_item").isNotNull() & (
+                (rounded("b_ent") > rounded("h"))
+                | ((rounded("b_ent") == rounded("h"))
+                   & (F.col("f_item").isNull() | (F.col("b_item") < F.col("f_item")))))
+            item = F.when(take_best, F.col("b_item")).otherwise(F.col("f_item"))
+            ent = F.when(take_best, F.col("b_ent")).otherwise(F.col("h"))
+            nxt = nxt.select("_gid", "_fkey", "_n", "_k", "smallest",
+                             F.concat("prefix", F.array(item)).alias("prefix"),
+                             F.concat("ents", F.array(ent)).alias("ents"), ent.alias("h"))
+            state = _carry(nxt.unionByName(state.where(~active_flag)), inp.n_groups)
             counts.unpersist()
         return state.select("_gid", "prefix", "ents")
     finally:
@@ -221,19 +193,19 @@ def _single_rounds(rows: DataFrame, feats: DataFrame, k: int) -> tuple[list[str]
         n_empty = sum(int(r["n"]) for r in empties.collect())  # at most one row
         prefix: list[str] = []
         ents: list[float] = []
-        h = 0.0
+        h = h_rounded = 0.0
         for step in range(k):
             counts = pattern_counts(kept, ["_gid"], prefix).persist(StorageLevel.MEMORY_AND_DISK)
             gains = extension_gains(counts, ["_gid"], broadcast_totals=(1 << step) <= TOTALS_BROADCAST_MAX,
                                     empty_rows=n_empty)
-            ranked = gains.select("item", (F.lit(h) + F.col("gsum") / F.lit(float(n))).alias("ent"))
-            top = ranked.orderBy(rounded("ent").desc(), F.col("item").asc()).limit(1).collect()
+            ranked = gains.select("item", (F.lit(h) + F.col("gsum") / F.lit(float(n))).alias("ent")).withColumn("rounded", rounded("ent"))
+            top = ranked.orderBy(F.desc("rounded"), "item").limit(1).collect()
             counts.unpersist()
             item, ent = next(x for x in smallest if x not in prefix), h
             if top:
-                b_item, b_ent = top[0]["item"], float(top[0]["ent"])
-                if round(b_ent, 9) > round(h, 9) or (round(b_ent, 9) == round(h, 9) and b_item < item):
-                    item, ent = b_item, b_ent
+                best = top[0]
+                if best["rounded"] > h_rounded or (best["rounded"] == h_rounded and best["item"] < item):
+                    item, ent, h_rounded = best["item"], best["ent"], best["rounded"]
             prefix.append(item)
             ents.append(ent)
             h = ent
@@ -274,7 +246,6 @@ def prepare_groups(tx: DataFrame, features: DataFrame, k: int | DataFrame, by: l
     outside 1..F-1 raise ``ValueError`` (``on_invalid='raise'``) or are left
     out (``'skip'``).  Returns the input and the group table (``_gid, by...``).
     """
-    spark = tx.sparkSession
     feature_by = list(feature_by or [])
     sizes = tx.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     if isinstance(k, DataFrame):
@@ -290,7 +261,7 @@ def prepare_groups(tx: DataFrame, features: DataFrame, k: int | DataFrame, by: l
         sizes = sizes.withColumn("_fkey", F.lit(0).cast("long"))
     nf = feats.groupBy("_fkey").agg(F.count(F.lit(1)).alias("_f"))
     sizes = sizes.join(nf, "_fkey", "left").withColumn("_f", F.coalesce("_f", F.lit(0)))
-    valid = (F.col("_k") >= 1) & (F.col("_k") < F.col("_f")) & (F.col("_k") <= MAX_ITEMSET)
+    valid = (F.col("_k") >= 1) & (F.col("_k") < F.col("_f"))
     if on_invalid == "raise":
         bad = sizes.where(~valid).limit(1).collect()
         if bad:
@@ -304,7 +275,6 @@ def prepare_groups(tx: DataFrame, features: DataFrame, k: int | DataFrame, by: l
     if n_groups > GROUPS_BROADCAST_MAX:
         rows = rows.repartition("_gid")
     inp = GreedyInput(rows, groups.select("_gid", "_n", "_k", "_fkey"), feats, n_groups)
-    del spark
     return inp, groups.select("_gid", *by)
 
 

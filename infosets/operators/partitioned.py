@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from infosets.functions.entropy import mask_to_items, pattern_mask, xlogx
-from infosets.operators.entropy import MAX_ITEMSET, extension_gains, pattern_counts, pattern_totals
+from infosets.operators.entropy import extension_gains, pattern_counts, pattern_totals
 from infosets.operators.greedy import GreedyInput, null_safe_join, rounded, run_rounds, small
 from infosets.operators.indexing import ordered_index
 from infosets.session import cut_lineage, materialize_small, spread
@@ -70,8 +70,8 @@ class PartitionedMiner:
         n_problems = problems.count()
         if n_problems > PROBLEMS_MAX:
             raise ValueError(f"at most {PROBLEMS_MAX} problems per batch")
-        if problems.where((F.col("k") < 1) | (F.col("k") > MAX_ITEMSET)).limit(1).count():
-            raise ValueError("k must be at least 1 and at most 62")
+        if problems.where("k < 1").limit(1).count():
+            raise ValueError("k must be at least 1")
         probs = ordered_index(problems, [F.col(c).asc_nulls_first() for c in self.keys], "_pid")
         if self.feature_by:
             fk = ordered_index(features.select(*self.feature_by).distinct(),

@@ -261,15 +261,16 @@ def partitioned_by_split_count(spark: SparkSession, folder: str, dataset: str =
 def compare_miners(spark: SparkSession, folder: str, k_max: int = 5) -> DataFrame:
     """Greedy against partitioned (2 splits, ratio 2) on every dataset for k = 1..5."""
     tx, feats = _all_datasets(spark, folder)
-    greedy = greedy_itemset_by_group(tx, feats, k_max, ["dataset"], feature_by=["dataset"], on_invalid="skip")
+    # A dataset of few features is compared up to the largest k it allows.
+    ks = feats.groupBy("dataset").agg(F.least(F.lit(k_max), F.countDistinct("item") - 1).cast("int").alias("k"))
+    greedy = greedy_itemset_by_group(tx, feats, ks, ["dataset"], feature_by=["dataset"], on_invalid="skip")
     chosen = greedy.groupBy("dataset").agg(F.sort_array(F.collect_list(F.struct("step", "item"))).alias("_s"))
     g = greedy.join(chosen, "dataset").select(
         "dataset", F.col("step").alias("k"), F.col("entropy").alias("greedy_entropy"),
         F.array_sort(F.slice(F.col("_s.item"), 1, F.col("step"))).alias("greedy_set"))
-    names = [r[0] for r in greedy.select("dataset").distinct().collect()]  # a handful of datasets
-    problems = spark.createDataFrame([(d, k, d, k, 2, 2) for d in names for k in range(1, k_max + 1)],
-                                     "p_dataset string, p_k int, dataset string, k int, ratio int, splits int")
-    miner = PartitionedMiner(tx.where(F.col("dataset").isin(names)), feats, problems, "line_no",
+    problems = g.select(F.col("dataset").alias("p_dataset"), F.col("k").alias("p_k"), "dataset", "k",
+                        F.lit(2).alias("ratio"), F.lit(2).alias("splits"))
+    miner = PartitionedMiner(tx.join(F.broadcast(ks.select("dataset")), "dataset", "left_semi"), feats, problems, "line_no",
                              by=["dataset"], feature_by=["dataset"], keys=["p_dataset", "p_k"])
     p = miner.result().select(F.col("p_dataset").alias("dataset"), F.col("p_k").alias("k"),
                               F.col("entropy").alias("partitioned_entropy"), F.col("itemset").alias("p_set"))

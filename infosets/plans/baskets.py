@@ -35,10 +35,3 @@ def dataset_input(spark: SparkSession, folder: str, dataset: str) -> tuple[DataF
     tx = basket_transactions(spark, folder, dataset).select(F.col("line_no").alias("tid"), "line_no", "items")
     feats = basket_features(spark, folder, dataset).select("item", "feature_idx")
     return tx, feats
-
-
-def datasets_in_both(spark: SparkSession, folder: str) -> list[str]:
-    """Names of datasets that have both basket lines and feature lines (a handful)."""
-    a = table(spark, folder, "basket_lines").select("dataset").distinct()
-    b = table(spark, folder, "feature_lines").select("dataset").distinct()
-    return sorted(r[0] for r in a.join(b, "dataset").collect())

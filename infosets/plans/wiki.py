@@ -26,13 +26,12 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from infosets.functions.text import normalize_text_expr
 from infosets.operators import corpus
 from infosets.operators.indexing import ordered_index
-from infosets.session import table
+from infosets.session import committed_rows, table
 from infosets.sources import xml_dump
 from infosets.sources.lines import word_list
 
@@ -150,11 +149,7 @@ class ShardedCleaner:
     def commits(self) -> list[dict]:
         """Committed shards in commit order (one small row per shard), read once per commit."""
         if self._commits is None:
-            try:
-                rows = self.spark.read.parquet(f"{self.out}/commits").collect()
-            except AnalysisException:
-                rows = []
-            self._commits = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+            self._commits = committed_rows(self.spark, f"{self.out}/commits")
         return self._commits
 
     def shard_names(self) -> list[str]:
@@ -168,14 +163,13 @@ class ShardedCleaner:
             batches.setdefault(c["batch"], []).append(c["shard"])
         parts = []
         for batch, shards in batches.items():
+            # The schema keeps shard names such as 001 as they are.
+            reader = self.spark.read.schema(f"{schema}, shard string")
             path = f"{self.out}/{kind}/{batch}"
-            try:
-                df = self.spark.read.text(path) if text else self.spark.read.parquet(path)
-            except AnalysisException:  # a batch whose shards produced no rows of this kind
-                continue
-            parts.append(df.where(F.col("shard").cast("string").isin(shards)).drop("shard"))
+            df = reader.text(path) if text else reader.parquet(path)
+            parts.append(df.where(F.col("shard").isin(shards)).drop("shard"))
         if not parts:
-            return self.spark.createDataFrame([], "value string" if text else schema)
+            return self.spark.createDataFrame([], schema)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -193,11 +187,11 @@ class ShardedCleaner:
 
     def transaction_lines(self) -> DataFrame:
         """The transaction text file: one line per transaction."""
-        return self._read("transactions", "", text=True)
+        return self._read("transactions", "value string", text=True)
 
     def feature_lines(self) -> DataFrame:
         """The feature list text file: one feature per line."""
-        return self._read("features", "", text=True)
+        return self._read("features", "value string", text=True)
 
     def seen_revisions(self) -> DataFrame:
         return self._read("revisions", "rev_id bigint, has_text boolean").select("rev_id")
@@ -234,8 +228,7 @@ class ShardedCleaner:
             xml_dump.quarantine(parsed).write.partitionBy("shard").parquet(f"{self.out}/quarantine/{batch}")
             tx = clean_documents(xml_dump.documents(revs), self.dictionary, self.stop_words, self.min_items)
             tx.write.partitionBy("shard").parquet(f"{self.out}/docs/{batch}")
-            tx = spark.read.parquet(f"{self.out}/docs/{batch}").withColumn("shard", F.col("shard").cast("string")) \
-                if tx.limit(1).count() else tx
+            tx = spark.read.schema(tx.schema).parquet(f"{self.out}/docs/{batch}")
             lines = tx.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER) \
                 .select(F.array_join("items", " ").alias("value"), "shard")
             lines.write.partitionBy("shard").text(f"{self.out}/transactions/{batch}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -75,6 +76,20 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def committed_rows(spark: SparkSession, path: str) -> list[dict]:
+    """The rows of a small commit log ordered by ``seq``; none where nothing was committed yet.
+
+    Only a missing folder counts as that; a log that cannot be read raises its error.
+    """
+    try:
+        rows = spark.read.parquet(path).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
+    return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrived in fewer partitions than the cluster has cores.
 

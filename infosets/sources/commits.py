@@ -13,7 +13,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from infosets.session import committed_rows
 
 
 class CommitLog:
@@ -25,11 +26,7 @@ class CommitLog:
 
     def entries(self) -> list[dict]:
         """Committed units in commit order (one small row per unit)."""
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        return committed_rows(self.spark, f"{self.root}/_commits")
 
     def is_committed(self, unit: str) -> bool:
         return any(e["unit"] == unit for e in self.entries())

@@ -12,7 +12,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from infosets.session import committed_rows
 
 
 class VersionedTable:
@@ -24,11 +25,7 @@ class VersionedTable:
         self.key = list(key)
 
     def _log(self) -> list[dict]:
-        try:
-            rows = self.spark.read.parquet(f"{self.path}/_log").collect()  # one row per commit
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        return committed_rows(self.spark, f"{self.path}/_log")
 
     def current(self) -> DataFrame | None:
         """The newest committed version, or None before the first commit."""

@@ -2,6 +2,8 @@
 
 Each record is parsed by Spark's built-in ``from_xml`` with an explicit
 schema (no inference), so the parse is a projection inside the scan's task.
+Numbers and times are read as strings and converted afterwards: a page whose
+``ns`` is not a number is still a page, with a null there.
 Records that are null or not one well-formed ``page`` element are set aside
 with their shard and offset instead of failing the job or disappearing.
 Revisions are exploded with their position in the record; a revision that
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 from infosets.session import spread
 
 _REVISION = T.StructType([
-    T.StructField("id", T.LongType()),
+    T.StructField("id", T.StringType()),
     T.StructField("timestamp", T.StringType()),
     T.StructField("contributor", T.StructType([
         T.StructField("username", T.StringType()),
@@ -33,9 +35,14 @@ _REVISION = T.StructType([
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("title", T.StringType()),
-    T.StructField("ns", T.IntegerType()),
-    T.StructField("id", T.LongType()),
+    T.StructField("ns", T.StringType()),
+    T.StructField("id", T.StringType()),
     T.StructField("revision", T.ArrayType(_REVISION)),
+])
+
+# A record is parsed inside a made root element, where several pages in it would show.
+_RECORD_SCHEMA = T.StructType([
+    T.StructField("page", T.ArrayType(PAGE_SCHEMA)),
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
@@ -49,10 +56,28 @@ _XML_OPTIONS = {
 RECORD_KEYS = ["shard", "byte_offset", "ingested_at", "page_id"]
 
 
-def _looks_like_page(xml: Column) -> Column:
-    """The record is a single element named ``page`` (checked on its edges)."""
-    trimmed = F.trim(xml)
-    return trimmed.startswith("<page>") | trimmed.startswith("<page ")
+# Comments and processing instructions, with CDATA sections kept as they are (group 1).
+_NOT_CONTENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--[^-]*+(?:-[^-]++)*+-->|<\?.*?\?>"
+_TEXT_START = r"(<text(?:\s[^<>]*+)?(?<!/)>)"
+# The parser drops texts of white space only, so every text starts with this mark while it is parsed.
+_TEXT_MARK = "\ue000\uf8ff"
+
+
+def _content(xml: Column) -> Column:
+    """The record without comments, processing instructions and white space around it."""
+    return F.regexp_replace(F.regexp_replace(xml, _NOT_CONTENT, "$1"), r"^\s++|\s++\z", "")
+
+
+def _revision_columns() -> list[Column]:
+    """Typed columns of the exploded revision ``rev``; what cannot be converted is null."""
+    text = F.replace(F.col("rev.text._VALUE"), F.lit(_TEXT_MARK), F.lit(""))
+    return [
+        F.col("rev.id").try_cast("bigint").alias("rev_id"), F.col("page_id").try_cast("bigint").alias("page_id"), "title",
+        F.col("ns").try_cast("int").alias("ns"),
+        F.try_to_timestamp("rev.timestamp", F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias("rev_ts"),
+        F.coalesce("rev.contributor.username", "rev.contributor.ip").alias("contributor"),
+        F.nullif(text, F.lit("")).alias("text"),
+    ]
 
 
 def parse_page_records(records: DataFrame) -> DataFrame:
@@ -65,12 +90,15 @@ def parse_page_records(records: DataFrame) -> DataFrame:
     """
     # The id is taken on the scan's own partitions, before any shuffle, where row order is fixed.
     numbered = spread(records.withColumn("_row", F.monotonically_increasing_id()))
-    parsed = numbered.withColumn("page", F.from_xml(F.col("xml"), PAGE_SCHEMA, _XML_OPTIONS))
-    ends_ok = F.rtrim(F.col("xml")).endswith("</page>") | F.rtrim(F.col("xml")).endswith("/>")
-    malformed = (F.col("page").isNull() | F.col("page._corrupt_record").isNotNull()
-                 | ~_looks_like_page(F.col("xml")) | ~ends_ok)
+    marked = F.concat(F.lit("<r>"), F.regexp_replace("_content", _TEXT_START, f"$1{_TEXT_MARK}"), F.lit("</r>"))
+    parsed = numbered.withColumn("_content", _content(F.col("xml"))) \
+        .withColumn("_record", F.from_xml(marked, _RECORD_SCHEMA, _XML_OPTIONS))
+    # Beside one page that the record starts and ends with, there is room for nothing else.
+    one_page = F.col("_content").rlike(r"^<page(\s[^<>]*+)?/>\z") | (
+        F.col("_content").rlike(r"^<page[\s>]") & F.col("_content").rlike(r"</page\s*>\z") & (F.size("_record.page") == 1))
+    malformed = F.col("_record._corrupt_record").isNotNull() | ~F.coalesce(one_page, F.lit(False))
     reason = F.when(F.col("xml").isNull(), F.lit("null")).when(malformed, F.lit("malformed"))
-    return parsed.withColumn("bad_reason", reason)
+    return parsed.select(*records.columns, "_row", F.get("_record.page", F.lit(0)).alias("page"), reason.alias("bad_reason"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -91,12 +119,8 @@ def revisions(parsed: DataFrame) -> DataFrame:
     exploded = good.select("shard", "byte_offset", "ingested_at", "_row", F.col("page.id").alias("page_id"),
                            F.col("page.title").alias("title"), F.col("page.ns").alias("ns"),
                            F.posexplode("page.revision").alias("rev_pos", "rev"))
-    contributor = F.coalesce(F.col("rev.contributor.username"), F.col("rev.contributor.ip"))
-    rev_ts = F.to_timestamp(F.col("rev.timestamp"), "yyyy-MM-dd'T'HH:mm:ssX")
     return exploded.select(
-        F.col("rev.id").alias("rev_id"), "page_id", "title", "ns", rev_ts.alias("rev_ts"),
-        contributor.alias("contributor"), F.col("rev.text._VALUE").alias("text"),
-        "shard", "byte_offset", "ingested_at", F.col("rev_pos").cast("int").alias("rev_pos"), "_row",
+        *_revision_columns(), "shard", "byte_offset", "ingested_at", F.col("rev_pos").cast("int").alias("rev_pos"), "_row",
     ).where(F.col("rev_id").isNotNull())
 
 
@@ -131,13 +155,6 @@ def documents(revs: DataFrame) -> DataFrame:
     return revs.where(F.length(F.coalesce(F.col("text"), F.lit(""))) >= 1)
 
 
-def page_documents(records: DataFrame, order: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(documents, quarantine) of raw dump records; each revision once."""
-    parsed = parse_page_records(records)
-    revs = first_copies(revisions(parsed), order or DOCUMENT_ORDER)
-    return documents(revs), quarantine(parsed)
-
-
 def read_xml_pages(spark, paths: str | list[str], mode: str = "FAILFAST") -> DataFrame:
     """Read dump files (``<page>`` elements) with Spark's XML source and a declared schema.
 
@@ -146,13 +163,8 @@ def read_xml_pages(spark, paths: str | list[str], mode: str = "FAILFAST") -> Dat
     task, so large dumps should arrive as many shard files.  ``mode`` is the
     XML reader's parse mode; the default fails on malformed input.
     """
-    schema = T.StructType([f for f in PAGE_SCHEMA.fields if f.name != "_corrupt_record"])
     reader = spark.read.format("xml").option("rowTag", "page").option("mode", mode) \
-        .option("ignoreSurroundingSpaces", "false").schema(schema)
+        .option("ignoreSurroundingSpaces", "false").schema(PAGE_SCHEMA)
     pages = reader.load(paths if isinstance(paths, str) else list(paths))
-    exploded = pages.select(F.col("id").alias("page_id"), "title", "ns", F.posexplode("revision").alias("rev_pos", "rev"))
-    contributor = F.coalesce(F.col("rev.contributor.username"), F.col("rev.contributor.ip"))
-    rev_ts = F.to_timestamp(F.col("rev.timestamp"), "yyyy-MM-dd'T'HH:mm:ssX")
-    out = exploded.select(F.col("rev.id").alias("rev_id"), "page_id", "title", "ns", rev_ts.alias("rev_ts"),
-                          contributor.alias("contributor"), F.col("rev.text._VALUE").alias("text"))
-    return out.where(F.col("rev_id").isNotNull() & (F.length(F.coalesce(F.col("text"), F.lit(""))) >= 1))
+    exploded = pages.select(F.col("id").alias("page_id"), "title", "ns", F.explode("revision").alias("rev"))
+    return exploded.select(*_revision_columns()).where("rev_id is not null and text is not null")

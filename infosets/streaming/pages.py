@@ -83,8 +83,9 @@ class PageStream:
     def revisions_per_day(self, late_after_days: int = 7) -> DataFrame:
         """Revisions per UTC day of edit time: ``day, on_time, late`` (late: first arrival > 7 days after)."""
         seen = self.seen()
-        late = (F.col("ingested_at").cast("long") - F.col("rev_ts").cast("long")) > late_after_days * 86400
-        return seen.where(F.col("rev_ts").isNotNull()).groupBy(F.to_date("rev_ts").alias("day")).agg(
+        late = F.unix_micros("ingested_at") - F.unix_micros("rev_ts") > late_after_days * 86_400_000_000
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("rev_ts") / 86_400).cast("int"))
+        return seen.where(F.col("rev_ts").isNotNull()).groupBy(day.alias("day")).agg(
             F.sum(F.when(late, 0).otherwise(1)).cast("long").alias("on_time"),
             F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late"))
 
