@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from infosets.functions.entropy import pattern_mask, xlogx
 from infosets.operators import corpus
-from infosets.operators.greedy import greedy_itemset, greedy_itemset_by_group
+from infosets.operators.greedy import greedy_itemset, greedy_itemset_by_group, null_safe_join
 from infosets.operators.partitioned import single_problem
-from infosets.plans.standard import corpus_features, standard_corpus, with_lang
-from infosets.session import new_output_folder
+from infosets.plans.standard import build_standard_corpus, corpus_features, standard_corpus, with_lang
+from infosets.session import cut_lineage, new_output_folder, table
 from infosets.sources.lines import read_transactions, write_feature_list, write_transactions
 
 
@@ -89,6 +90,38 @@ def greedy_by_language(spark: SparkSession, folder: str, k: int = 3) -> DataFram
     return greedy_itemset_by_group(tx, corpus_features(sc.transactions), k, ["lang"])
 
 
+def partitioned_by_language(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Partitioned mining with a split for each language, beside what each language would choose alone.
+
+    Returns per language: ``itemset, entropy`` (the common answer over all documents), ``lang_entropy`` (of that
+    answer within the language), ``greedy_itemset`` and ``greedy_entropy``.  Documents without a language are a split.
+    """
+    tx = cut_lineage(with_lang(standard_corpus(spark, folder)))
+    words = corpus_features(tx)
+    split = F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))
+    best = single_problem(tx.withColumn("split", split), words, k, "split", None, 2).result().first()
+    own = tx.groupBy("lang", pattern_mask(F.col("items"), best["itemset"]).alias("pattern")).agg(F.count("*").alias("n")) \
+        .groupBy("lang").agg((F.log(F.sum("n")) - F.sum(xlogx(F.col("n"))) / F.sum("n")).alias("lang_entropy"))
+    alone = greedy_itemset_by_group(tx, words, k, ["lang"]).groupBy("lang").agg(
+        F.array_sort(F.collect_list("item")).alias("greedy_itemset"), F.max("entropy").alias("greedy_entropy"))
+    return null_safe_join(own, alone, ["lang"]).select(
+        "lang", F.array(*map(F.lit, best["itemset"])).alias("itemset"), F.lit(best["entropy"]).alias("entropy"),
+        F.greatest("lang_entropy", F.lit(0.0)).alias("lang_entropy"), "greedy_itemset", "greedy_entropy")
+
+
+def greedy_trace_stability(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The greedy trace over the documents in two shuffled orders: ``seed, step, item, entropy, gain``.
+
+    Each seed cleans and mines the documents anew; equal traces show that their order does not matter.
+    """
+    docs = table(spark, folder, "documents")
+    traces = []
+    for seed in (1, 2):
+        tx = build_standard_corpus(docs.orderBy(F.xxhash64(F.lit(seed), "doc_id"))).transactions
+        traces.append(greedy_itemset(tx, corpus_features(tx), k).select(F.lit(seed).alias("seed"), "*"))
+    return traces[0].unionByName(traces[1])
+
+
 def append_corpus_documents(spark: SparkSession, folder: str, first_shard_end: int = 100) -> DataFrame:
     """Append the documents with tid >= 100 to the corpus of those below, keeping old indices.
 

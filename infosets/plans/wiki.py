@@ -167,9 +167,9 @@ class ShardedCleaner:
             reader = self.spark.read.schema(f"{schema}, shard string")
             path = f"{self.out}/{kind}/{batch}"
             df = reader.text(path) if text else reader.parquet(path)
-            parts.append(df.where(F.col("shard").isin(shards)).drop("shard"))
+            parts.append(df.where(F.col("shard").isin(shards)))
         if not parts:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], f"{schema}, shard string")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -178,20 +178,20 @@ class ShardedCleaner:
     # -- views of the committed output ------------------------------------------------------
 
     def transactions(self) -> DataFrame:
-        """Committed transactions: ``tid, items`` and their order keys."""
+        """Committed transactions: ``tid, items`` and their order keys, ``shard`` among them."""
         return self._read("docs", "tid bigint, items array<string>, byte_offset bigint, rev_pos int")
 
     def vocabulary(self) -> DataFrame:
         """Committed feature list: ``item, feature_idx``."""
-        return self._read("vocabulary", "item string, feature_idx bigint")
+        return self._read("vocabulary", "item string, feature_idx bigint").drop("shard")
 
     def transaction_lines(self) -> DataFrame:
         """The transaction text file: one line per transaction."""
-        return self._read("transactions", "value string", text=True)
+        return self._read("transactions", "value string", text=True).drop("shard")
 
     def feature_lines(self) -> DataFrame:
         """The feature list text file: one feature per line."""
-        return self._read("features", "value string", text=True)
+        return self._read("features", "value string", text=True).drop("shard")
 
     def seen_revisions(self) -> DataFrame:
         return self._read("revisions", "rev_id bigint, has_text boolean").select("rev_id")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from infosets.functions.text import is_blank_expr, split_items_expr
+from infosets.operators.indexing import ordered_index
 
 
 def parse_basket_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -29,6 +30,17 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     return parse_basket_lines(spark.read.text(path), line_col="value")
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files with their 0-based position: ``value, line_no``.
+
+    Several files count as one, in name order.  Lines are numbered by range partitions, so that no task needs a whole file.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("_file"),
+                                         F.col("_metadata.file_block_start").alias("_block"),
+                                         F.monotonically_increasing_id().alias("_seq"))
+    return ordered_index(lines, ["_file", "_block", "_seq"], "line_no").select("value", "line_no")
+
+
 def word_list(lines: DataFrame, word_col: str = "word") -> DataFrame:
     """Distinct entries of a word list: blank or whitespace-only lines dropped.
 

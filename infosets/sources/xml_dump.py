@@ -14,7 +14,7 @@ revision position) or, for streams, arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,16 +155,20 @@ def documents(revs: DataFrame) -> DataFrame:
     return revs.where(F.length(F.coalesce(F.col("text"), F.lit(""))) >= 1)
 
 
-def read_xml_pages(spark, paths: str | list[str], mode: str = "FAILFAST") -> DataFrame:
-    """Read dump files (``<page>`` elements) with Spark's XML source and a declared schema.
+def read_dump_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read XML dump files as one row per page: ``shard, byte_offset, ingested_at, page_id, xml``.
 
-    Returns one row per revision with text: ``rev_id, page_id, title, ns,
-    rev_ts, contributor, text``, entities decoded.  Each file is read by one
-    task, so large dumps should arrive as many shard files.  ``mode`` is the
-    XML reader's parse mode; the default fails on malformed input.
+    ``shard`` is the file's name, or its folder's where a job wrote it as ``<name>/part-...``.  ``byte_offset`` only
+    orders the pages of a file.  Files are cut at every ``</page>``, which well-formed text content cannot hold, so
+    that a large file is read by many tasks; comments and CDATA sections must not hold it either.
     """
-    reader = spark.read.format("xml").option("rowTag", "page").option("mode", mode) \
-        .option("ignoreSurroundingSpaces", "false").schema(PAGE_SCHEMA)
-    pages = reader.load(paths if isinstance(paths, str) else list(paths))
-    exploded = pages.select(F.col("id").alias("page_id"), "title", "ns", F.explode("revision").alias("rev"))
-    return exploded.select(*_revision_columns()).where("rev_id is not null and text is not null")
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    # A task reads at most one block's bytes, so a row's number in its task stays below the next block's start.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    pieces = spark.read.option("lineSep", "</page>").option("recursiveFileLookup", "true").text(path).select(
+        F.regexp_extract(file, r"([^/]+)(?:/part-[^/]*)?\z", 1).alias("shard"),
+        (F.col("_metadata.file_block_start") + row).alias("byte_offset"),
+        F.regexp_extract("value", r"(?s)<page(?=[\s>]).*", 0).alias("page"))
+    return pieces.where("page != ''").select(
+        "shard", "byte_offset", F.lit(None).cast("timestamp").alias("ingested_at"),
+        F.lit(None).cast("bigint").alias("page_id"), F.concat("page", F.lit("</page>")).alias("xml"))

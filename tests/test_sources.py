@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from infosets.plans.file_jobs import clean_files, mine_files
 from infosets.plans.wiki import ShardedCleaner, clean_wiki_corpus
 from infosets.sources import xml_dump
-from infosets.sources.lines import read_transactions, write_feature_list, write_transactions
+from infosets.sources.lines import numbered_lines, read_transactions, write_feature_list, write_transactions
 from infosets.sources.versioned import VersionedTable
 from infosets.streaming.pages import PageStream
 
@@ -127,16 +131,44 @@ def test_page_stream_matches_batch_cleaning(spark):
     assert stream.trace().count() == 2
 
 
-def test_read_xml_dump_files(spark):
+def test_clean_dump_files_by_path(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # An invented dump file: one page with two revisions, one page with an empty text.
-    body = "<mediawiki>" + _page(7, [(701, "2026-01-01T00:00:00Z", "<text>a &amp; b</text>"),
-                                     (702, "2026-01-02T00:00:00Z", "<text>c</text>")]) \
-        + _page(8, [(801, "2026-01-03T00:00:00Z", "<text/>")]) + "</mediawiki>"
-    with open(os.path.join(folder, "dump.xml"), "w") as fh:
-        fh.write(body)
-    rows = {r["rev_id"]: r["text"] for r in xml_dump.read_xml_pages(spark, folder).collect()}
-    assert rows == {701: "a & b", 702: "c"}
+    # Invented dump files: a revision in two of them, a page with an empty text, and a file name with a space.
+    one = _page(7, [(701, "2026-01-01T00:00:00Z", "<text>beta &amp; alpha the</text>"), (702, "2026-01-02T00:00:00Z", "<text>alpha</text>")])
+    files = {"dumps/a 1.xml": one + "\n" + _page(8, [(801, "2026-01-03T00:00:00Z", "<text/>")]),
+             "dumps/b.xml": one + _page(9, [(901, "2026-01-03T00:00:00Z", "<text>gamma\nbeta gamma</text>")])}
+    os.mkdir(os.path.join(folder, "dumps"))
+    for name, body in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(f"<mediawiki>\n<siteinfo/>\n{body}\n</mediawiki>\n")
+    for name, words in (("words", "alpha\nbeta\ngamma\nthe\n"), ("stop", "the\n")):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(words)
+    cleaner = clean_files(spark, f"{folder}/dumps", f"{folder}/words", f"{folder}/stop", f"{folder}/out")
+    assert sorted((r["shard"], r["tid"], r["items"]) for r in cleaner.transactions().collect()) == [
+        ("a 1.xml", 701, ["beta", "alpha"]), ("a 1.xml", 702, ["alpha"]), ("b.xml", 901, ["gamma", "beta"])]
+    assert {r["item"]: r["feature_idx"] for r in cleaner.vocabulary().collect()} == {"beta": 0, "alpha": 1, "gamma": 2}
+    assert sorted(r[0] for r in cleaner.transaction_lines().collect()) == ["alpha", "beta alpha", "gamma beta"]
+
+
+def test_mine_files_by_path(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = ["a b", "a", "", "b c", "a b c", "c", "", "a c"]
+    for name, rows in (("rows", lines), ("features", ["c", "a", "", "b", "a"])):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(rows) + "\n")
+    assert [r["value"] for r in numbered_lines(spark, f"{folder}/rows").orderBy("line_no").collect()] == lines
+
+    def entropy(itemset):
+        n = Counter(frozenset(itemset) & frozenset(line.split()) for line in lines).values()
+        return -sum(x / len(lines) * math.log(x / len(lines)) for x in n)
+
+    for algorithm in (1, 2):
+        (row,) = mine_files(spark, algorithm, f"{folder}/rows", f"{folder}/features", 2).collect()
+        assert len(set(row["itemset"])) == 2 and row["itemset"] == sorted(row["itemset"])
+        assert row["entropy"] == pytest.approx(entropy(row["itemset"]))
+        with pytest.raises(ValueError):
+            mine_files(spark, algorithm, f"{folder}/rows", f"{folder}/features", 3)
 
 
 def test_clean_corpus_operator(spark):
