@@ -33,7 +33,7 @@ from pyspark.sql.window import Window
 
 from infosets.operators.entropy import extension_gains, pattern_counts
 from infosets.operators.indexing import ordered_index
-from infosets.session import cut_lineage, spread
+from infosets.session import cut_lineage
 
 # Per-group state is broadcast and carried through the driver while there are at most this many groups.
 GROUPS_BROADCAST_MAX = 100_000
@@ -100,7 +100,7 @@ def listed_rows(rows: DataFrame, feats: DataFrame, groups: DataFrame, n_groups:
     Returns (rows that hold at least one listed item: ``_gid, items``;
     per group, the number of rows left with none: ``_gid, n``).  Rows with no
     listed item always have the empty pattern, so the rounds only need their
-    count.  The rows get a stable id after being spread and persisted, one
+    count.  The rows get a stable id after being persisted, one
     shuffle regroups the kept items, and unlisted items never reach a round.
     """
     ided = rows.withColumn("_rid", F.monotonically_increasing_id())
@@ -120,7 +120,7 @@ def listed_rows(rows: DataFrame, feats: DataFrame, groups: DataFrame, n_groups:
 def run_rounds(inp: GreedyInput) -> DataFrame:
     """Run every group's greedy rounds; returns ``_gid, prefix, ents``."""
     feats = inp.feats.select("_fkey", "item").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    base = spread(inp.rows.select("_gid", "items")).persist(StorageLevel.MEMORY_AND_DISK)
+    base = inp.rows.select("_gid", "items").persist(StorageLevel.MEMORY_AND_DISK)
     rows, empties = listed_rows(base, feats, inp.groups, inp.n_groups)
     empties = cut_lineage(empties)
     try:
@@ -178,7 +178,7 @@ def trace_rows(state: DataFrame) -> DataFrame:
 def _single_rounds(rows: DataFrame, feats: DataFrame, k: int) -> tuple[list[str], list[float]]:
     """One group, one feature list: the prefix is bound into each round's plan as literals."""
     spark = rows.sparkSession
-    base = spread(rows.select(F.lit(0).cast("long").alias("_gid"), "items")).persist(StorageLevel.MEMORY_AND_DISK)
+    base = rows.select(F.lit(0).cast("long").alias("_gid"), "items").persist(StorageLevel.MEMORY_AND_DISK)
     feats = feats.select(F.lit(0).cast("long").alias("_fkey"), "item").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     kept = None
     try:

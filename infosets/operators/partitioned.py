@@ -36,7 +36,7 @@ from infosets.functions.entropy import mask_to_items, pattern_mask, xlogx
 from infosets.operators.entropy import extension_gains, pattern_counts, pattern_totals
 from infosets.operators.greedy import GreedyInput, null_safe_join, rounded, run_rounds, small
 from infosets.operators.indexing import ordered_index
-from infosets.session import cut_lineage, materialize_small, spread
+from infosets.session import cut_lineage, materialize_small
 
 # Problems and splits are small parameter tables; their sizes are checked before they are broadcast.
 PROBLEMS_MAX = 100_000
@@ -84,25 +84,33 @@ class PartitionedMiner:
             probs = probs.withColumn("_fkey", F.lit(0).cast("long"))
         self.feats = self.feats.persist(StorageLevel.MEMORY_AND_DISK)
         probs = materialize_small(probs, PROBLEMS_MAX)
-        split = F.when(F.col("splits").isNull(), F.col(split_source)) \
-            .otherwise(F.pmod(F.col(split_source), F.col("splits"))).cast("string")
+        # Problems on the same rows and splits share one copy of the rows, under the first of them.
+        probs = probs.withColumn("_rep", F.min("_pid").over(Window.partitionBy(*self.by, "splits")))
+        first = probs.where("_pid = _rep")
+        split = F.when(F.col("splits").isNull(), F.col(split_source).cast("string")) \
+            .otherwise(F.pmod(F.col(split_source).try_cast("bigint"), F.col("splits")).cast("string"))
         if self.by:
-            pb = small(probs.select(*self.by, "_pid", "splits"), n_problems, PROBLEMS_MAX)
+            pb = small(first.select(*self.by, "_rep", "splits"), n_problems, PROBLEMS_MAX)
             rows = null_safe_join(tx.select(*self.by, split_source, "items"), pb, self.by)
         else:
-            # Every row belongs to every problem: expand by the (checked, small) problem list.
-            plist = [(r["_pid"], r["splits"]) for r in probs.select("_pid", "splits").collect()]
-            expand = F.array(*[F.struct(F.lit(p).cast("long").alias("_pid"), F.lit(sp).cast("int").alias("splits"))
+            # Every row belongs to every problem: one copy for each way to split them.
+            plist = [(r["_rep"], r["splits"]) for r in first.select("_rep", "splits").collect()]
+            expand = F.array(*[F.struct(F.lit(p).cast("long").alias("_rep"), F.lit(sp).cast("int").alias("splits"))
                                for p, sp in plist])
             rows = tx.select(split_source, "items", F.explode(expand).alias("_p")) \
-                .select(split_source, "items", "_p._pid", "_p.splits")
-        self.rows = spread(rows.select("_pid", split.alias("_split"), "items")).persist(StorageLevel.MEMORY_AND_DISK)
-        sizes = self.rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_N"))
+                .select(split_source, "items", "_p._rep", "_p.splits")
+        self.rows = rows.select("_rep", split.alias("_split"), "items").persist(StorageLevel.MEMORY_AND_DISK)
+        sizes = self.rows.groupBy("_rep").agg(F.count(F.lit(1)).alias("_N"))
         self.problems = materialize_small(
-            probs.join(sizes, "_pid", "left").withColumn("_N", F.coalesce("_N", F.lit(0))), PROBLEMS_MAX)
+            probs.join(sizes, "_rep", "left").withColumn("_N", F.coalesce("_N", F.lit(0))), PROBLEMS_MAX)
         self.n_problems = n_problems
         self._cache: dict[str, object] = {}
 
+    def _rows_of(self, side: DataFrame, *on: str) -> DataFrame:
+        """The rows of every problem in the small table ``side`` (``_pid`` and more), matched by the columns ``on`` too."""
+        side = side.join(F.broadcast(self.problems.select("_pid", "_rep")), "_pid")
+        return self.rows.join(F.broadcast(side), ["_rep", *on])
+
     # ----------------------------------------------------------------------------------------
     # stage 1: local greedy prefixes
     # ----------------------------------------------------------------------------------------
@@ -116,16 +124,10 @@ class PartitionedMiner:
         problem of the checked, small problem table.
         """
         if "families" not in self._cache:
-            cols = self.by + ["splits"]
-            fam: dict[tuple, list[tuple[int, int]]] = {}
-            for r in self.problems.select("_pid", "k", *cols).collect():
-                fam.setdefault(tuple(r[c] for c in cols), []).append((r["_pid"], int(r["k"])))
             rep, kmax = {}, {}
-            for members in fam.values():
-                first = min(p for p, _ in members)
-                kmax[first] = max(k for _, k in members)
-                for p, _ in members:
-                    rep[p] = first
+            for r in self.problems.select("_pid", "_rep", "k").collect():
+                rep[r["_pid"]] = r["_rep"]
+                kmax[r["_rep"]] = max(int(r["k"]), kmax.get(r["_rep"], 0))
             self._cache["families"] = (rep, kmax)
         return self._cache["families"]
 
@@ -133,8 +135,7 @@ class PartitionedMiner:
         if "split_groups" not in self._cache:
             _, kmax = self._families()
             reps = self.spark.createDataFrame([(p, k - 1) for p, k in kmax.items()], "_pid long, _k int")
-            sizes = self.rows.join(F.broadcast(reps.select("_pid")), "_pid") \
-                .groupBy("_pid", "_split").agg(F.count(F.lit(1)).alias("_n"))
+            sizes = self.rows.groupBy(F.col("_rep").alias("_pid"), "_split").agg(F.count(F.lit(1)).alias("_n"))
             g = ordered_index(sizes, [F.col("_pid"), F.col("_split")], "_gid")
             g = g.join(F.broadcast(reps), "_pid").join(self.problems.select("_pid", "_fkey"), "_pid")
             self._cache["split_groups"] = materialize_small(g, GROUPS_MAX)
@@ -145,7 +146,7 @@ class PartitionedMiner:
         if "prefix_state" not in self._cache:
             groups = self._split_groups()
             n_groups = groups.count()
-            rows = self.rows.join(small(groups.select("_pid", "_split", "_gid"), n_groups), ["_pid", "_split"]) \
+            rows = self.rows.join(small(groups.select(F.col("_pid").alias("_rep"), "_split", "_gid"), n_groups), ["_rep", "_split"]) \
                 .select("_gid", "items")
             state = run_rounds(GreedyInput(rows, groups.select("_gid", "_n", "_k", "_fkey"), self.feats, n_groups))
             state = state.join(groups.select("_gid", F.col("_pid").alias("_rep"), "_split"), "_gid")
@@ -231,7 +232,7 @@ class PartitionedMiner:
     def _local_counts(self) -> DataFrame:
         if "local_counts" not in self._cache:
             plan = self._plan()
-            rows = self.rows.join(F.broadcast(plan["splitmap"]), ["_pid", "_split"]) \
+            rows = self._rows_of(plan["splitmap"], "_split") \
                 .join(F.broadcast(plan["qtab"].select("_qid", "_q")), "_qid")
             counts = pattern_counts(rows, ["_qid"], "_q")
             self._cache["local_counts"] = counts.persist(StorageLevel.MEMORY_AND_DISK)
@@ -250,7 +251,7 @@ class PartitionedMiner:
     def _shared_histogram(self) -> DataFrame:
         """``_pid, _sid, itemset, pattern, n`` of the candidates several prefixes propose."""
         plan = self._plan()
-        rows = self.rows.join(F.broadcast(plan["shared_rows"]), ["_pid", "_split"])
+        rows = self._rows_of(plan["shared_rows"], "_split")
         counted = rows.select("_pid", "_sid", "_cset", pattern_mask(F.col("items"), F.col("_cset")).alias("mask")) \
             .groupBy("_pid", "_sid", "_cset", "mask").agg(F.count(F.lit(1)).alias("n"))
         return counted.select("_pid", "_sid", F.col("_cset").alias("itemset"),
@@ -366,7 +367,7 @@ class PartitionedMiner:
         needed = inc.select("_pid", "_qid").distinct().join(F.broadcast(plan["qtab"].select("_qid", "_q")), "_qid")
         needed = materialize_small(needed, GROUPS_MAX)
         n_needed = needed.count()  # at most the number of prefixes
-        rows = self.rows.select("_pid", "items").join(small(needed, n_needed, PROBLEMS_MAX), "_pid")
+        rows = self._rows_of(needed)
         counts = pattern_counts(rows, ["_qid"], "_q")
         g_all = pattern_totals(counts, ["_qid"]).groupBy("_qid").agg(F.sum(xlogx(F.col("c"))).alias("_g"))
         gains = extension_gains(counts, ["_qid"])
