@@ -1,8 +1,9 @@
 """Main text of web pages by the template that the pages of a host share.
 
 Element signatures that occur equally often on every page form an equivalence class.  Those that occur once on
-each are the host's template; being paths, they nest.  The article is the slot of the template that holds the text,
-found by following the template inwards for as long as the text stays together.
+each are the host's template; being paths, they nest.  Blocks of text that recur on nearly all pages belong to the
+template too and are dropped wherever they stand.  The article is the slot of the template that holds the other text,
+found by following the template inwards for as long as that text stays together.
 """
 
 from __future__ import annotations
@@ -30,19 +31,34 @@ def equivalence_classes(pages: list[PageBlocks]) -> dict[tuple[int, ...], set[st
     return classes
 
 
-def article_slot(pages: list[PageBlocks]) -> str:
-    """The template element that holds the articles of these pages; empty if that is the whole page."""
+def shared_texts(pages: list[PageBlocks]) -> set[str]:
+    """Blocks of text on at least three pages and four fifths of all.
+
+    Whole blocks are compared, as single words recur by chance.  Copies of one article prove nothing: only pages of
+    which more than a quarter is new count.
+    """
+    seen, times, n = set(), Counter(), 0
+    for texts in sorted((sorted({b[1] for b in p.blocks}) for p in pages), key=lambda t: (-sum(map(len, t)), t)):
+        if 4 * sum(len(t) for t in texts if t not in seen) > sum(map(len, texts)):
+            n += 1
+            times.update(texts)
+            seen.update(texts)
+    return {t for t, k in times.items() if k >= 3 and 5 * k >= 4 * n}
+
+
+def article_slot(pages: list[PageBlocks], blocks: list[list[tuple[str, str]]]) -> str:
+    """The template element that holds the given blocks of these pages; empty if that is the whole page."""
     template = equivalence_classes(pages).get((1,) * len(pages), set())
     held: Counter[str] = Counter()
-    for page in pages:
-        for path, text in page.blocks:
+    for page in blocks:
+        for path, text in page:
             parts = path.split("/")
             for i in range(2, len(parts) + 1):
                 held["/".join(parts[:i])] += len(text)
     articles = [p for p in template if p.rpartition("/")[2].partition(".")[0] in ARTICLES and held[p]]
     if articles:
         return max(articles, key=lambda p: (p.rpartition("/")[2].startswith("article"), held[p], p))
-    slot, total = "", sum(len(text) for p in pages for _, text in p.blocks)
+    slot, total = "", sum(len(text) for page in blocks for _, text in page)
     while inner := [p for p in template if p.rpartition("/")[0] == slot and held[p] == total]:
         slot = max(inner)
     return slot
@@ -51,9 +67,12 @@ def article_slot(pages: list[PageBlocks]) -> str:
 def page_texts(htmls: list[str]) -> list[str]:
     """The articles of pages that share a template, blocks joined by an empty line."""
     pages = [PageBlocks(h) for h in htmls]
-    slot = article_slot(pages)
-    return ["\n\n".join(text for path, text in p.blocks if not slot or path == slot or path.startswith(f"{slot}/"))
-            for p in pages]
+    shared = shared_texts(pages)
+    blocks = [p.article_blocks(shared) for p in pages]
+    full = [i for i, page in enumerate(blocks) if page]
+    slot = article_slot([pages[i] for i in full], [blocks[i] for i in full])
+    return ["\n\n".join(text for path, text in page if not slot or path == slot or path.startswith(f"{slot}/"))
+            for page in blocks]
 
 
 def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -49,6 +49,20 @@ def test_article_without_its_surroundings():
     assert page_texts([page, ""]) == ["A & b\n\none two", ""]
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar"])
+def test_wrapper_named_like_a_sidebar_keeps_its_article(name):
+    pages = [f"""<body><div class="{name}"><{tag}><h1>Title {i}</h1><p>Text of page {i}</p></{tag}>
+             <div class="sidebar">Aside {i}</div></div></body>""" for tag in ("article", "div") for i in range(2)]
+    for some in (pages[:2], pages[2:]):
+        assert page_texts(some) == ["Title 0\n\nText of page 0", "Title 1\n\nText of page 1"]
+
+
+def test_text_that_all_pages_share_is_dropped():
+    pages = [f"<article><h1>Title {i}</h1><p>Text {i} of the page</p><div class='x'>Rate this</div></article>" for i in range(4)]
+    assert page_texts(pages) == [f"Title {i}\n\nText {i} of the page" for i in range(4)]
+    assert page_texts(pages[:1] * 4) == ["Title 0\n\nText 0 of the page\n\nRate this"] * 4
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_emails_match_the_pattern(seed):
     rng = random.Random(seed)
