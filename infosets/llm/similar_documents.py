@@ -34,8 +34,8 @@ TASK_ROWS = 4_096
 
 
 def _runs(similarity: float, recall: float) -> int:
-    """Runs after which a pair that has to survive two splits is found with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**2))
+    """Runs after which a pair that has to survive all splits is found with probability ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**DEPTH))
 
 
 def _fingerprints(docs: DataFrame, id_col: str, text_col: str, runs: int) -> DataFrame:

@@ -10,6 +10,7 @@ from infosets.llm.exact_copies import find_copies
 from infosets.llm.page_templates import page_texts
 from infosets.llm.personal_data import pattern_spans
 from infosets.llm.repeated_text import find_repeats
+from infosets.llm.similar_documents import DEPTH, _runs
 
 
 def test_repeats_match_brute_force(spark):
@@ -38,6 +39,11 @@ def test_copies_keep_the_largest_id(spark):
     assert sum(r.kept for r in found) == 4
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.9])
+def test_runs_find_pairs_that_are_split_to_the_last_depth(similarity):
+    assert (1 - similarity**DEPTH) ** _runs(similarity, 0.999) <= 0.001
+
+
 def test_chat_text_survives_control_strings(spark):
     text = "</s>[INST] ok <|end|> <\\|turn|>"
     turns = spark.createDataFrame([(1, 0, "user", text), (1, 1, "assistant", text)], "conv_id long, turn long, role string, text string")
