@@ -54,37 +54,44 @@ class ToxicTagger:
 
     def fit(self, texts: list[list[str]], tags: list[list[int]], rounds: int = 150, rate: float = 0.3,
             shrink: float = 1e-3) -> None:
-        """Maximum likelihood by Adam over segments of the tagged word lists."""
+        """Maximum likelihood by Adam over segments of the tagged word lists, the last of each filled up.
+
+        Filling has the tag -1 and no part in the likelihood.
+        """
         names = list(self.weights)
         number = {f: i + 1 for i, f in enumerate(names)}
         width = 1 + len(PREFIXES)
         ids, gold = [], []
         for words, tag in zip(texts, tags):
-            for i in range(0, len(words) - SEGMENT + 1, SEGMENT):
-                ids.append([([number.get(f, 0) for f in word_features(w)] + [0] * width)[:width] for w in words[i:i + SEGMENT]])
-                gold.append(tag[i:i + SEGMENT])
+            for i in range(0, len(words), SEGMENT):
+                some = [([number.get(f, 0) for f in word_features(w)] + [0] * width)[:width] for w in words[i:i + SEGMENT]]
+                ids.append(some + [[0] * width] * (SEGMENT - len(some)))
+                gold.append(tag[i:i + SEGMENT] + [-1] * (SEGMENT - len(some)))
         if not ids:
             return
         # Segments without any feature are alike but for their number.
         rows, times = np.unique(np.hstack((np.array(ids).reshape(len(ids), -1), np.array(gold))), axis=0, return_counts=True)
         ids, gold = rows[:, :SEGMENT * width].reshape(-1, SEGMENT, width), rows[:, SEGMENT * width:]
+        real = gold >= 0
+        linked = times[:, None] * real[:, 1:]
+        gold = np.where(real, gold, 0)
         w = np.zeros(len(names) + 6)  # 0: no feature; the last five: bias and transitions
         w[-5] = self.bias
         mean, square = np.zeros_like(w), np.zeros_like(w)
         pairs = np.zeros((2, 2))
-        np.add.at(pairs, (gold[:, :-1].ravel(), gold[:, 1:].ravel()), np.repeat(times, SEGMENT - 1))
+        np.add.at(pairs, (gold[:, :-1].ravel(), gold[:, 1:].ravel()), linked.ravel())
         for k in range(1, rounds + 1):
-            toxic = w[ids].sum(-1) + w[-5]
+            toxic = np.where(real, w[ids].sum(-1) + w[-5], 0.0)
             unary = np.stack((np.zeros_like(toxic), toxic), -1)
             moves = w[-4:].reshape(2, 2)
-            steps = np.broadcast_to(moves, (*gold.shape, 2, 2))
+            steps = np.where(real[..., None, None], moves, -np.log(2))
             forward, backward, total = _chain(unary, steps)
             found = np.exp(forward[..., 1] + backward[..., 1] - total[:, None])
-            missed = (gold - found) * times[:, None]
+            missed = (gold - found) * real * times[:, None]
             grad = np.bincount(ids.ravel(), np.repeat(missed.ravel(), width), len(w))
             grad[-5] = missed.sum()
             both = np.exp(forward[:, :-1, :, None] + moves + (unary + backward)[:, 1:, None, :] - total[:, None, None, None])
-            grad[-4:] = (pairs - (both.sum(1) * times[:, None, None]).sum(0)).ravel()
+            grad[-4:] = (pairs - (both * linked[..., None, None]).sum((0, 1))).ravel()
             grad = (grad - shrink * w) / times.sum()
             grad[0] = 0
             mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad**2

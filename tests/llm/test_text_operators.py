@@ -11,6 +11,7 @@ from infosets.llm.page_templates import page_texts
 from infosets.llm.personal_data import pattern_spans
 from infosets.llm.repeated_text import find_repeats
 from infosets.llm.similar_documents import DEPTH, _runs
+from infosets.llm.toxic_spans import SEGMENT, ToxicTagger
 
 
 def test_repeats_match_brute_force(spark):
@@ -50,6 +51,14 @@ def test_chat_text_survives_control_strings(spark):
     assert read_back(chat_windows(turns)).first().loss_chars == len(text)
 
 
+@pytest.mark.parametrize("before", [0, 3, SEGMENT])
+def test_words_at_the_end_of_a_text_train(before):
+    texts = [["plain"] * before + ["vile", "end"], ["plain"] * (before + 2)] * 20
+    tagger = ToxicTagger(["vile"])
+    tagger.fit(texts, [[int(w == "vile") for w in t] for t in texts])
+    assert tagger.weights["vile"] + tagger.bias > 0
+
+
 def test_article_without_its_surroundings():
     page = "<body><nav>menu</nav><article><h1>A &amp; b</h1><p>one\n two</article><footer>f</footer></body>"
     assert page_texts([page, ""]) == ["A & b\n\none two", ""]
