@@ -26,6 +26,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGN = re.compile(r"[0-9@]")
+# The most that an address with blanks around its signs can span.
+LOOSE_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]++\s?@\s?[\w-]+(?:\s?\.\s?[\w-]+)*")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 Span = tuple[str, int, int]
@@ -69,14 +71,13 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def window_starts(text: str) -> list[int]:
-    """Starts of windows, each half over the next, that cover the neighbourhood of every digit and at sign."""
-    half, starts = WINDOW // 2, []
-    for m in SIGN.finditer(text):
-        cell = m.start() // half
-        for c in (cell - 1, cell):
-            if c >= 0 and (not starts or c * half > starts[-1]):
-                starts.append(c * half)
-    return starts
+    """Starts of windows, each half over the next, that cover every address and the neighbourhood of every digit and at sign."""
+    half = WINDOW // 2
+    cells = {m.start() // half for m in SIGN.finditer(text)}
+    cells |= {c - 1 for c in cells if c}
+    for m in LOOSE_EMAIL.finditer(text) if "@" in text else ():
+        cells.update(range(max(m.start() - 2, 0) // half, m.end() // half + 1))
+    return [c * half for c in sorted(cells)]
 
 
 def _windows(codes: np.ndarray, starts: list[int]) -> np.ndarray:
@@ -118,7 +119,7 @@ def fit_tagger(docs: DataFrame, text_col: str = "text", max_texts: int = 500, se
             for kind, start, end in own:
                 tags[start:end] = 2 * KINDS.index(kind) + 2
                 tags[start] -= 1
-            starts = window_starts(text)[:8]
+            starts = window_starts(text)
             ids.append(_windows(encode(text), starts))
             gold.append(tags[np.array(starts)[:, None] + np.arange(WINDOW)])
     if ids:
@@ -138,8 +139,9 @@ def _plausible(kind: str, text: str) -> bool:
 def added_spans(texts: list[str], known: list[list[Span]], tagger: SpanTagger) -> list[list[Span]]:
     """What the tagger finds beside the known spans.
 
-    A span counts in the windows that hold it whole with a margin or at the text's edge.  Where windows disagree,
-    the longer span wins; spans that touch a known one or are no plausible value are dropped.
+    Tags of neighbouring windows are joined in the middle of their overlap, so that a span may cross windows.  Spans
+    are read from joined and from single windows and count where these hold them whole with a margin or at the text's
+    edge.  Where readings disagree, the longer span wins; spans that touch a known one or are no plausible value are dropped.
     """
     starts = [window_starts(t) for t in texts]
     out: list[list[Span]] = [[] for _ in texts]
@@ -148,13 +150,31 @@ def added_spans(texts: list[str], known: list[list[Span]], tagger: SpanTagger) -
         return out
     owner = [(d, s) for d, each in enumerate(starts) for s in each]
     windows = np.concatenate(cuts)
+
+    def read(d: int, at: int, tags: np.ndarray) -> None:
+        for kind, a, b in tagger.spans(tags):
+            if (a > 1 or at == 0) and (b < len(tags) - 1 or at + len(tags) >= len(texts[d])) and at + b <= len(texts[d]):
+                out[d].append((kind, at + a, at + b))
+
+    # Neighbouring windows with tags: where each starts, and its tags.
+    chain: list[tuple[int, int, np.ndarray]] = []
+
+    def read_chain() -> None:
+        if len(chain) > 1:
+            seam = WINDOW // 4
+            inner = [tags[seam:-seam] for _, _, tags in chain[1:-1]]
+            read(*chain[0][:2], np.concatenate((chain[0][2][:-seam], *inner, chain[-1][2][seam:])))
+        chain.clear()
+
     for first in range(0, len(windows), 4096):
         tags = tagger.tag(windows[first:first + 4096])
         for row in np.flatnonzero(tags.any(axis=1)):
             d, at = owner[first + row]
-            for kind, a, b in tagger.spans(tags[row]):
-                if (a > 1 or at == 0) and (b < WINDOW - 1 or at + WINDOW >= len(texts[d])) and at + b <= len(texts[d]):
-                    out[d].append((kind, at + a, at + b))
+            read(d, at, tags[row])
+            if chain and chain[-1][:2] != (d, at - WINDOW // 2):
+                read_chain()
+            chain.append((d, at, tags[row]))
+    read_chain()
     for d, found in enumerate(out):
         taken = [(a, b) for _, a, b in known[d]]
         out[d] = []

@@ -3,14 +3,16 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from infosets.llm.chat_windows import chat_windows, read_back
 from infosets.llm.exact_copies import find_copies
 from infosets.llm.page_templates import page_texts
-from infosets.llm.personal_data import pattern_spans
+from infosets.llm.personal_data import KINDS, added_spans, pattern_spans
 from infosets.llm.repeated_text import find_repeats
 from infosets.llm.similar_documents import DEPTH, _runs
+from infosets.llm.span_tagger import SpanTagger
 from infosets.llm.toxic_spans import SEGMENT, ToxicTagger
 
 
@@ -85,3 +87,22 @@ def test_emails_match_the_pattern(seed):
         text = "".join(rng.choice("a1@.-+ é") for _ in range(rng.randint(0, 30)))
         expected = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
         assert [s[1:] for s in pattern_spans(text) if s[0] == "email"] == expected
+
+
+class MarkedTagger(SpanTagger):
+    """Tags everything between number signs as an address."""
+
+    def tag(self, ids):
+        inside = (ids != ord("#")) & (ids != 0)
+        starts = inside & (np.roll(ids, 1, axis=1) == ord("#"))
+        starts[:, 0] = False
+        return np.where(starts, 1, np.where(inside, 2, 0))
+
+
+# Addresses made up for the test.
+@pytest.mark.parametrize("said", ["mariam.fernandez @ mail.university . edu", f"{'mariam.' * 12}f @ mail.university . edu",
+                                  f"m @ {'mail.' * 20}university . edu"])
+def test_added_spans_are_found_at_every_offset(said):
+    for at in range(64, 96):
+        text = "#" * at + said + "#" * 80
+        assert added_spans([text], [[]], MarkedTagger(KINDS)) == [[("email", at, at + len(said))]]
