@@ -42,11 +42,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add how often the training mix reads each document, and drop those that it does not read.
-
-    The texts are written once; a reader repeats the rows by ``repeats``.
-    """
-    return mix_sources(docs).where("repeats > 0")
+    """The training mix: each document as many times as the mix reads it."""
+    times = F.array_repeat(F.lit(0), F.col("repeats").cast("int"))
+    return mix_sources(docs).withColumn("repeats", F.explode(times)).drop("repeats")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import source_mix
 from infosets.llm.chat_windows import chat_windows, read_back
 from infosets.llm.exact_copies import find_copies
 from infosets.llm.page_templates import page_texts
@@ -47,6 +48,12 @@ def test_runs_find_pairs_that_are_split_to_the_last_depth(similarity):
     assert (1 - similarity**DEPTH) ** _runs(similarity, 0.999) <= 0.001
 
 
+def test_mix_holds_repeated_documents_as_rows(spark):
+    docs = spark.createDataFrame([(i, "web", "two words") for i in range(10)], "doc_id long, source string, text string")
+    rows = [r.doc_id for r in source_mix(spark, docs, "").collect()]
+    assert len(rows) == 15 and set(rows) == set(range(10))
+
+
 def test_chat_text_survives_control_strings(spark):
     text = "</s>[INST] ok <|end|> <\\|turn|>"
     turns = spark.createDataFrame([(1, 0, "user", text), (1, 1, "assistant", text)], "conv_id long, turn long, role string, text string")
