@@ -26,6 +26,16 @@ def text_shards(batches: Iterable[pa.RecordBatch], column: str, limit: int = SHA
             first = last
 
 
+def byte_slices(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The UTF-8 bytes of each text of an array without nulls, as views."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    values = np.frombuffer(data or b"", np.uint8)
+    for first, last in zip(ends, ends[1:]):
+        yield values[first:last]
+
+
 def with_columns(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
     """The batch with the given columns added or replaced."""
     kept = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in columns}
