@@ -10,24 +10,25 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infosets.llm.phrase_index import BREAK, FIRST_WORD, PhraseIndex
-from infosets.llm.shards import text_shards, with_columns
+from infosets.llm.shards import in_shards
 from infosets.session import table
 
 # Words are digits, letters and all characters beyond ASCII, after lower-casing A-Z.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW = 10
 # Characters of test items that one pass over the documents carries to every task.
-BLOCK_CHARS = 32 << 20
+BLOCK_CHARS = 4 << 20
 
-SPANS = "array<struct<start:int,end:int>>"
+FOUND = "struct<n_words:int,spans:array<struct<start:int,end:int>>,items:array<string>>"
 
 
 class Phrases:
@@ -89,42 +90,50 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
-def find_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``n_words``, ``spans`` (of words, end exclusive) and ``items`` to the documents.
+def benchmark_passages(items: DataFrame, text: Column) -> Column:
+    """``n_words`` of a text, the ``spans`` (of words, end exclusive) that items cover, and these ``items``.
 
-    ``items`` has ``item_id`` and ``text``; items shorter than ten words are one window, and items
-    without words or id are ignored.  Null texts have no words.  Columns of the three names are replaced.
+    ``items`` has ``item_id`` and ``text``; items shorter than ten words are one window, and items without words or id
+    are ignored.  Null texts have no words.  Items beyond the size of a block are searched for in further passes.
     """
     items = items.select(F.col("item_id").cast("string"), "text").dropna()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = math.ceil(chars / BLOCK_CHARS) or 1
-    own = docs.drop("n_words", "spans", "items")
-    found = own.select("*", F.lit(0).alias("n_words"), F.array().cast(SPANS).alias("spans"),
-                       F.array().cast("array<string>").alias("items"))
-    schema = found.schema
+    found = F.lit(None).cast(FOUND)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found = found.mapInArrow(_searcher(docs.sparkSession.sparkContext.broadcast([tuple(r) for r in part]), text_col), schema)
+        search = _searcher(items.sparkSession.sparkContext.broadcast([tuple(r) for r in part]))
+        found = F.arrow_udf(search, FOUND)(text, found)
     return found
 
 
-def _searcher(items, text_col: str):
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases = Phrases(items.value)
-        for batch in text_shards(batches, text_col):
-            texts = batch.column(text_col).cast(pa.binary()).to_pylist()
-            counts, spans, names = search_shard(texts, phrases)
-            earlier = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist())
-            all_spans, all_items = [], []
-            for d, (s, i) in enumerate(earlier):
-                all_spans.append([{"start": a, "end": b} for a, b in
-                                  merged([(x["start"], x["end"]) for x in s] + spans.get(d, []))])
-                all_items.append(sorted({*i, *names.get(d, ())}))
-            yield with_columns(batch, {
-                "n_words": pa.array(counts, pa.int32()),
-                "spans": pa.array(all_spans, batch.schema.field("spans").type),
-                "items": pa.array(all_items, batch.schema.field("items").type)})
-    return search
+def find_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add the fields of ``benchmark_passages`` to the documents; existing columns of these names are replaced."""
+    own = [c for c in docs.columns if c not in ("n_words", "spans", "items")]
+    found = docs.select(F.struct(*own).alias("row"), benchmark_passages(items, F.col(text_col)).alias("found"))
+    return found.select("row.*", "found.*")
+
+
+def _searcher(items: Broadcast) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """The search for one block of items, joined with what the blocks before it found."""
+    built = []
+
+    def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        if not built:
+            built.append(Phrases(items.value))
+        counts, spans, names = search_shard(texts.cast(pa.binary()).to_pylist(), built[0])
+        out = []
+        for d, (count, before) in enumerate(zip(counts, earlier.to_pylist())):
+            before = before or {"spans": [], "items": []}
+            covered = merged([(x["start"], x["end"]) for x in before["spans"]] + spans.get(d, []))
+            out.append({"n_words": count, "spans": [{"start": a, "end": b} for a, b in covered],
+                        "items": sorted({*before["items"], *names.get(d, ())})})
+        return pa.array(out, earlier.type)
+
+    def searched(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        return in_shards(search)(texts, earlier)
+
+    return searched
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

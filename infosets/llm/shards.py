@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,16 @@ def text_shards(batches: Iterable[pa.RecordBatch], column: str, limit: int = SHA
             first = last
 
 
+def in_shards(read: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """``read``, which makes one value for each row of its columns, applied to shards by the size of the first."""
+    def run(*columns: pa.Array) -> pa.Array:
+        names = [str(i) for i in range(len(columns))]
+        batch = pa.RecordBatch.from_arrays(list(columns), names)
+        return pa.concat_arrays([read(*part.columns) for part in text_shards([batch], "0")] or [read(*columns)])
+
+    return run
+
+
 def byte_slices(texts: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text of an array without nulls, as views."""
     texts = texts.cast(pa.large_binary())

@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infosets.llm.columns import small_side, written
@@ -38,10 +38,15 @@ def _runs(similarity: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**DEPTH))
 
 
+def _text_hash(text_col: str) -> Column:
+    """Tells apart rows that share an id."""
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
 def _fingerprints(docs: DataFrame, id_col: str, text_col: str, runs: int) -> DataFrame:
-    """``id, name, tokens`` by document: the name of its set (null if empty) and the tokens of every run and depth."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = texts.select("id", F.lit(None).cast("binary").alias("name"), F.lit(None).cast("array<bigint>").alias("tokens")).schema
+    """``id, text_hash, name, tokens`` by document: the name of its set (null if empty), the tokens of every run and depth."""
+    texts = docs.select(F.col(id_col).alias("id"), _text_hash(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    schema = texts.select("id", "text_hash", F.lit(None).cast("binary").alias("name"), F.lit(None).cast("array<bigint>").alias("tokens")).schema
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_shards(batches, "text", 2 << 20):
@@ -49,8 +54,9 @@ def _fingerprints(docs: DataFrame, id_col: str, text_col: str, runs: int) -> Dat
             full = [s for s in sets if len(s)]
             tokens = iter(sampled_tokens(full, runs * DEPTH) if full else ())
             yield pa.RecordBatch.from_arrays([
-                batch.column("id"), pa.array([set_name(s) if len(s) else None for s in sets], pa.binary()),
-                pa.array([next(tokens) if len(s) else None for s in sets], pa.list_(pa.int64()))], ["id", "name", "tokens"])
+                batch.column("id"), batch.column("text_hash"), pa.array([set_name(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array([next(tokens) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                ["id", "text_hash", "name", "tokens"])
 
     return texts.mapInArrow(read, schema)
 
@@ -146,6 +152,11 @@ def find_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999
     directly or through others, share the ``class_id``, the smallest id among them.  A text of fewer than five
     words is one shingle.  Texts without words (null, empty) have no links and are their own class.
     """
+    return _classes(docs, similarity, recall, id_col, text_col).drop("text_hash").withColumnRenamed("id", id_col)
+
+
+def _classes(docs: DataFrame, similarity: float, recall: float, id_col: str, text_col: str) -> DataFrame:
+    """``id, text_hash, class_id, n_links`` for every row."""
     runs = _runs(similarity, recall)
     prints = written(_fingerprints(docs, id_col, text_col, runs))
     classes = written(prints.where("name is not null").groupBy("name")
@@ -163,7 +174,9 @@ def find_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999
     rows = (rows.withColumn("block", F.pmod(F.xxhash64("name"), blocks))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             .withColumn("block_a", F.least("block", "other")).withColumn("block_b", F.greatest("block", "other")))
-    tasks = max(groups.count() // TASK_ROWS, 8)
+    # Every set comes once for each block of its group.
+    copies = groups.agg(F.sum(F.ceil(F.col("size") / SMALL_GROUP))).first()[0] or 0
+    tasks = max(copies // TASK_ROWS, 8)
     compared = written(
         rows.withColumn("task", F.pmod(F.xxhash64("run", "path", "block_a", "block_b"), F.lit(tasks)))
         .select("task", "run", "path", "block", "block_a", "block_b", "name", "members", "paths", "set")
@@ -175,8 +188,8 @@ def find_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999
                     .withColumn("root", F.coalesce("root", "name")))
     first = written(known.groupBy("root").agg(F.min("first_id").alias("class_id")))
     known = written(known.join(first, "root").select("name", "class_id", (F.col("members") - 1 + F.coalesce("links", F.lit(0))).alias("links")))
-    return prints.select("id", "name").join(known, "name", "left").select(
-        F.col("id").alias(id_col), F.when(F.col("name").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+    return prints.select("id", "text_hash", "name").join(known, "name", "left").select(
+        "id", "text_hash", F.when(F.col("name").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("links", F.lit(0)).cast("long").alias("n_links"))
 
 
@@ -185,11 +198,14 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return find_similar(table(spark, folder, "documents"))
 
 
-def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
     """One document of each class of ``find_similar``: the one with the smallest id.
 
-    Rows with a null id stay, as do all rows that share the id which stays.  The columns stay as they are.
+    Rows with a null id stay, as do all rows of the class that share the id which stays.  The columns stay as they are.
     """
-    gone = written(find_similar(docs, id_col=id_col, text_col=text_col)
-                   .where(F.col(id_col) != F.col("class_id")).select(id_col).distinct())
-    return docs.join(small_side(gone), id_col, "left_anti").select(*docs.columns)
+    gone = written(_classes(docs, similarity, recall, id_col, text_col).where("id != class_id")
+                   .select(F.col("id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"), _text_hash(text_col).alias("row_hash"))
+    kept = rows.join(small_side(gone), (F.col("row_id") == F.col("gone_id")) & (F.col("row_hash") == F.col("gone_hash")), "left_anti")
+    return kept.select("row.*")

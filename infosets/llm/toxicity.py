@@ -7,14 +7,13 @@ than chance allows label the words of those documents; a conditional random fiel
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from infosets.llm.shards import text_shards, with_columns
+from infosets.llm.shards import in_shards
 from infosets.llm.toxic_spans import PREFIXES, WORD, ToxicTagger, word_features
 from infosets.session import cut_lineage, table
 
@@ -92,30 +91,37 @@ def _word_weights(texts: list[list[str]], tagger: ToxicTagger, memory: dict[str,
     return places, weights, [len(w) for w in texts]
 
 
-def score_toxicity(docs: DataFrame, tagger: ToxicTagger, text_col: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1) and ``toxic_spans`` with start, end (code points, end exclusive) and score.
+def toxicity_of(spark: SparkSession, tagger: ToxicTagger, text: Column) -> Column:
+    """``score`` (0 to 1) and ``toxic_spans`` of a text; only the text goes to Python and only these come back.
 
-    The score weighs the surest toxic word, the number of toxic words to expect and the length; the spans are
-    the words of a marginal probability above 0.3, neighbours joined.  Null texts count as empty and score 0.  Existing columns of the two names are replaced.
+    The score weighs the surest toxic word, the number of toxic words to expect and the length; the spans (start, end in code
+    points, end exclusive, and score) are the words of a marginal probability above 0.3, neighbours joined.  Null texts count
+    as empty and score 0.
     """
-    own = docs.drop("score", "toxic_spans")
-    schema = own.select("*", F.lit(0.0).alias("score"), F.array().cast(SPANS).alias("toxic_spans")).schema
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in text_shards(batches, text_col):
-            texts = batch.column(text_col).to_pylist()
-            words = [[w.lower() for w in WORD.findall(t)] if t else [] for t in texts]
-            places, weights, sizes = _word_weights(words, model, {})
-            marginals = model.marginals(places, weights, sizes)
-            spans = [_spans(t, p[m > TOXIC], m[m > TOXIC]) for t, p, m in zip(texts, places, marginals)]
-            yield with_columns(batch, {
-                "score": pa.array(model.document_scores(marginals, sizes), pa.float64()),
-                "toxic_spans": pa.array(spans, pa.list_(pa.struct(
-                    [("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))})
-
-    return own.mapInArrow(score, schema)
+    shared = spark.sparkContext.broadcast(tagger)
+
+    def score(column: pa.Array) -> pa.Array:
+        model, texts = shared.value, column.to_pylist()
+        words = [[w.lower() for w in WORD.findall(t)] if t else [] for t in texts]
+        places, weights, sizes = _word_weights(words, model, {})
+        marginals = model.marginals(places, weights, sizes)
+        spans = [_spans(t, p[m > TOXIC], m[m > TOXIC]) for t, p, m in zip(texts, places, marginals)]
+        return pa.StructArray.from_arrays([
+            pa.array(model.document_scores(marginals, sizes), pa.float64()),
+            pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))],
+            ["score", "toxic_spans"])
+
+    def scored(column: pa.Array) -> pa.Array:
+        return in_shards(score)(column)
+
+    return F.arrow_udf(scored, f"struct<score:double,toxic_spans:{SPANS}>")(text)
+
+
+def score_toxicity(docs: DataFrame, tagger: ToxicTagger, text_col: str = "text") -> DataFrame:
+    """Add the fields of ``toxicity_of`` to the documents; existing columns of these names are replaced."""
+    own = [c for c in docs.columns if c not in ("score", "toxic_spans")]
+    found = docs.select(F.struct(*own).alias("row"), toxicity_of(docs.sparkSession, tagger, F.col(text_col)).alias("found"))
+    return found.select("row.*", "found.*")
 
 
 def _spans(text: str | None, places: np.ndarray, scores: np.ndarray) -> list[dict]:
