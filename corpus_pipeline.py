@@ -10,19 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infosets.llm.columns import written
-from infosets.llm.decontamination import find_benchmark
+from infosets.llm.decontamination import benchmark_passages
 from infosets.llm.exact_copies import drop_copies
 from infosets.llm.similar_documents import drop_similar
 from infosets.llm.source_mix import mix_sources
-from infosets.llm.toxicity import TOXIC, fit_on_tables, score_toxicity
+from infosets.llm.toxicity import TOXIC, fit_on_tables, toxicity_of
 from infosets.session import table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop toxic documents, judged by a model trained on the labelled ones."""
     tagger = fit_on_tables(docs, table(spark, folder, "labels"))
-    return score_toxicity(docs.select(F.struct(*docs.columns).alias("doc"), "text"), tagger).where(
-        F.col("score") < TOXIC).select("doc.*")
+    return docs.where(toxicity_of(spark, tagger, F.col("text"))["score"] < TOXIC)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +36,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_benchmark(docs.select(F.struct(*docs.columns).alias("doc"), "text"), table(spark, folder, "benchmark"))
-    return found.where(F.size("spans") == 0).select("doc.*")
+    return docs.where(F.size(benchmark_passages(table(spark, folder, "benchmark"), F.col("text"))["spans"]) == 0)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
