@@ -47,13 +47,13 @@ class PageBlocks(HTMLParser):
             self.blocks.append((self.at[0], text, self.at[1]))
         self.words = []
 
-    def article_blocks(self, shared: set[str]) -> list[tuple[str, str]]:
-        """Path and text of the blocks that are neither shared nor beside the article.
+    def article_blocks(self, fixed: set[tuple[str, str]]) -> list[tuple[str, str]]:
+        """Path and text of the blocks that are neither ``fixed`` nor beside the article.
 
         A suspect is a wrapper, and its text stays, if it outweighs the text outside all suspects and has the page's
         main heading or article in it, or if it outweighs that text ninefold.
         """
-        blocks, wrappers = [b for b in self.blocks if b[1] not in shared], set()
+        blocks, wrappers = [b for b in self.blocks if b[:2] not in fixed], set()
         while True:
             free, held = 0, Counter()
             for _, text, suspects in blocks:

@@ -1,7 +1,7 @@
 """Main text of web pages by the template that the pages of a host share.
 
 Element signatures that occur equally often on every page form an equivalence class.  Those that occur once on
-each are the host's template; being paths, they nest.  Blocks of text that recur on nearly all pages belong to the
+each are the host's template; being paths, they nest.  Elements that say the same on nearly all pages belong to the
 template too and are dropped wherever they stand.  The article is the slot of the template that holds the other text,
 found by following the template inwards for as long as that text stays together.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infosets.llm.columns import small_side, written
-from infosets.llm.page_blocks import ARTICLES, PageBlocks
+from infosets.llm.page_blocks import ARTICLES, HEADINGS, PageBlocks
 from infosets.session import table
 
 # Pages that are compared at once; larger hosts are split at random.
@@ -31,19 +31,28 @@ def equivalence_classes(pages: list[PageBlocks]) -> dict[tuple[int, ...], set[st
     return classes
 
 
-def shared_texts(pages: list[PageBlocks]) -> set[str]:
-    """Blocks of text on at least three pages and four fifths of all.
+def fixed_slots(pages: list[PageBlocks]) -> set[tuple[str, tuple[str, ...]]]:
+    """Element signatures with the texts that they hold on at least three pages and four fifths of all.
 
-    Whole blocks are compared, as single words recur by chance.  Copies of one article prove nothing: only pages of
-    which more than a quarter is new count.
+    A slot of the template that always says the same is part of it.  All texts under one signature are compared together: a
+    paragraph that recurs among others which differ belongs to the articles.  So do headings, as articles may
+    share a title.  Copies of one article prove nothing: only pages of which more than a quarter is new count.
     """
+    slots = []
+    for page in pages:
+        held = defaultdict(list)
+        for path, text, _ in page.blocks:
+            if path.rpartition("/")[2].partition(".")[0] not in HEADINGS:
+                held[path].append(text)
+        slots.append(sorted((path, tuple(texts)) for path, texts in held.items()))
+    size = lambda found: sum(len(text) for _, texts in found for text in texts)
     seen, times, n = set(), Counter(), 0
-    for texts in sorted((sorted({b[1] for b in p.blocks}) for p in pages), key=lambda t: (-sum(map(len, t)), t)):
-        if 4 * sum(len(t) for t in texts if t not in seen) > sum(map(len, texts)):
+    for held in sorted(slots, key=lambda found: (-size(found), found)):
+        if 4 * size(s for s in held if s not in seen) > size(held):
             n += 1
-            times.update(texts)
-            seen.update(texts)
-    return {t for t, k in times.items() if k >= 3 and 5 * k >= 4 * n}
+            times.update(held)
+            seen.update(held)
+    return {slot for slot, k in times.items() if k >= 3 and 5 * k >= 4 * n}
 
 
 def article_slot(pages: list[PageBlocks], blocks: list[list[tuple[str, str]]]) -> str:
@@ -67,8 +76,8 @@ def article_slot(pages: list[PageBlocks], blocks: list[list[tuple[str, str]]]) -
 def page_texts(htmls: list[str]) -> list[str]:
     """The articles of pages that share a template, blocks joined by an empty line."""
     pages = [PageBlocks(h) for h in htmls]
-    shared = shared_texts(pages)
-    blocks = [p.article_blocks(shared) for p in pages]
+    fixed = {(path, text) for path, texts in fixed_slots(pages) for text in texts}
+    blocks = [p.article_blocks(fixed) for p in pages]
     full = [i for i, page in enumerate(blocks) if page]
     slot = article_slot([pages[i] for i in full], [blocks[i] for i in full])
     return ["\n\n".join(text for path, text in page if not slot or path == slot or path.startswith(f"{slot}/"))
@@ -84,8 +93,10 @@ def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "ht
     own = pages.drop("text")
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit("")))
     sizes = written(own.select(host.alias("_host")).groupBy("_host").agg(F.ceil(F.count("*") / PAGES).alias("_parts")))
-    split = (own.withColumn("_host", host).join(small_side(sizes), "_host")
-             .withColumn("_part", F.pmod(F.xxhash64(url_col, html_col), F.col("_parts"))).drop("_parts"))
+    # The row number deals out equal pages too.
+    dealt = F.xxhash64(url_col, html_col, F.monotonically_increasing_id())
+    split = (own.withColumn("_host", host).withColumn("_part", dealt).join(small_side(sizes), "_host")
+             .withColumn("_part", F.pmod("_part", "_parts")).drop("_parts"))
     schema = own.select("*", F.lit(None).cast("string").alias("text")).schema
 
     def extract(group: pd.DataFrame) -> pd.DataFrame:

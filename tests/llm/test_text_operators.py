@@ -87,6 +87,17 @@ def test_text_that_all_pages_share_is_dropped():
     assert page_texts(pages[:1] * 4) == ["Title 0\n\nText 0 of the page\n\nRate this"] * 4
 
 
+def test_article_keeps_titles_and_paragraphs_that_pages_share():
+    pages = [f"<article><h1>Summary</h1><p>By the editors</p><p>Text {i} of the page</p></article>" for i in range(6)]
+    assert page_texts(pages) == [f"Summary\n\nBy the editors\n\nText {i} of the page" for i in range(6)]
+
+
+def test_pages_without_telling_names_lose_their_menu():
+    pages = [f"""<body><div><ul><li>Start<li>Contact</ul></div><div><h2>Title {i}</h2><p>Text {i} of the page</p></div>
+             <div><span>Also read our guide</span></div></body>""" for i in range(6)]
+    assert page_texts(pages) == [f"Title {i}\n\nText {i} of the page" for i in range(6)]
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_emails_match_the_pattern(seed):
     rng = random.Random(seed)
