@@ -27,6 +27,8 @@ WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW = 10
 # Characters of test items that one pass over the documents carries to every task.
 BLOCK_CHARS = 4 << 20
+# Text that one index covers.
+SHARD_BYTES = 4 << 20
 
 FOUND = "struct<n_words:int,spans:array<struct<start:int,end:int>>,items:array<string>>"
 
@@ -131,7 +133,7 @@ def _searcher(items: Broadcast) -> Callable[[pa.Array, pa.Array], pa.Array]:
         return pa.array(out, earlier.type)
 
     def searched(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        return in_shards(search)(texts, earlier)
+        return in_shards(search, SHARD_BYTES)(texts, earlier)
 
     return searched
 

@@ -26,12 +26,12 @@ def text_shards(batches: Iterable[pa.RecordBatch], column: str, limit: int = SHA
             first = last
 
 
-def in_shards(read: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+def in_shards(read: Callable[..., pa.Array], limit: int = SHARD_BYTES) -> Callable[..., pa.Array]:
     """``read``, which makes one value for each row of its columns, applied to shards by the size of the first."""
     def run(*columns: pa.Array) -> pa.Array:
         names = [str(i) for i in range(len(columns))]
         batch = pa.RecordBatch.from_arrays(list(columns), names)
-        return pa.concat_arrays([read(*part.columns) for part in text_shards([batch], "0")] or [read(*columns)])
+        return pa.concat_arrays([read(*part.columns) for part in text_shards([batch], "0", limit)] or [read(*columns)])
 
     return run
 

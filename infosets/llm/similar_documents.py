@@ -31,6 +31,8 @@ DEPTH = 3
 # A group up to this size is compared by brute force; a larger one that does not split, in blocks of it.
 SMALL_GROUP = 512
 TASK_ROWS = 4_096
+# Text that is hashed at once; its arrays of numbers take many times as much memory.
+SHARD_BYTES = 256 << 10
 
 
 def _runs(similarity: float, recall: float) -> int:
@@ -49,7 +51,7 @@ def _fingerprints(docs: DataFrame, id_col: str, text_col: str, runs: int) -> Dat
     schema = texts.select("id", "text_hash", F.lit(None).cast("binary").alias("name"), F.lit(None).cast("array<bigint>").alias("tokens")).schema
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_shards(batches, "text", 2 << 20):
+        for batch in text_shards(batches, "text", SHARD_BYTES):
             sets = shingle_sets(batch.column("text").cast(pa.binary()).to_pylist())
             full = [s for s in sets if len(s)]
             tokens = iter(sampled_tokens(full, runs * DEPTH) if full else ())
@@ -85,7 +87,7 @@ def _set_table(docs: DataFrame, text_col: str) -> DataFrame:
     texts = docs.select(F.col(text_col).alias("text"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_shards(batches, "text", 2 << 20):
+        for batch in text_shards(batches, "text", SHARD_BYTES):
             sets = {set_name(s): s.tobytes() for s in shingle_sets(batch.column("text").cast(pa.binary()).to_pylist()) if len(s)}
             yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), pa.array(sets.values(), pa.binary())], ["name", "set"])
 

@@ -19,6 +19,8 @@ from infosets.session import cut_lineage, table
 
 SPANS = "array<struct<start:int,end:int,score:double>>"
 TOXIC = 0.3
+# Text whose words are held as Python strings at once.
+SHARD_BYTES = 1 << 20
 
 
 def toxic_features(sample: DataFrame, limit: int) -> list[str]:
@@ -112,7 +114,7 @@ def toxicity_of(spark: SparkSession, tagger: ToxicTagger, text: Column) -> Colum
             ["score", "toxic_spans"])
 
     def scored(column: pa.Array) -> pa.Array:
-        return in_shards(score)(column)
+        return in_shards(score, SHARD_BYTES)(column)
 
     return F.arrow_udf(scored, f"struct<score:double,toxic_spans:{SPANS}>")(text)
 
