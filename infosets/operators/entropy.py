@@ -26,13 +26,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from infosets.functions.entropy import binary_entropy, bit, entropy_term, is_empty_pattern, mask_to_items, pattern_mask, xlogx
-
-# Candidate lists up to this size are bound into the plan as literals; longer
-# lists are processed in chunks of this size.
-LITERAL_CANDIDATES_MAX = 2048
-# Candidate lists are bound into query plans, so their length is checked.
-CANDIDATES_MAX = 100_000
+from infosets.functions.entropy import (
+    WORD_BITS,
+    binary_entropy,
+    bit,
+    entropy_term,
+    is_empty_pattern,
+    mask_to_items,
+    pattern_mask,
+    xlogx,
+)
+from infosets.operators.indexing import ordered_index
+from infosets.session import cut_lineage
+
+# Up to this many candidates are part of the plan; more are a table that is joined with the rows.
+LITERAL_CANDIDATES_MAX = 256
+# Pattern totals are sent to all tasks up to this many rows.
+PATTERNS_BROADCAST_MAX = 1_000_000
 
 
 def string_array(values: Sequence[str]) -> Column:
@@ -116,33 +126,23 @@ def extend_candidates(features: DataFrame, prefix: Sequence[str]) -> DataFrame:
     return rest.select("item", F.array_sort(F.concat(pfx, F.array(F.col("item")))).alias("itemset"))
 
 
-def _occurring_patterns(tot: DataFrame, prefix: Sequence[str]) -> list[tuple[list[int], int]]:
-    """The (pattern, count) pairs of a prefix; at most 2^|X| rows, checked."""
-    bound = 1 << len(prefix)
-    rows = tot.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise AssertionError("a prefix cannot have more patterns than 2^|X|")
-    return sorted((list(r["pattern"]), int(r["c"])) for r in rows)
-
-
 def extension_counts(tx: DataFrame, features: DataFrame, prefix: Sequence[str]) -> DataFrame:
     """Contingency table of every remaining feature against each occurring pattern of X.
 
     One row per (f, p) for f outside X and p a pattern of X held by at least
     one row: ``item, pattern, n_with, n_without``.  One scan counts presence;
-    absence is the pattern total minus presence.  The occurring patterns are
-    at most 2^|X| (checked) and are bound as literals, so every feature row
-    is expanded by a generator rather than a join.
+    absence is the pattern total minus presence.  The occurring patterns, at most one for
+    each row however long the prefix, are numbered, and every feature takes each number.
     """
     prefix = list(prefix)
-    if len(prefix) > 16:
-        raise ValueError("extension_counts materializes F x 2^|X| rows; use a prefix of at most 16 items")
-    counts = pattern_counts(tx, [], prefix)
-    occurring = _occurring_patterns(pattern_totals(counts, []), prefix)
-    pats = F.array(*[F.struct(F.array(*[F.lit(w).cast("long") for w in p]).alias("pattern"), F.lit(c).cast("long").alias("c"))
-                     for p, c in occurring])
+    counts = cut_lineage(pattern_counts(tx, [], prefix))
+    totals = ordered_index(pattern_totals(counts, []), ["pattern"], "p")
+    last = (totals.agg(F.max("p")).first()[0])
     rest = features.select("item").where(~F.array_contains(string_array(prefix), F.col("item")))
-    dense = rest.select("item", F.explode(pats).alias("p")).select("item", "p.pattern", "p.c")
+    if last is None:
+        rest, last = rest.limit(0), 0
+    totals = F.broadcast(totals) if last < PATTERNS_BROADCAST_MAX else totals
+    dense = rest.select("item", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))).alias("p")).join(totals, "p")
     c1 = counts.where(F.col("item").isNotNull()).select("item", "pattern", F.col("n").alias("n_with"))
     out = dense.join(c1, ["item", "pattern"], "left")
     n_with = F.coalesce(F.col("n_with"), F.lit(0)).cast("long")
@@ -177,7 +177,6 @@ def rank_extensions(tx: DataFrame, features: DataFrame, prefix: Sequence[str], t
         w = Window.orderBy(*order)  # at most ``top`` rows reach this window
         ranked = scored.withColumn("rank", F.row_number().over(w))
     else:
-        from infosets.operators.indexing import ordered_index
         ranked = ordered_index(scored, order, "_r").withColumn("rank", (F.col("_r") + 1)).drop("_r")
     return ranked.select(F.col("rank").cast("int"), "item", "entropy", (F.col("entropy") - F.lit(h_x)).alias("gain"))
 
@@ -187,44 +186,52 @@ def rank_extensions(tx: DataFrame, features: DataFrame, prefix: Sequence[str], t
 # --------------------------------------------------------------------------------------------
 
 
-def _candidate_list(candidates: DataFrame | Sequence[Sequence[str]]) -> list[list[str]]:
-    """Candidates as sorted, de-duplicated Python lists, in sorted order."""
-    if isinstance(candidates, DataFrame):
-        distinct = candidates.select("itemset").distinct()
-        if distinct.limit(CANDIDATES_MAX + 1).count() > CANDIDATES_MAX:
-            raise ValueError(f"more than {CANDIDATES_MAX} candidates; score extensions of shared prefixes instead")
-        rows = [list(r[0]) for r in distinct.collect()]
-    else:
-        rows = [list(c) for c in candidates]
-    out = sorted({tuple(sorted(set(c))) for c in rows})
-    return [list(c) for c in out]
+def _sorted_candidates(tx: DataFrame, candidates: DataFrame | Sequence[Sequence[str]]) -> DataFrame:
+    """Distinct candidates, each sorted and without repeats: ``itemset``."""
+    if not isinstance(candidates, DataFrame):
+        candidates = tx.sparkSession.createDataFrame([(list(c),) for c in candidates], "itemset array<string>")
+    return candidates.select(F.array_sort(F.array_distinct("itemset")).alias("itemset")).distinct()
 
 
 def pattern_histogram(tx: DataFrame, candidates: DataFrame | Sequence[Sequence[str]]) -> DataFrame:
-    """Exact pattern counts for many itemsets: ``itemset, pattern, n`` with n > 0.
+    """Exact pattern counts for any number of itemsets: ``itemset, pattern, n`` with n > 0.
 
-    Each chunk of candidates is bound into the plan, each row computes one
-    bitmask per candidate and explodes them, and one partial aggregation
-    counts (candidate, pattern).  Per itemset the counts sum to N.
+    All candidates are counted in one scan; per itemset the counts sum to N.  A few candidates are part of the
+    plan, so that a row yields their patterns at once.  Of more, an index from item to candidates meets the rows' items.
+    """
+    table = _sorted_candidates(tx, candidates)
+    few = table.limit(LITERAL_CANDIDATES_MAX + 1).collect()
+    if len(few) > LITERAL_CANDIDATES_MAX:
+        return _indexed_histogram(tx, table)
+    if not few:
+        return tx.sparkSession.createDataFrame([], "itemset array<string>, pattern array<string>, n bigint")
+    few = sorted(list(r["itemset"]) for r in few)
+    masks = F.array(*[F.struct(F.lit(i).alias("cid"), pattern_mask(F.col("items"), c).alias("mask")) for i, c in enumerate(few)])
+    counted = tx.select(F.explode(masks).alias("m")).groupBy("m.cid", "m.mask").agg(F.count(F.lit(1)).alias("n"))
+    itemset = F.element_at(F.array(*[string_array(c) for c in few]), F.col("cid") + 1)
+    return counted.select(itemset.alias("itemset"), mask_to_items(F.col("mask"), itemset).alias("pattern"), F.col("n").cast("long").alias("n"))
+
+
+def _indexed_histogram(tx: DataFrame, table: DataFrame) -> DataFrame:
+    """``pattern_histogram`` of a table of sorted candidates.
+
+    Every item of a row finds the candidates that list it and adds its bit to the row's pattern on them.  Rows that hold
+    no member of a candidate never meet it; they are what its other patterns leave of N.
     """
-    cands = _candidate_list(candidates)
-    parts = []
-    for start in range(0, len(cands), LITERAL_CANDIDATES_MAX):
-        chunk = cands[start:start + LITERAL_CANDIDATES_MAX]
-        masks = F.array(*[F.struct(F.lit(i).alias("cid"), pattern_mask(F.col("items"), c).alias("mask"))
-                          for i, c in enumerate(chunk)])
-        counted = tx.select(F.explode(masks).alias("m")).groupBy("m.cid", "m.mask").agg(F.count(F.lit(1)).alias("n"))
-        lookup = F.array(*[string_array(c) for c in chunk])
-        itemset = F.element_at(lookup, F.col("cid") + 1)
-        parts.append(counted.select(itemset.alias("itemset"), mask_to_items(F.col("mask"), itemset).alias("pattern"),
-                                    F.col("n").cast("long").alias("n")))
-    if not parts:
-        spark = tx.sparkSession
-        return spark.createDataFrame([], "itemset array<string>, pattern array<string>, n bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cands = cut_lineage(table.withColumn("cid", F.monotonically_increasing_id()))
+    words = (cands.agg(F.max(F.size("itemset"))).first()[0] - 1) // WORD_BITS + 1
+    members = cands.select("cid", F.posexplode("itemset").alias("j", "item"))
+    held = tx.select(F.monotonically_increasing_id().alias("rid"), F.array_distinct("items").alias("items")) \
+        .select("rid", F.explode("items").alias("item"))
+    parts = [F.sum(F.when(F.floor(F.col("j") / WORD_BITS) == w, bit(F.col("j") % WORD_BITS)).otherwise(F.lit(0).cast("long")))
+             for w in range(words)]
+    counted = cut_lineage(held.join(members, "item").groupBy("rid", "cid").agg(F.array(*parts).alias("mask"))
+                          .groupBy("cid", "mask").agg(F.count(F.lit(1)).alias("n")))
+    met = counted.groupBy("cid").agg(F.sum("n").alias("met"))
+    rest = F.lit(tx.count()) - F.coalesce("met", F.lit(0))
+    found = cands.join(counted, "cid").select("itemset", mask_to_items(F.col("mask"), F.col("itemset")).alias("pattern"), "n")
+    empty = cands.join(met, "cid", "left").select("itemset", F.array().cast("array<string>").alias("pattern"), rest.alias("n"))
+    return found.unionByName(empty.where("n > 0"))
 
 
 def histogram_entropy(histogram: DataFrame, n_rows: int | Column, keys: list[str] | None = None) -> DataFrame:

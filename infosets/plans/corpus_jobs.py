@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from infosets.functions.entropy import pattern_mask, xlogx
 from infosets.operators import corpus
 from infosets.operators.greedy import greedy_itemset, greedy_itemset_by_group, null_safe_join
+from infosets.operators.optimal import optimal_itemset
 from infosets.operators.partitioned import single_problem
 from infosets.plans.standard import build_standard_corpus, corpus_features, standard_corpus, with_lang
 from infosets.session import cut_lineage, new_output_folder, table
@@ -83,6 +84,18 @@ def partitioned_standard_corpus(spark: SparkSession, folder: str, k: int = 3) ->
     return miner.result().select("itemset", "entropy")
 
 
+def optimal_word_set(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The truly most informative three words beside the answers of both miners: ``method, itemset, entropy``."""
+    tx = cut_lineage(standard_corpus(spark, folder).transactions)
+    words = cut_lineage(corpus_features(tx))
+    greedy = greedy_itemset(tx, words, k).agg(F.array_sort(F.collect_list("item")).alias("itemset"), F.max("entropy").alias("entropy"))
+    partitioned = single_problem(tx, words, k, "tid", 2, 2).result().select("itemset", "entropy")
+    known = cut_lineage(greedy.select(F.lit("greedy").alias("method"), "*")
+                        .unionByName(partitioned.select(F.lit("partitioned").alias("method"), "*")))
+    best = optimal_itemset(tx, words, k, known.agg(F.max("entropy")).first()[0])
+    return best.select(F.lit("optimal").alias("method"), "*").unionByName(known)
+
+
 def greedy_by_language(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Most informative three words within each document language: ``lang, step, item, entropy, gain``."""
     sc = standard_corpus(spark, folder)

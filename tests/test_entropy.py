@@ -117,3 +117,44 @@ def test_pair_entropies_equal_brute_force(spark):
     assert len(got) == 15
     for (a, b), h in got.items():
         assert h == pytest.approx(brute_entropy(rows, [a, b]), abs=1e-12)
+
+
+def _plain_histogram(rows, itemset):
+    return Counter(tuple(sorted(set(r) & set(itemset))) for r in rows)
+
+
+def test_candidates_beyond_the_plan_equal_plain_counts(spark, monkeypatch):
+    rows = _random_rows(7, n=50) + [[]] * 3
+    tx = spark.createDataFrame([(r,) for r in rows], "items array<string>").repartition(4)
+    cands = entropy.all_subsets("abcdefgz", 3) + [list("abcdefgh"), ["z"], ["b", "a", "b"]]
+    for limit in (256, 5):
+        monkeypatch.setattr(entropy, "LITERAL_CANDIDATES_MAX", limit)
+        found = {}
+        for r in entropy.pattern_histogram(tx, cands).collect():
+            found.setdefault(tuple(r["itemset"]), Counter())[tuple(r["pattern"])] += r["n"]
+        assert found == {tuple(sorted(set(c))): _plain_histogram(rows, c) for c in cands}
+
+
+def test_long_candidates_and_prefixes(spark, monkeypatch):
+    monkeypatch.setattr(entropy, "LITERAL_CANDIDATES_MAX", 0)
+    names = [f"i{j:03}" for j in range(130)]
+    rnd = random.Random(8)
+    rows = [rnd.sample(names, 40) for _ in range(20)] + [["other"]]
+    tx = spark.createDataFrame([(r,) for r in rows], "items array<string>")
+    found = {tuple(r["pattern"]): r["n"] for r in entropy.pattern_histogram(tx, [names]).collect()}
+    assert found == _plain_histogram(rows, names)
+    feats = spark.createDataFrame([(x,) for x in names], "item string")
+    table = entropy.extension_counts(tx, feats, names[:20]).collect()
+    patterns = _plain_histogram(rows, names[:20])
+    assert len(table) == 110 * len(patterns)
+    for r in table:
+        held = sum(r["item"] in row and tuple(sorted(set(row) & set(names[:20]))) == tuple(r["pattern"]) for row in rows)
+        assert (r["n_with"], r["n_with"] + r["n_without"]) == (held, patterns[tuple(r["pattern"])])
+
+
+def test_many_candidates_in_one_scan(spark):
+    tx = spark.createDataFrame([(["i1", "i2"],), (["i2"],), ([],)], "items array<string>")
+    cands = spark.range(150_000).selectExpr("array(concat('i', id), concat('i', id + 1)) as itemset")
+    found = entropy.pattern_histogram(tx, cands)
+    assert found.groupBy("itemset").sum("n").where("`sum(n)` = 3").count() == 150_000
+    assert found.where("size(pattern) > 0").count() == 4
