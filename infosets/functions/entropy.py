@@ -62,11 +62,6 @@ def pattern_mask(items: Column, itemset: Sequence[str] | Column) -> Column:
     return F.array(*words)
 
 
-def is_empty_pattern(mask: Column) -> Column:
-    """True for the pattern of a row that holds no member."""
-    return F.array_max(mask) == 0
-
-
 def mask_to_items(mask: Column, itemset: Column) -> Column:
     """The members of ``itemset`` whose bit is set in ``mask``, in itemset order."""
     return F.filter(itemset, lambda x, j: F.get(mask, F.floor(j / WORD_BITS).cast("int")).bitwiseAND(bit(j % WORD_BITS)) != 0)

@@ -31,7 +31,6 @@ from infosets.functions.entropy import (
     binary_entropy,
     bit,
     entropy_term,
-    is_empty_pattern,
     mask_to_items,
     pattern_mask,
     xlogx,
@@ -78,26 +77,18 @@ def pattern_totals(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.where(F.col("item").isNull()).select(*keys, "pattern", F.col("n").alias("c"))
 
 
-def extension_gains(counts: DataFrame, keys: list[str], broadcast_totals: bool = False,
-                    empty_rows: DataFrame | int | None = None) -> DataFrame:
-    """(keys, item, gsum): sum over patterns of g(c) - g(c1) - g(c - c1).
+def extension_gains(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, item, gsum): sum over patterns of g(c) - g(c1) - g(c - c1), from ``pattern_counts`` output."""
+    return gains_of(counts.where(F.col("item").isNotNull()), pattern_totals(counts, keys), keys)
+
+
+def gains_of(counts: DataFrame, totals: DataFrame, keys: list[str], broadcast_totals: bool = False) -> DataFrame:
+    """(keys, item, gsum) from the counts ``n`` of items within patterns and the ``c`` rows of each pattern.
 
     ``broadcast_totals`` may be set by a caller that knows the number of
-    pattern totals is small (at most groups x 2^|X|).  ``empty_rows`` counts
-    rows left out of ``counts`` because they hold no listed item (a number,
-    or ``keys, n`` per group): they always have the empty pattern, so they
-    only add to that pattern's total.
+    pattern totals is small (at most groups x 2^|X|).
     """
-    tot = pattern_totals(counts, keys)
-    if isinstance(empty_rows, DataFrame):
-        tot = tot.join(F.broadcast(empty_rows.withColumnRenamed("n", "_e")) if broadcast_totals else
-                       empty_rows.withColumnRenamed("n", "_e"), keys, "left") \
-            .withColumn("c", F.col("c") + F.when(is_empty_pattern(F.col("pattern")), F.coalesce("_e", F.lit(0))).otherwise(0)) \
-            .drop("_e")
-    elif empty_rows:
-        tot = tot.withColumn("c", F.col("c") + F.when(is_empty_pattern(F.col("pattern")), F.lit(int(empty_rows))).otherwise(0))
-    c1 = counts.where(F.col("item").isNotNull())
-    joined = c1.join(F.broadcast(tot) if broadcast_totals else tot, keys + ["pattern"])
+    joined = counts.join(F.broadcast(totals) if broadcast_totals else totals, keys + ["pattern"])
     term = xlogx(F.col("c")) - xlogx(F.col("n")) - xlogx(F.col("c") - F.col("n"))
     return joined.groupBy(*keys, "item").agg(F.sum(term).alias("gsum"))
 

@@ -4,12 +4,11 @@ Every group (the whole table, a split, a language, a dataset, one problem of
 a batch) has its own rows and row count N, its own feature list and its own
 k.  All groups advance in the same Spark jobs.  One round is:
 
-1. join the rows with their group's current prefix (a small, broadcast state
-   table) and compute each row's pattern as a bitmask;
-2. explode the row's items outside the prefix, plus one null item that
-   counts the pattern total, and count (group, pattern, item) with map-side
-   partial aggregation;
-3. join the counts with the (broadcast) pattern totals and sum
+1. find the pattern of every row on its group's prefix, from a small table of
+   the prefixes, and count the rows of each pattern;
+2. explode the items and count (group, pattern, item) with map-side partial
+   aggregation;
+3. join these counts with the pattern totals and sum
    g(c) - g(c1) - g(c - c1) by (group, item): the entropy gain of adding the
    item, with g(x) = x ln x (see ``infosets.operators.entropy``);
 4. keep listed features only and pick each group's winner with a
@@ -31,9 +30,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from infosets.operators.entropy import extension_gains, pattern_counts
+from infosets.functions.entropy import WORD_BITS
+from infosets.operators.entropy import gains_of
 from infosets.operators.indexing import ordered_index
-from infosets.session import cut_lineage
+from infosets.session import cut_lineage, local_table
 
 # Per-group state is broadcast and carried through the driver while there are at most this many groups.
 GROUPS_BROADCAST_MAX = 100_000
@@ -41,6 +41,8 @@ GROUPS_BROADCAST_MAX = 100_000
 FEATURES_BROADCAST_MAX = 2_000_000
 # Pattern totals are broadcast while groups x 2^step stays under this bound.
 TOTALS_BROADCAST_MAX = 1 << 20
+# Items of each group that a round counts first.
+TOP_ITEMS = 200
 
 TRACE_COLUMNS = ["step", "item", "entropy", "gain"]
 
@@ -90,41 +92,72 @@ class GreedyInput:
 def _carry(state: DataFrame, n_groups: int) -> DataFrame:
     """Cut the state's lineage: through the driver while small and checked, else a checkpoint."""
     if n_groups <= GROUPS_BROADCAST_MAX:
-        return state.sparkSession.createDataFrame(state.collect(), state.schema)
+        return local_table(state, state.toArrow())
     return cut_lineage(state)
 
 
-def listed_rows(rows: DataFrame, feats: DataFrame, groups: DataFrame, n_groups: int) -> tuple[DataFrame, DataFrame]:
-    """Restrict every row's items to its group's feature list, once.
+def _pattern(size: int) -> Column:
+    """The number of a row's pattern on its group's ``prefix`` of ``size`` items; an array where that exceeds a long.
 
-    Returns (rows that hold at least one listed item: ``_gid, items``;
-    per group, the number of rows left with none: ``_gid, n``).  Rows with no
-    listed item always have the empty pattern, so the rounds only need their
-    count.  The rows get a stable id after being persisted, one
-    shuffle regroups the kept items, and unlisted items never reach a round.
+    Each item is looked up on its own, so the expression is compiled as a whole.
     """
-    ided = rows.withColumn("_rid", F.monotonically_increasing_id())
-    n_feats = feats.count()
-    keep = F.broadcast(feats) if n_feats <= FEATURES_BROADCAST_MAX else feats
-    exploded = ided.select("_rid", "_gid", F.explode("items").alias("item")) \
-        .join(small(groups.select("_gid", "_fkey"), n_groups), "_gid") \
-        .join(keep, ["_fkey", "item"], "left_semi")
-    kept = exploded.groupBy("_rid", "_gid").agg(F.collect_list("item").alias("items")).select("_gid", "items")
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-    held = kept.groupBy("_gid").agg(F.count(F.lit(1)).alias("_held"))
-    empties = groups.select("_gid", "_n").join(held, "_gid", "left") \
-        .select("_gid", (F.col("_n") - F.coalesce("_held", F.lit(0))).alias("n")).where(F.col("n") > 0)
-    return kept, empties
+    words = []
+    for start in range(0, max(size, 1), WORD_BITS):
+        held = [F.when(F.array_contains("items", F.get("prefix", F.lit(i))), F.lit(1 << i - start).cast("long")).otherwise(F.lit(0).cast("long"))
+                for i in range(start, min(start + WORD_BITS, size))]
+        words.append(sum(held, F.lit(0).cast("long")))
+    return words[0] if len(words) == 1 else F.array(*words)
+
+
+def _gains(rows: DataFrame, state: DataFrame, size: int, broadcast_totals: bool, only: DataFrame | None = None) -> DataFrame:
+    """(_gid, item, gsum) of every item that occurs, or of those in ``only`` (``_gid, item``), beside the prefixes of ``size`` items."""
+    rows = rows.join(state.select("_gid", "prefix"), "_gid").select("_gid", _pattern(size).alias("pattern"), "items")
+    totals = rows.groupBy("_gid", "pattern").agg(F.count(F.lit(1)).alias("c"))
+    items = rows.select("_gid", "pattern", F.explode("items").alias("item"))
+    if only is not None:
+        items = items.join(only, ["_gid", "item"], "left_semi")
+    counts = items.groupBy("_gid", "pattern", "item").agg(F.count(F.lit(1)).alias("n"))
+    return gains_of(counts, totals, ["_gid"], broadcast_totals)
+
+
+ACTIVE = "size(prefix) < _k"
+
+
+def _advanced(state: DataFrame, cand: DataFrame) -> DataFrame:
+    """The state after each active group took the best of its candidates ``_gid, item, ent``.
+
+    ``sure`` tells whether the winner also beats all items that were not among the candidates.
+    """
+    best = cand.groupBy("_gid").agg(F.min(F.struct((-rounded("ent")).alias("r"), "item", "ent")).alias("b")) \
+        .select("_gid", F.col("b.item").alias("b_item"), F.col("b.ent").alias("b_ent"))
+    fallback = F.get(F.filter(F.col("smallest"), lambda x: ~F.array_contains(F.col("prefix"), x)), F.lit(0))
+    nxt = state.join(best, "_gid", "left").withColumn("f_item", fallback)
+    take_best = F.col("b_item").isNotNull() & (
+        (rounded("b_ent") > rounded("h"))
+        | ((rounded("b_ent") == rounded("h"))
+           & (F.col("f_item").isNull() | (F.col("b_item") < F.col("f_item")))))
+    item = F.when(take_best, F.col("b_item")).otherwise(F.col("f_item"))
+    ent = F.when(take_best, F.col("b_ent")).otherwise(F.col("h"))
+    sure = F.coalesce(rounded("b_ent") > rounded(F.col("h") + F.col("rest")), F.lit(False))
+    active = F.expr(ACTIVE)
+    return nxt.select("_gid", "_fkey", "_n", "_k", "smallest",
+                      F.when(active, F.concat("prefix", F.array(item))).otherwise(F.col("prefix")).alias("prefix"),
+                      F.when(active, F.concat("ents", F.array(ent))).otherwise(F.col("ents")).alias("ents"),
+                      F.when(active, ent).otherwise(F.col("h")).alias("h"), "rest", (~active | sure).alias("sure"))
 
 
 def run_rounds(inp: GreedyInput) -> DataFrame:
-    """Run every group's greedy rounds; returns ``_gid, prefix, ents``."""
+    """Run every group's greedy rounds; returns ``_gid, prefix, ents``.
+
+    What an item adds to the entropy can only fall as the prefix grows.  A round therefore counts the items that
+    added most when all were counted last.  If a group's winner does not clearly beat what any other item added
+    then, all items are counted again.
+    """
     feats = inp.feats.select("_fkey", "item").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    base = inp.rows.select("_gid", "items").persist(StorageLevel.MEMORY_AND_DISK)
-    rows, empties = listed_rows(base, feats, inp.groups, inp.n_groups)
-    empties = cut_lineage(empties)
+    rows = inp.rows.select("_gid", "items").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         k_max = inp.groups.agg(F.max("_k")).first()[0] or 0
+        listed = small(feats, feats.count(), FEATURES_BROADCAST_MAX)
         # The k_max + 1 smallest features of each list: the fallback when no occurring feature gains.
         w = Window.partitionBy("_fkey").orderBy("item")
         smallest = feats.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k_max + 1) \
@@ -132,38 +165,36 @@ def run_rounds(inp: GreedyInput) -> DataFrame:
         state = inp.groups.join(smallest, "_fkey", "left").select(
             "_gid", "_fkey", "_n", "_k", F.coalesce("smallest", F.array().cast("array<string>")).alias("smallest"),
             F.array().cast("array<string>").alias("prefix"), F.array().cast("array<double>").alias("ents"),
-            F.lit(0.0).alias("h"))
+            F.lit(0.0).alias("h"), F.lit(0.0).alias("rest"), F.lit(True).alias("sure"))
         state = _carry(state, inp.n_groups)
+        top = None
         for step in range(k_max):
-            active_flag = F.size("prefix") < F.col("_k")
-            active = state.where(active_flag)
-            st = small(active, inp.n_groups)
-            joined = rows.join(st.select("_gid", "prefix"), "_gid")
-            counts = pattern_counts(joined, ["_gid"], "prefix").persist(StorageLevel.MEMORY_AND_DISK)
-            gains = extension_gains(counts, ["_gid"],
-                                    broadcast_totals=inp.n_groups << step <= TOTALS_BROADCAST_MAX,
-                                    empty_rows=empties)
-            cand = gains.join(st.select("_gid", "_n", "h"), "_gid").select(
-                "_gid", "item", (F.col("h") + F.col("gsum") / F.col("_n")).alias("ent"))
-            best = cand.groupBy("_gid").agg(F.min(F.struct((-rounded("ent")).alias("r"), "item", "ent")).alias("b")) \
-                .select("_gid", F.col("b.item").alias("b_item"), F.col("b.ent").alias("b_ent"))
-            fallback = F.get(F.filter(F.col("smallest"), lambda x: ~F.array_contains(F.col("prefix"), x)), F.lit(0))
-            nxt = active.join(best, "_gid", "left").withColumn("f_item", fallback)
-            take_best = F.col("b_item").isNotNull() & (
-                (rounded("b_ent") > rounded("h"))
-                | ((rounded("b_ent") == rounded("h"))
-                   & (F.col("f_item").isNull() | (F.col("b_item") < F.col("f_item")))))
-            item = F.when(take_best, F.col("b_item")).otherwise(F.col("f_item"))
-            ent = F.when(take_best, F.col("b_ent")).otherwise(F.col("h"))
-            nxt = nxt.select("_gid", "_fkey", "_n", "_k", "smallest",
-                             F.concat("prefix", F.array(item)).alias("prefix"),
-                             F.concat("ents", F.array(ent)).alias("ents"), ent.alias("h"))
-            state = _carry(nxt.unionByName(state.where(~active_flag)), inp.n_groups)
-            counts.unpersist()
+            st = small(state.where(ACTIVE), inp.n_groups)
+
+            def candidates(only: DataFrame | None) -> DataFrame:
+                gains = _gains(rows, st, step, inp.n_groups << step <= TOTALS_BROADCAST_MAX, only)
+                gains = gains.join(st.select("_gid", "_fkey", "_n", "h", "prefix"), "_gid").where(~F.array_contains("prefix", F.col("item")))
+                gains = gains if only is not None else gains.join(listed, ["_fkey", "item"], "left_semi")
+                return gains.select("_gid", "item", (F.col("h") + F.col("gsum") / F.col("_n")).alias("ent"))
+
+            nxt = None
+            if top is not None:
+                nxt = _carry(_advanced(state, candidates(top)), inp.n_groups)
+            if nxt is None or nxt.where(~F.col("sure")).take(1):
+                everything = candidates(None).persist(StorageLevel.MEMORY_AND_DISK)
+                nxt = _carry(_advanced(state, everything), inp.n_groups)
+                if step + 1 < k_max:
+                    order = Window.partitionBy("_gid").orderBy(F.desc("ent"), "item")
+                    best = cut_lineage(everything.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= TOP_ITEMS + 1))
+                    top = small(best.where(F.col("_r") <= TOP_ITEMS).select("_gid", "item"), inp.n_groups * TOP_ITEMS, FEATURES_BROADCAST_MAX)
+                    others = best.where(F.col("_r") > TOP_ITEMS).join(st.select("_gid", "h"), "_gid") \
+                        .select("_gid", (F.col("ent") - F.col("h")).alias("_rest"))
+                    nxt = _carry(nxt.join(others, "_gid", "left").withColumn("rest", F.coalesce("_rest", F.lit(0.0))).drop("_rest"), inp.n_groups)
+                everything.unpersist()
+            state = nxt
         return state.select("_gid", "prefix", "ents")
     finally:
         rows.unpersist()
-        base.unpersist()
         feats.unpersist()
 
 
@@ -175,56 +206,6 @@ def trace_rows(state: DataFrame) -> DataFrame:
                     F.col("z.ents").alias("entropy"), (F.col("z.ents") - prev).alias("gain"))
 
 
-def _single_rounds(rows: DataFrame, feats: DataFrame, k: int) -> tuple[list[str], list[float]]:
-    """One group, one feature list: the prefix is bound into each round's plan as literals."""
-    spark = rows.sparkSession
-    base = rows.select(F.lit(0).cast("long").alias("_gid"), "items").persist(StorageLevel.MEMORY_AND_DISK)
-    feats = feats.select(F.lit(0).cast("long").alias("_fkey"), "item").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    kept = None
-    try:
-        n = base.count()
-        if n == 0:
-            raise ValueError("no transactions")
-        n_feats = feats.count()
-        check_k(k, n_feats)
-        smallest = [r["item"] for r in feats.orderBy("item").limit(k + 1).collect()]
-        groups = spark.createDataFrame([(0, n, k, 0)], "_gid long, _n long, _k int, _fkey long")
-        kept, empties = listed_rows(base, feats, groups, 1)
-        n_empty = sum(int(r["n"]) for r in empties.collect())  # at most one row
-        prefix: list[str] = []
-        ents: list[float] = []
-        h = h_rounded = 0.0
-        for step in range(k):
-            counts = pattern_counts(kept, ["_gid"], prefix).persist(StorageLevel.MEMORY_AND_DISK)
-            gains = extension_gains(counts, ["_gid"], broadcast_totals=(1 << step) <= TOTALS_BROADCAST_MAX,
-                                    empty_rows=n_empty)
-            ranked = gains.select("item", (F.lit(h) + F.col("gsum") / F.lit(float(n))).alias("ent")).withColumn("rounded", rounded("ent"))
-            top = ranked.orderBy(F.desc("rounded"), "item").limit(1).collect()
-            counts.unpersist()
-            item, ent = next(x for x in smallest if x not in prefix), h
-            if top:
-                best = top[0]
-                if best["rounded"] > h_rounded or (best["rounded"] == h_rounded and best["item"] < item):
-                    item, ent, h_rounded = best["item"], best["ent"], best["rounded"]
-            prefix.append(item)
-            ents.append(ent)
-            h = ent
-        return prefix, ents
-    finally:
-        if kept is not None:
-            kept.unpersist()
-        base.unpersist()
-        feats.unpersist()
-
-
-def _steps(prefix: list[str], ents: list[float]) -> list[tuple]:
-    out, prev = [], 0.0
-    for i, (item, ent) in enumerate(zip(prefix, ents)):
-        out.append((i + 1, item, float(ent), float(ent) - prev))
-        prev = ent
-    return out
-
-
 def greedy_itemset(tx: DataFrame, features: DataFrame, k: int) -> DataFrame:
     """Greedy forward selection over the whole table: ``step, item, entropy, gain``.
 
@@ -232,8 +213,18 @@ def greedy_itemset(tx: DataFrame, features: DataFrame, k: int) -> DataFrame:
     entropy column is H after the step and gain its increase.  Requires
     1 <= k < F; empty input raises ``ValueError``.
     """
-    prefix, ents = _single_rounds(tx, features, k)
-    return tx.sparkSession.createDataFrame(_steps(prefix, ents), "step int, item string, entropy double, gain double")
+    spark = tx.sparkSession
+    rows = tx.select(F.lit(0).cast("long").alias("_gid"), "items").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = rows.count()
+        if n == 0:
+            raise ValueError("no transactions")
+        feats = features.select(F.lit(0).cast("long").alias("_fkey"), "item").distinct()
+        check_k(k, feats.count())
+        groups = spark.createDataFrame([(0, n, int(k), 0)], "_gid long, _n long, _k int, _fkey long")
+        return cut_lineage(trace_rows(run_rounds(GreedyInput(rows, groups, feats, 1))).drop("_gid").orderBy("step"))
+    finally:
+        rows.unpersist()
 
 
 def prepare_groups(tx: DataFrame, features: DataFrame, k: int | DataFrame, by: list[str],

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from infosets.functions.entropy import mask_to_items, pattern_mask, xlogx
-from infosets.operators.entropy import extension_gains, pattern_counts, pattern_totals
+from infosets.operators.entropy import extension_gains, gains_of, pattern_counts, pattern_totals
 from infosets.operators.greedy import GreedyInput, null_safe_join, rounded, run_rounds, small
 from infosets.operators.indexing import ordered_index
 from infosets.session import cut_lineage, materialize_small
@@ -367,10 +367,14 @@ class PartitionedMiner:
         needed = inc.select("_pid", "_qid").distinct().join(F.broadcast(plan["qtab"].select("_qid", "_q")), "_qid")
         needed = materialize_small(needed, GROUPS_MAX)
         n_needed = needed.count()  # at most the number of prefixes
-        rows = self._rows_of(needed)
-        counts = pattern_counts(rows, ["_qid"], "_q")
-        g_all = pattern_totals(counts, ["_qid"]).groupBy("_qid").agg(F.sum(xlogx(F.col("c"))).alias("_g"))
-        gains = extension_gains(counts, ["_qid"])
+        rows = self._rows_of(needed).select("_qid", pattern_mask(F.col("items"), F.col("_q")).alias("pattern"), "items")
+        totals = rows.groupBy("_qid", "pattern").agg(F.count(F.lit(1)).alias("c"))
+        g_all = totals.groupBy("_qid").agg(F.sum(xlogx(F.col("c"))).alias("_g"))
+        # Only shortlisted items are counted; the others leave before the aggregation.
+        listed = small(inc.select("_qid", "item").distinct(), inc.count(), SHORTLIST_LOCAL_MAX)
+        counts = rows.select("_qid", "pattern", F.explode("items").alias("item")).join(listed, ["_qid", "item"], "left_semi") \
+            .groupBy("_qid", "pattern", "item").agg(F.count(F.lit(1)).alias("n"))
+        gains = gains_of(counts, totals, ["_qid"])
         n = F.col("_N").cast("double")
         exact = inc.join(gains, ["_qid", "item"], "left").join(small(g_all, n_needed, PROBLEMS_MAX), "_qid") \
             .join(small(self.problems.select("_pid", "_N"), self.n_problems), "_pid")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,10 +66,13 @@ def materialize_small(df: DataFrame, bound: int) -> DataFrame:
     become a local relation; otherwise the table is checkpointed to the shared
     folder like any other.
     """
-    rows = df.limit(bound + 1).collect()
-    if len(rows) <= bound:
-        return df.sparkSession.createDataFrame(rows, df.schema)
-    return cut_lineage(df)
+    rows = df.limit(bound + 1).toArrow()
+    return local_table(df, rows) if rows.num_rows <= bound else cut_lineage(df)
+
+
+def local_table(df: DataFrame, rows: pa.Table) -> DataFrame:
+    """The collected rows of ``df`` as a table that is part of later plans, so that reading it starts no job."""
+    return df.sparkSession.createDataFrame(rows, df.schema)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

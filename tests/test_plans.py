@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from infosets.operators.entropy import extension_gains, pattern_counts
+from infosets.operators.entropy import gains_of, pattern_counts, pattern_totals
 from infosets.plans import order_jobs
 from infosets.plans.baskets import dataset_input
 from tests.conftest import data_folder
@@ -23,7 +23,7 @@ def plan_of(df) -> str:
 def test_greedy_round_is_jvm_only_with_partial_aggregation(spark):
     tx, _ = dataset_input(spark, data_folder("0.01"), "corpus_07")
     counts = pattern_counts(tx, [], ["kabru", "ru"])
-    plan = plan_of(extension_gains(counts, [], broadcast_totals=True))
+    plan = plan_of(gains_of(counts.where("item is not null"), pattern_totals(counts, []), [], broadcast_totals=True))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "partial_count" in plan
     assert "BroadcastHashJoin" in plan
