@@ -28,6 +28,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGN = re.compile(r"[0-9@]")
 # The most that an address with blanks around its signs can span.
 LOOSE_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]++\s?@\s?[\w-]+(?:\s?\.\s?[\w-]+)*")
+# Pieces of texts to train on, and what one with personal data holds.
+PIECE = "(?s).{1,2000}"
+LIKELY = r"@|([0-9][ ().-]{0,2}){8}"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 Span = tuple[str, int, int]
@@ -103,18 +106,31 @@ def loosen(text: str, spans: list[Span], rng: np.random.Generator) -> tuple[str,
     return "".join(out) + text[last:], found
 
 
+def training_texts(docs: DataFrame, text_col: str = "text", max_texts: int = 500, seed: int = 11) -> DataFrame:
+    """About ``max_texts`` distinct pieces with a digit or at sign, drawn by hash from texts of any length.
+
+    Half of them, where there are as many, hold something like an address or a long number.
+    """
+    pieces = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(PIECE), F.lit(0))).alias("text"))
+    pieces = pieces.where(F.col("text").rlike("[0-9@]")).select(
+        "text", F.col("text").rlike(LIKELY).alias("likely"), F.xxhash64(F.lit(seed), "text").alias("draw"))
+    counts = pieces.groupBy("likely").agg(F.approx_count_distinct("draw").alias("n")).collect()
+    share = {r["likely"]: max_texts / 2 / max(r["n"], 1) for r in counts}
+    drawn = F.pmod("draw", F.lit(1 << 30)) / (1 << 30) < F.when(F.col("likely"), share.get(True, 0.0)).otherwise(share.get(False, 0.0))
+    return pieces.where(drawn).select("draw", "text").distinct().orderBy("draw", "text").select("text")
+
+
 def fit_tagger(docs: DataFrame, text_col: str = "text", max_texts: int = 500, seed: int = 11) -> SpanTagger:
-    """Train the tagger on about ``max_texts`` texts with a digit or at sign, labelled by the patterns.
+    """Train the tagger on ``training_texts``, labelled by the patterns.
 
-    Each is read as it is and with loosened spans.  Texts over 20,000 characters are left out.
+    Each is read as it is and, if it holds spans, twice with some of them loosened.
     """
-    signed = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000))
-    few = signed.orderBy(F.xxhash64(F.lit(seed), "text"), "text").limit(max_texts).toLocalIterator()
+    few = training_texts(docs, text_col, max_texts, seed).toLocalIterator()
     rng, tagger = np.random.default_rng(seed), SpanTagger(KINDS)
     ids, gold = [], []
     for row in few:
         spans = pattern_spans(row["text"])
-        for text, own in ((row["text"], spans), *([loosen(row["text"], spans, rng)] if spans else [])):
+        for text, own in ((row["text"], spans), *(loosen(row["text"], spans, rng) for _ in range(2 if spans else 0))):
             tags = np.zeros(len(text) + WINDOW, np.int64)
             for kind, start, end in own:
                 tags[start:end] = 2 * KINDS.index(kind) + 2
@@ -136,6 +152,15 @@ def _plausible(kind: str, text: str) -> bool:
     return _is_card(text) if kind == "card" else 9 <= len(_digits(text)) <= 15 and bool(re.search(r"[ ().-]", text))
 
 
+def _tidied(text: str, kind: str, start: int, end: int) -> Span:
+    """A tagged span without blanks at its ends; an address with all of its local part."""
+    said = text[start:end]
+    start, end = end - len(said.lstrip()), start + len(said.rstrip())
+    while kind == "email" and start and text[start - 1] in LOCAL:
+        start -= 1
+    return kind, start, end
+
+
 def added_spans(texts: list[str], known: list[list[Span]], tagger: SpanTagger) -> list[list[Span]]:
     """What the tagger finds beside the known spans.
 
@@ -178,7 +203,7 @@ def added_spans(texts: list[str], known: list[list[Span]], tagger: SpanTagger) -
     for d, found in enumerate(out):
         taken = [(a, b) for _, a, b in known[d]]
         out[d] = []
-        for kind, a, b in sorted(set(found), key=lambda s: (s[1] - s[2], s)):
+        for kind, a, b in sorted({_tidied(texts[d], *s) for s in found}, key=lambda s: (s[1] - s[2], s)):
             if all(b <= x or y <= a for x, y in taken) and _plausible(kind, texts[d][a:b]):
                 taken.append((a, b))
                 out[d].append((kind, a, b))

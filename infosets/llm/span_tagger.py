@@ -92,8 +92,12 @@ class SpanTagger:
         np.add.at(g["chars"], ids.T, dx[:, 0] + dx[::-1, 1])
         return {k: v / rows for k, v in g.items()}
 
-    def fit(self, ids: np.ndarray, gold: np.ndarray, epochs: int = 12, rows: int = 64, rate: float = 0.01) -> None:
-        """Train on windows of characters and their tags, both [row, time], by Adam."""
+    def fit(self, ids: np.ndarray, gold: np.ndarray, epochs: int = 12, rows: int = 64, rate: float = 0.01, steps: int = 600) -> None:
+        """Train on windows of characters and their tags, both [row, time], by Adam.
+
+        Few windows are read in more epochs, until there are about ``steps`` updates.
+        """
+        epochs = max(epochs, -(-steps // -(-len(ids) // rows)))
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         n = 0
         for epoch in range(epochs):
