@@ -59,13 +59,14 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without the rows that ``find_copies`` rejects; the columns stay as they are."""
-    kept = find_copies(docs, id_col, text_col).where("kept").select(
-        F.col(id_col).alias("_keep_id"), F.col("text_sha256").alias("_keep_sha"))
-    keyed = docs.withColumn("_sha", F.sha2(lower_ascii(F.coalesce(F.col(text_col), F.lit(""))), 256))
-    left = keyed.join(kept, F.col(id_col).eqNullSafe(F.col("_keep_id")) & (F.col("_sha") == F.col("_keep_sha")),
-                      "left_semi")
+    kept = find_copies(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("id"), "text_sha256").alias("_kept")
+    # Longer than any name of the documents, so it is none of them.
+    sha = "_" * max(map(len, docs.columns)) + "sha"
+    keyed = docs.withColumn(sha, F.sha2(lower_ascii(F.coalesce(F.col(text_col), F.lit(""))), 256)).alias("_docs")
+    left = keyed.join(kept, F.col(f"_docs.`{id_col}`").eqNullSafe(F.col("_kept.id"))
+                      & (F.col(f"_docs.`{sha}`") == F.col("_kept.text_sha256")), "left_semi")
     # Rows that share both id and text lie together already, so this moves nothing.
-    return left.dropDuplicates([id_col, "_sha"]).select(*docs.columns)
+    return left.dropDuplicates([id_col, sha]).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
