@@ -93,14 +93,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     """
     pick = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1)
     sized = cut_lineage(docs.select(F.col(source_col).alias("source"), pick.alias("pick"), text_size(text_col)))
-    plan = small_side(mix_plan(sized, weights, share, max_epochs)).select(
-        F.col("source").alias("_source"), F.col("source_size").alias("_size"), F.col("target").alias("_target"),
-        "whole", "cut")
-    own = [c for c in docs.columns if c not in ("repeats", "source_size", "target")]
-    once_more = F.coalesce((pick <= F.col("cut")).cast("long"), F.lit(0))
-    return (docs.join(plan, F.col(source_col).eqNullSafe(F.col("_source")))
-            .select(*own, (F.col("whole") + once_more).alias("repeats"), F.col("_size").alias("source_size"),
-                    F.col("_target").alias("target")))
+    plan = small_side(mix_plan(sized, weights, share, max_epochs)).alias("_plan")
+    own = [F.col(f"_docs.`{c}`") for c in docs.columns if c.lower() not in ("repeats", "source_size", "target")]
+    pick = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"_docs.`{id_col}`")), 1)
+    once_more = F.coalesce((pick <= F.col("_plan.cut")).cast("long"), F.lit(0))
+    return (docs.alias("_docs").join(plan, F.col(f"_docs.`{source_col}`").eqNullSafe(F.col("_plan.source")))
+            .select(*own, (F.col("_plan.whole") + once_more).alias("repeats"), "_plan.source_size", "_plan.target"))
 
 
 def text_size(text_col: str) -> Column:
