@@ -65,6 +65,22 @@ def test_parse_revisions_and_quarantine(spark):
     assert docs[101]["contributor"] == "u"
 
 
+def test_records_are_parsed_only_once(spark, capsys):
+    parsed = xml_dump.parsed_once(_records(spark))
+    xml_dump.revisions(parsed).explain()
+    above_stored_rows = capsys.readouterr().out.split("InMemoryRelation")[0]
+    assert "posexplode" in above_stored_rows and "from_xml" not in above_stored_rows
+    parsed.unpersist()
+
+
+def test_white_space_and_comments_around_a_record(spark):
+    page = _page(1, [(11, "2026-01-05T09:00:00Z", "<text> a </text>")])
+    made_up = [f" \t\x0b\f\r\n{page}\n ", f"<!-- c -->\n{page}<?p?> ", f"\u00a0{page}"]
+    records = spark.createDataFrame([(1, "s", i, None, xml) for i, xml in enumerate(made_up)], RECORD_SCHEMA)
+    reasons = {r["byte_offset"]: r["bad_reason"] for r in xml_dump.parse_page_records(records).collect()}
+    assert reasons == {0: None, 1: None, 2: "malformed"}
+
+
 def test_clean_wiki_corpus_and_vocabulary(spark):
     wc = clean_wiki_corpus(_records(spark), _words(spark, ["river", "city", "bridge", "quotcityquot"]),
                            _words(spark, ["bridge"]))
