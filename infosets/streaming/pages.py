@@ -23,6 +23,7 @@ with the query's checkpoint this gives each revision exactly once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,18 +98,18 @@ class PageStream:
             return
         spark = self.spark
         attempt = self.log.new_attempt(unit)
-        parsed = xml_dump.parse_page_records(batch)
+        parsed = xml_dump.parsed_once(batch)
         xml_dump.quarantine(parsed).write.parquet(self.log.path("quarantine", attempt))
         revs = xml_dump.first_copies(xml_dump.revisions(parsed), ARRIVAL)
-        new = revs.join(self.seen().select("rev_id"), "rev_id", "left_anti")
+        new = revs.join(self.seen().select("rev_id"), "rev_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         has_text = F.length(F.coalesce(F.col("text"), F.lit(""))) >= 1
         new.select("rev_id", "rev_ts", "ingested_at", has_text.alias("has_text")) \
             .write.parquet(self.log.path("seen", attempt))
-        seen_now = spark.read.parquet(self.log.path("seen", attempt)).select("rev_id")
-        docs = xml_dump.documents(revs.join(seen_now, "rev_id"))
-        tx = clean_documents(docs, self.dictionary, self.stop_words, self.min_items,
+        tx = clean_documents(xml_dump.documents(new), self.dictionary, self.stop_words, self.min_items,
                              keep=["ingested_at", "shard", "byte_offset", "rev_pos"])
         tx.write.parquet(self.log.path("transactions", attempt))
+        new.unpersist()
+        parsed.unpersist()
         tx = spark.read.parquet(self.log.path("transactions", attempt))
         tx.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n")) \
             .write.parquet(self.log.path("df", attempt))
