@@ -15,11 +15,12 @@ def ordered_index(df: DataFrame, order: list[Column | str], name: str, num_parti
     checkpointed (so the partition of every row is fixed even if an executor
     is lost), each partition is counted, and the running partition offsets
     (one number per partition) are added to a per-partition row number.  No
-    step holds more than one range partition in a task.
+    step holds more than one range partition in a task.  Without ``num_partitions``
+    Spark joins small partitions, so that a short list costs few tasks.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ranged = cut_lineage(ranged.withColumn("_part", F.spark_partition_id()))
     counts = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
     offsets, running = [], 0
     for part, cnt in counts:
