@@ -158,3 +158,16 @@ def test_many_candidates_in_one_scan(spark):
     found = entropy.pattern_histogram(tx, cands)
     assert found.groupBy("itemset").sum("n").where("`sum(n)` = 3").count() == 150_000
     assert found.where("size(pattern) > 0").count() == 4
+
+
+def test_patterns_are_found_once_for_each_row(spark, capsys):
+    from infosets.operators.entropy import pattern_counts
+
+    rows = spark.createDataFrame([(1, ["a", "b", "c"], ["a"]), (1, ["b"], ["a"])], "g int, items array<string>, prefix array<string>")
+    counts = pattern_counts(rows, ["g"], "prefix")
+    assert sorted((r["pattern"][0], r["item"] or "", r["n"]) for r in counts.collect()) == [
+        (0, "", 1), (0, "b", 1), (1, "", 1), (1, "b", 1), (1, "c", 1)]
+    capsys.readouterr()
+    counts.explain()
+    above_items = capsys.readouterr().out.split("Generate explode")[0]
+    assert "pattern" in above_items and "array_contains" not in above_items
