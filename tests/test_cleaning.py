@@ -96,3 +96,18 @@ def test_encode_and_unknown(spark):
     enc = {r["tid"]: list(r["idx"]) for r in corpus.encode_multi_hot(tx, feats, ["tid"]).collect()}
     assert enc == {1: [1], 2: [], 3: [0, 1]}
     assert [tuple(r) for r in corpus.unknown_items(tx, feats).collect()] == [("z", 1)]
+
+
+def test_tokens_are_not_moved_between_tasks(spark, capsys):
+    from infosets.operators import corpus
+    from infosets.plans.standard import build_standard_corpus
+
+    docs = spark.createDataFrame([(1, "a b a", "x"), (2, "b c", None), (3, None, "x")], "doc_id long, text string, lang string")
+    built = build_standard_corpus(docs, stop_words=1)
+    assert sorted((r["tid"], r["items"]) for r in built.transactions.collect()) == [(1, ["a"]), (2, ["c"])]
+    capsys.readouterr()
+    corpus.document_frequency(built.tokens).explain()
+    corpus.to_transactions(built.tokens).explain()
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    # Only the counts of words meet; what belongs to a document is already together.
+    assert [plan.split("InMemoryTableScan")[0].count("Exchange") for plan in plans] == [1, 0]
