@@ -23,13 +23,20 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._at_start: list[dict] | None = None
 
     def entries(self) -> list[dict]:
-        """Committed units in commit order (one small row per unit)."""
-        return committed_rows(self.spark, f"{self.root}/_commits")
+        """Committed units in commit order (one small row per unit); during a unit's work, those before it."""
+        return committed_rows(self.spark, f"{self.root}/_commits") if self._at_start is None else self._at_start
 
     def is_committed(self, unit: str) -> bool:
-        return any(e["unit"] == unit for e in self.entries())
+        """Whether ``unit`` is done.  If not, its work begins, and the log is not read again until its commit."""
+        self._at_start = None
+        entries = self.entries()
+        if any(e["unit"] == unit for e in entries):
+            return True
+        self._at_start = entries
+        return False
 
     def new_attempt(self, unit: str) -> str:
         return f"unit={unit}/attempt={uuid.uuid4().hex[:12]}"
@@ -44,6 +51,7 @@ class CommitLog:
         schema = "seq int, unit string, attempt string" + (f", {names}" if names else "")
         self.spark.createDataFrame([(seq, unit, attempt, *[int(v) for v in counts.values()])], schema) \
             .write.mode("append").parquet(f"{self.root}/_commits")
+        self._at_start = None
 
     def read(self, kind: str, schema: str) -> DataFrame:
         """Union of the committed attempts of ``kind`` (an empty frame of ``schema`` before any)."""

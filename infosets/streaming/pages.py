@@ -15,6 +15,9 @@
    and publishes the trace;
 7. commits the batch.
 
+Without a dictionary only steps 1 to 3 and 7 are done: the stream then counts
+revisions and keeps nothing else.
+
 All writes go to attempt folders made visible by the commit log
 (``infosets.sources.commits``), so a batch that Spark replays after a stop is
 skipped when it was committed and redone cleanly when it was not; together
@@ -45,7 +48,7 @@ TRACE_SCHEMA = "step int, item string, entropy double, gain double"
 class PageStream:
     """Streaming cleaner of dump records into ``out`` (a folder in the shared storage)."""
 
-    def __init__(self, spark: SparkSession, dictionary: DataFrame, stop_words: DataFrame, out: str,
+    def __init__(self, spark: SparkSession, dictionary: DataFrame | None, stop_words: DataFrame | None, out: str,
                  min_items: int = 1, trace_k: int | None = None):
         self.spark = spark
         self.dictionary = dictionary
@@ -105,6 +108,11 @@ class PageStream:
         has_text = F.length(F.coalesce(F.col("text"), F.lit(""))) >= 1
         new.select("rev_id", "rev_ts", "ingested_at", has_text.alias("has_text")) \
             .write.parquet(self.log.path("seen", attempt))
+        if self.dictionary is None:
+            new.unpersist()
+            parsed.unpersist()
+            self.log.commit(unit, attempt, published=0)
+            return
         tx = clean_documents(xml_dump.documents(new), self.dictionary, self.stop_words, self.min_items,
                              keep=["ingested_at", "shard", "byte_offset", "rev_pos"])
         tx.write.parquet(self.log.path("transactions", attempt))

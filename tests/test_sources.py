@@ -147,6 +147,16 @@ def test_page_stream_matches_batch_cleaning(spark):
     assert stream.trace().count() == 2
 
 
+def test_page_stream_without_dictionary_counts_revisions_only(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _records(spark).coalesce(1).write.parquet(f"{base}/landing")
+    stream = PageStream(spark, None, None, f"{base}/out")
+    stream.run(spark.readStream.schema(RECORD_SCHEMA).parquet(f"{base}/landing"), f"{base}/ckpt")
+    days = {str(r["day"]): (r["on_time"], r["late"]) for r in stream.revisions_per_day().collect()}
+    assert days == {"2026-01-05": (3, 0), "2025-01-01": (0, 1), "2026-01-19": (1, 0)}
+    assert sorted(os.listdir(f"{base}/out")) == ["_commits", "quarantine", "seen"]
+
+
 def test_clean_dump_files_by_path(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Invented dump files: a revision in two of them, a page with an empty text, and a file name with a space.
