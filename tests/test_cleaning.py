@@ -40,6 +40,14 @@ def test_normalize_keeps_quirks(spark):
     assert out == ["ab\tc d", "", "x\r y"]
 
 
+def test_normalize_keeps_letters_digits_and_whitespace_only(spark):
+    every = "".join(map(chr, range(256))) + "\u2003\u212a\uffff\U0001f600\U0010ffff"
+    kept = [c for c in every if c.isascii() and (c.isalnum() or c in " \t\n\x0b\f\r")]
+    df = spark.createDataFrame([("".join(f"a{c}b" for c in every),)], "t string")
+    (out,) = df.select(normalize_text_expr(F.col("t"))).first()
+    assert out == "".join(f"a{c if c in kept else ''}b" for c in every).replace("\n", " ").lower()
+
+
 def test_normalize_is_idempotent(spark):
     df = _docs(spark).select(normalize_text_expr(F.col("text")).alias("t"))
     again = df.select(normalize_text_expr(F.col("t")).alias("u"))
