@@ -173,3 +173,13 @@ def test_standard_corpus_check_values(spark):
     res = miner.result().first()
     assert list(res["itemset"]) == ["es", "ou", "st"] and round(res["entropy"], 6) == 1.919307
     assert math.isclose(math.fsum([1]), 1)
+
+
+def test_a_greedy_trace_takes_few_jobs(spark):
+    rows = spark.createDataFrame([(i, [w for j, w in enumerate("abcdef") if i >> j & 1]) for i in range(40)], "tid long, items array<string>").cache()
+    rows.count()
+    spark.sparkContext.setJobGroup("few-jobs", "")
+    greedy_itemset(rows, _feats(spark, "abcdef"), 5).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("few-jobs")
+    spark.sparkContext.setJobGroup("", "")
+    assert 0 < len(jobs) < 30
