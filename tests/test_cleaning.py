@@ -119,3 +119,11 @@ def test_tokens_are_not_moved_between_tasks(spark, capsys):
     plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
     # Only the counts of words meet; what belongs to a document is already together.
     assert [plan.split("InMemoryTableScan")[0].count("Exchange") for plan in plans] == [1, 0]
+
+
+def test_rows_of_one_document_are_cleaned_together(spark):
+    from infosets.plans.standard import build_standard_corpus
+
+    docs = spark.createDataFrame([(1, "b a", "x"), (1, "b c", "x"), (2, "a", None)], "doc_id long, text string, lang string")
+    built = build_standard_corpus(docs, stop_words=0)
+    assert sorted((r["tid"], r["items"]) for r in built.transactions.collect()) == [(1, ["b", "a", "c"]), (2, ["a"])]
