@@ -39,10 +39,17 @@ ORDER = xml_dump.DOCUMENT_ORDER
 
 
 def clean_documents(docs: DataFrame, dictionary: DataFrame, stop_words: DataFrame, min_items: int = 1,
-                    keep: list[str] | None = None) -> DataFrame:
-    """Transactions of dump documents: ``tid, items`` plus the ``keep`` columns."""
+                    keep: list[str] | None = None, words: frozenset[str] | None = None) -> DataFrame:
+    """Transactions of dump documents, one for each revision: ``tid, items`` plus the ``keep`` columns.
+
+    ``words`` may be given by a caller that has ``corpus.words_to_keep`` of the same lists already.
+    """
     keep = list(keep if keep is not None else ORDER)
     norm = docs.select("rev_id", *keep, normalize_text_expr(F.col("text")).alias("text"))
+    words = corpus.words_to_keep(dictionary, stop_words) if words is None else words
+    if words is not None:
+        tx = corpus.items_of_texts(norm, words).select(F.col("rev_id").alias("tid"), "items", *keep)
+        return corpus.filter_min_items(tx, min_items)
     tokens = norm.select("rev_id", *keep, F.posexplode(F.split("text", " ")).alias("pos", "item")) \
         .where(F.col("item") != "")
     kept = corpus.drop_stop_words(corpus.keep_dictionary_words(tokens, dictionary), stop_words)
@@ -78,7 +85,7 @@ def clean_wiki_corpus(records: DataFrame, dictionary: DataFrame, stop_words: Dat
     parsed = xml_dump.parsed_once(records)
     revs = xml_dump.first_copies(xml_dump.revisions(parsed), ORDER)
     docs = xml_dump.documents(revs)
-    tx = clean_documents(docs, dictionary, stop_words, min_items)
+    tx = clean_documents(docs, dictionary, stop_words, min_items).persist(StorageLevel.MEMORY_AND_DISK)
     return WikiCorpus(parsed, xml_dump.quarantine(parsed), docs, tx, dictionary, stop_words)
 
 
@@ -169,7 +176,7 @@ class ShardedCleaner:
             df = reader.text(path) if text else reader.parquet(path)
             parts.append(df.where(F.col("shard").isin(shards)))
         if not parts:
-            return self.spark.createDataFrame([], f"{schema}, shard string")
+            return self.spark.createDataFrame([], f"{schema}, shard string").limit(0)  # known to be empty when joins are planned
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

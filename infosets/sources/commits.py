@@ -57,5 +57,5 @@ class CommitLog:
         """Union of the committed attempts of ``kind`` (an empty frame of ``schema`` before any)."""
         paths = [self.path(kind, e["attempt"]) for e in self.entries()]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # known to be empty when joins are planned
         return self.spark.read.schema(schema).parquet(*paths)

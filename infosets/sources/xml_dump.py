@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from infosets.session import spread
+from infosets.session import materialize_small, spread
 
 _REVISION = T.StructType([
     T.StructField("id", T.StringType()),
@@ -154,8 +154,8 @@ def first_copies(revs: DataFrame, order: list[str]) -> DataFrame:
     firsts = keys.groupBy("rev_id").agg(F.min("_k").alias("_first"), F.count(F.lit(1)).alias("_copies")) \
         .where(F.col("_copies") > 1).select("rev_id", "_first")
     extra = keys.join(firsts, "rev_id").where(F.col("_k") != F.col("_first")).select("_row", "rev_pos")
-    n_extra = extra.limit(COPIES_BROADCAST_MAX + 1).count()
-    drop = F.broadcast(extra) if n_extra <= COPIES_BROADCAST_MAX else extra
+    extra = materialize_small(extra, COPIES_BROADCAST_MAX)
+    drop = F.broadcast(extra) if extra.count() <= COPIES_BROADCAST_MAX else extra
     return revs.join(drop, ["_row", "rev_pos"], "left_anti")
 
 

@@ -57,6 +57,7 @@ class PageStream:
         self.min_items = min_items
         self.trace_k = trace_k
         self.log = CommitLog(spark, self.out)
+        self.words = corpus.words_to_keep(dictionary, stop_words) if dictionary is not None else None
 
     # -- committed results ----------------------------------------------------------------------
 
@@ -114,7 +115,7 @@ class PageStream:
             self.log.commit(unit, attempt, published=0)
             return
         tx = clean_documents(xml_dump.documents(new), self.dictionary, self.stop_words, self.min_items,
-                             keep=["ingested_at", "shard", "byte_offset", "rev_pos"])
+                             keep=["ingested_at", "shard", "byte_offset", "rev_pos"], words=self.words)
         tx.write.parquet(self.log.path("transactions", attempt))
         new.unpersist()
         parsed.unpersist()
@@ -133,7 +134,7 @@ class PageStream:
             everything = self.transactions().unionByName(tx)
             feats = self.vocabulary().select("item").unionByName(
                 spark.read.parquet(self.log.path("vocabulary", attempt)).select("item"))
-            if feats.count() > self.trace_k and everything.limit(1).count():
+            if feats.count() > self.trace_k and everything.take(1):
                 greedy_itemset(everything, feats, self.trace_k).write.parquet(self.log.path("trace", attempt))
                 published = 1
         self.log.commit(unit, attempt, published=published)

@@ -127,3 +127,15 @@ def test_rows_of_one_document_are_cleaned_together(spark):
     docs = spark.createDataFrame([(1, "b a", "x"), (1, "b c", "x"), (2, "a", None)], "doc_id long, text string, lang string")
     built = build_standard_corpus(docs, stop_words=0)
     assert sorted((r["tid"], r["items"]) for r in built.transactions.collect()) == [(1, ["b", "a", "c"]), (2, ["a"])]
+
+
+def test_dump_documents_are_cleaned_where_they_are_read(spark, capsys):
+    from infosets.plans.wiki import clean_documents
+
+    docs = spark.createDataFrame([(1, "b a, B c"), (2, "c"), (3, "x")], "rev_id long, text string")
+    words = spark.createDataFrame([("a",), ("b",), ("c",)], "item string")
+    tx = clean_documents(docs, words, words.where("item = 'c'"), keep=[])
+    assert [(r["tid"], r["items"]) for r in tx.collect()] == [(1, ["b", "a"])]
+    capsys.readouterr()
+    tx.explain()
+    assert "Exchange" not in capsys.readouterr().out
