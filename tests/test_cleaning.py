@@ -139,3 +139,21 @@ def test_dump_documents_are_cleaned_where_they_are_read(spark, capsys):
     capsys.readouterr()
     tx.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_items_of_texts_are_those_of_normalized_texts(spark):
+    every = "".join(f"a{chr(c)}B {chr(c)} " for c in range(256)) + "K \U0001f600x"
+    texts = [*(text for _, text in DOCS), every, "\t x\n\ny\r ", "  "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    tokens = corpus.tokenize(corpus.normalize_text(docs))
+    expected = {r["tid"]: r["items"] for r in corpus.to_transactions(tokens).collect()}
+    words = frozenset(item for items in expected.values() for item in items)
+    got = corpus.items_of_texts(docs, words).collect()
+    assert {r["doc_id"]: r["items"] for r in got} == {i: expected.get(i, []) for i in range(len(texts))}
+
+
+def test_first_appearance_follows_the_order_columns(spark):
+    rows = [("b", 1, ["x", "y"]), ("a", 2, ["y", "z", "x"]), ("a", 1, []), ("a", None, ["w", "z"])]
+    tx = spark.createDataFrame(rows, "shard string, n long, items array<string>").coalesce(1)
+    first = {r["item"]: tuple(r["first"]) for r in corpus.item_first_appearance(tx, ["shard", "n"]).collect()}
+    assert first == {"w": ("a", None, 0), "z": ("a", None, 1), "y": ("a", 2, 0), "x": ("a", 2, 2)}

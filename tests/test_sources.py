@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from infosets.plans.file_jobs import clean_files, mine_files
-from infosets.plans.wiki import ShardedCleaner, clean_wiki_corpus
+from infosets.plans.wiki import ShardedCleaner, clean_wiki_corpus, cleaned_once
 from infosets.sources import xml_dump
 from infosets.sources.lines import numbered_lines, read_transactions, write_feature_list, write_transactions
 from infosets.sources.versioned import VersionedTable
@@ -206,3 +206,28 @@ def test_clean_corpus_operator(spark):
     tx, feats = clean_corpus(docs, words, stop)
     assert sorted((r["tid"], list(r["items"])) for r in tx.collect()) == [(1, ["a", "b"]), (2, ["b"])]
     assert sorted((r["feature_idx"], r["item"]) for r in feats.collect()) == [(0, "a"), (1, "b")]
+
+
+def test_texts_are_cleaned_while_records_are_parsed(spark):
+    rows = cleaned_once(_records(spark), _words(spark, ["river", "city", "bridge"]), _words(spark, ["bridge"]))
+    assert "text" not in rows.columns  # what is kept for later steps holds items only
+    revs = xml_dump.first_copies(xml_dump.good_revisions(rows), xml_dump.DOCUMENT_ORDER).collect()
+    assert sorted((r["rev_id"], r["has_text"], r["items"]) for r in revs) == [
+        (101, True, ["river"]), (102, True, ["river"]), (103, True, ["city", "river"]), (201, False, []), (301, False, [])]
+    bad = {(r["shard"], r["byte_offset"], r["page_id"], r["reason"]) for r in xml_dump.quarantine(rows).collect()}
+    assert bad == {("s_01.xml", 0, 4, "malformed"), ("s_01.xml", 50, 5, "null")}
+    rows.unpersist()
+
+
+def test_rows_of_a_shard_are_written_by_few_tasks(spark):
+    # Invented records: 40 shards of four pages, spread over eight tasks.
+    rows = [(i, f"s{i % 40:02d}", i, None, _page(i, [(i, "2026-01-05T09:00:00Z", "<text>river</text>")])) for i in range(160)]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    words = _words(spark, ["river"])
+    cleaner = ShardedCleaner(spark.createDataFrame(rows, RECORD_SCHEMA).repartition(8), words, words.where("false"), out)
+    cleaner.run()
+    cleaner.run()
+    assert cleaner.transactions().count() == 160 and len(cleaner.commits()) == 40
+    for kind in ("revisions", "docs"):
+        files = [f for _, _, names in os.walk(f"{out}/{kind}") for f in names if f.endswith(".parquet")]
+        assert len(files) <= 40 + spark.sparkContext.defaultParallelism
