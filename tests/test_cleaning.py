@@ -157,3 +157,14 @@ def test_first_appearance_follows_the_order_columns(spark):
     tx = spark.createDataFrame(rows, "shard string, n long, items array<string>").coalesce(1)
     first = {r["item"]: tuple(r["first"]) for r in corpus.item_first_appearance(tx, ["shard", "n"]).collect()}
     assert first == {"w": ("a", None, 0), "z": ("a", None, 1), "y": ("a", 2, 0), "x": ("a", 2, 2)}
+
+
+def test_documents_are_counted_without_keeping_normalized_texts(spark):
+    from infosets.plans.standard import build_standard_corpus
+
+    frequency = corpus.text_frequency(_docs(spark))
+    expected = corpus.document_frequency(corpus.tokenize(corpus.normalize_text(_docs(spark))))
+    assert sorted(map(tuple, frequency.collect())) == sorted(map(tuple, expected.collect()))
+    built = build_standard_corpus(_docs(spark).selectExpr("*", "'x' as lang"), stop_words=1)
+    stored = built.transactions._jdf.queryExecution().withCachedData().toString()
+    assert "InMemoryRelation" in stored and "regexp_replace" not in stored
