@@ -168,3 +168,13 @@ def test_documents_are_counted_without_keeping_normalized_texts(spark):
     built = build_standard_corpus(_docs(spark).selectExpr("*", "'x' as lang"), stop_words=1)
     stored = built.transactions._jdf.queryExecution().withCachedData().toString()
     assert "InMemoryRelation" in stored and "regexp_replace" not in stored
+
+
+def test_binary_strings_are_made_in_row_order_without_moving_rows(spark, capsys):
+    tx = spark.createDataFrame([(2, ["c", "z", "a"]), (1, []), (3, ["b"])], "tid long, items array<string>").coalesce(1)
+    feats = spark.createDataFrame([("b", 1), ("a", 0), ("c", 2), ("d", 3)], "item string, feature_idx long")
+    bits = corpus.binary_strings(tx, feats, ["tid"])
+    assert [tuple(r) for r in bits.collect()] == [(2, "1010"), (1, "0000"), (3, "0100")]
+    capsys.readouterr()
+    bits.explain()
+    assert "Exchange" not in capsys.readouterr().out
